@@ -61,3 +61,28 @@ def rank_in_groups(df: DataFrame, groups: list[str], order: list, rank_col: str
 def sort_key(c, descending: bool = False) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     return c.desc() if descending else c.asc()
+
+
+def prefix_sums(df: DataFrame, groups: list[str], order: list[str], values: list[str],
+                suffix: str = "_before") -> DataFrame:
+    """Add, for each value column, the sum over earlier rows of the same group.
+
+    Rows are range-partitioned on (groups, order) and checkpointed with
+    their partition number. Each (partition, group) slice sums itself in a
+    window, and the totals of earlier partitions, one small row per
+    (partition, group), are added on top. No group is ever gathered into a
+    single task, however large it is. ``order`` must be unique in a group.
+    """
+    spark = df.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*groups, *order]
+    tagged = checkpoint(df.repartitionByRange(n_parts, *keys).withColumn("_part", F.spark_partition_id()))
+    totals = tagged.groupBy("_part", *groups).agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *groups, *[
+        F.coalesce(F.sum(f"_t_{v}").over(earlier), F.lit(0)).alias(f"_o_{v}") for v in values])
+    inside = Window.partitionBy("_part", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    out = tagged.join(offsets, ["_part", *groups])
+    for v in values:
+        out = out.withColumn(f"{v}{suffix}", F.coalesce(F.sum(v).over(inside), F.lit(0)) + F.col(f"_o_{v}"))
+    return out.drop("_part", *[f"_o_{v}" for v in values])
