@@ -60,9 +60,12 @@ VOTE_PRIORITY = {"low": 3, "medium": 2, "high": 1}
 
 def majority(votes: Column) -> tuple[Column, Column]:
     """(winner, its count) of an array of class votes, ties by VOTE_PRIORITY."""
+    def equals(c: str):
+        return lambda v: v == F.lit(c)
+
     scored = [
         F.struct(
-            F.size(F.filter(votes, lambda v, c=c: v == c)).alias("n"),
+            F.size(F.filter(votes, equals(c))).alias("n"),
             F.lit(VOTE_PRIORITY[c]).alias("priority"),
             F.lit(c).alias("cls"),
         )

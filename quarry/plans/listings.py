@@ -243,9 +243,8 @@ FROM distinct_listings l JOIN mgr USING (manager_id) JOIN bld USING (building_id
 WHERE l.price <= 90000 AND l.price <> 13200"""
 
 
-def safe_ratios(spark: SparkSession, base: str) -> DataFrame:
-    """Guarded ratios, -1 where not finite; sums, differences and description length."""
-    listings = _distinct(spark, base).select("listing_id", "bedrooms", "bathrooms", "price", "description")
+def guarded_ratios(listings: DataFrame) -> DataFrame:
+    """Ratios that are -1 where not finite, bed-bath sum and difference, description length."""
     beds, baths, price = F.col("bedrooms").cast("double"), F.col("bathrooms"), F.col("price")
     rooms = beds + baths
     return listings.select(
@@ -261,6 +260,11 @@ def safe_ratios(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def safe_ratios(spark: SparkSession, base: str) -> DataFrame:
+    return guarded_ratios(
+        _distinct(spark, base).select("listing_id", "bedrooms", "bathrooms", "price", "description"))
+
+
 SAFE_RATIOS_SQL = f"""WITH {_DISTINCT},
 r AS (SELECT listing_id, price, CAST(bedrooms AS DOUBLE) AS beds, bathrooms AS baths,
              bedrooms + bathrooms AS rooms, description FROM distinct_listings)
