@@ -8,6 +8,8 @@ audits, splits, class weights, score screens and simple ensembles.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -391,3 +393,201 @@ w AS (SELECT max(auc) FILTER (WHERE column_name = 's_1') / sum(auc) AS w1,
              max(auc) FILTER (WHERE column_name = 's_3') / sum(auc) AS w3 FROM a)
 SELECT sk_id_curr, coalesce(1 - ext_source_1, 0) * w1 + coalesce(1 - ext_source_2, 0) * w2
                    + coalesce(1 - ext_source_3, 0) * w3 AS p FROM applications, w"""
+
+
+# ---------------------------------------------------------------------------
+# Model-ready applicant table
+# ---------------------------------------------------------------------------
+
+CHILD_TABLES = [("prev", "prev_applications", PREV_CATEGORICAL), ("bureau", "bureau", BUREAU_CATEGORICAL)]
+STAT_NAMES = ["ext_min", "ext_max", "ext_mean", "ext_sum", "ext_median"]
+
+
+def applicant_features(spark: SparkSession, base: str) -> tuple[DataFrame, list[str]]:
+    """Wide applicant table (sk_id_curr, target, split, one column per feature) and the feature names.
+
+    Parent numeric columns, score statistics, one-hot flags, and the level
+    shares and counts of both child tables; anything missing is 0. Child
+    rows are reduced to one map per applicant before the join, so each side
+    of every join holds one row per applicant.
+    """
+    apps = applications(spark, base)
+    levels = encode.fit_levels(apps, CATEGORICAL)
+    named: list[tuple[str, F.Column]] = [(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0))) for c in NUMERIC]
+    named += [(n, F.coalesce(e, F.lit(0.0))) for n, e in zip(STAT_NAMES, _score_values())]
+    named += [(n, e.cast("double")) for n, e in encode.one_hot_flags(levels)]
+    frame = apps.select("sk_id_curr", "target")
+    known = apps.select("sk_id_curr")
+    for prefix, table, cols in CHILD_TABLES:
+        child = read_table(spark, base, table).join(known, "sk_id_curr", "left_semi")
+        shares = encode.category_shares(child, "sk_id_curr", cols)
+        feats = [r["feature"] for r in
+                 shares.select("feature").distinct().orderBy("feature").limit(encode.MAX_LEVELS).collect()]
+        entries = F.map_from_entries(F.flatten(F.collect_list(F.array(
+            F.struct(F.concat(F.lit(f"{prefix}."), "feature", F.lit("_mean")), F.col("share").cast("double")),
+            F.struct(F.concat(F.lit(f"{prefix}."), "feature", F.lit("_sum")), F.col("n").cast("double"))))))
+        maps = shares.groupBy("sk_id_curr").agg(entries.alias(f"_{prefix}_map"))
+        frame = frame.join(maps, "sk_id_curr", "left")
+        for f in feats:
+            for suffix in ("_mean", "_sum"):
+                name = f"{prefix}.{f}{suffix}"
+                named.append((name, F.coalesce(F.element_at(F.col(f"_{prefix}_map"), F.lit(name)), F.lit(0.0))))
+    frame = frame.join(apps, ["sk_id_curr", "target"])
+    wide = frame.select(
+        "sk_id_curr", "target", F.when(F.col("target") == -1, "test").otherwise("train").alias("split"),
+        *[e.alias(n) for n, e in named])
+    return wide, [n for n, _ in named]
+
+
+def _score_values() -> list[F.Column]:
+    vals = present_values(*SCORES)
+    n = F.size(vals)
+    return [F.get(vals, 0), F.get(vals, n - 1), F.when(n > 0, array_sum(vals) / n), array_sum(vals),
+            array_median(vals)]
+
+
+def credit_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    wide, names = applicant_features(spark, base)
+    return encode.to_long(wide, ["sk_id_curr", "split"], [(n, F.col(f"`{n}`")) for n in names], "feature", "value")
+
+
+def _credit_feature_sql() -> str:
+    numeric = " UNION ALL ".join(
+        f"SELECT sk_id_curr, '{c}' AS feature, coalesce(CAST({c} AS DOUBLE), 0) AS value FROM applications"
+        for c in NUMERIC)
+    stats = """SELECT sk_id_curr, unnest(['ext_min', 'ext_max', 'ext_mean', 'ext_sum', 'ext_median']) AS feature,
+      unnest([coalesce(l[1], 0), coalesce(l[len(l)], 0), coalesce(list_sum(l) / nullif(len(l), 0), 0),
+              coalesce(list_sum(l), 0), CASE WHEN len(l) > 0 THEN (l[(len(l) - 1) // 2 + 1] + l[len(l) // 2 + 1]) / 2
+              ELSE 0 END]) AS value
+      FROM (SELECT sk_id_curr, list_sort(list_filter([ext_source_1, ext_source_2, ext_source_3],
+                                                     lambda x: x IS NOT NULL)) AS l FROM applications)"""
+    onehot = "SELECT sk_id_curr, feature, CAST(flag AS DOUBLE) AS value FROM (" + APPLICANT_ONE_HOT_SQL + ")"
+    child_parts = []
+    for prefix, table, cols in CHILD_TABLES:
+        shares = _shares_sql(f"(SELECT * FROM {table} SEMI JOIN applications USING (sk_id_curr))", cols) \
+            .replace(" FROM (SELECT", " FROM (SELECT", 1)
+        child_parts.append(f"""{prefix}_s AS ({shares}),
+{prefix}_f AS (SELECT DISTINCT '{prefix}.' || feature || '_mean' AS f, feature, 'share' AS kind FROM {prefix}_s
+               UNION ALL SELECT DISTINCT '{prefix}.' || feature || '_sum', feature, 'n' FROM {prefix}_s),
+{prefix}_v AS (SELECT a.sk_id_curr, f.f AS feature,
+    coalesce(CASE f.kind WHEN 'share' THEN s.share ELSE CAST(s.n AS DOUBLE) END, 0) AS value
+    FROM applications a CROSS JOIN {prefix}_f f LEFT JOIN {prefix}_s s ON s.sk_id_curr = a.sk_id_curr AND s.feature = f.feature)""")
+    return "WITH " + ",\n".join(child_parts) + f"""
+SELECT l.sk_id_curr, CASE WHEN a.target = -1 THEN 'test' ELSE 'train' END AS split, l.feature, l.value FROM (
+  {numeric} UNION ALL {stats} UNION ALL {onehot} UNION ALL SELECT * FROM prev_v UNION ALL SELECT * FROM bureau_v) l
+JOIN applications a USING (sk_id_curr)"""
+
+
+CREDIT_FEATURE_TABLE_SQL = _credit_feature_sql()
+
+
+# ---------------------------------------------------------------------------
+# Naive Bayes and nearest neighbours
+# ---------------------------------------------------------------------------
+
+NB_NUMERIC = ["amt_income_total", "amt_credit", "days_birth", "ext_source_2"]
+NB_CATEGORICAL = ["code_gender", "name_contract_type"]
+
+
+def naive_bayes(spark: SparkSession, base: str) -> DataFrame:
+    """Gaussian numeric and categorical likelihoods together; fitted on training rows, scores all rows.
+
+    The fitted state is two rows of means and deviations plus the level
+    shares (bounded by the number of levels), turned into literal maps.
+    """
+    apps = applications(spark, base)
+    train = apps.filter(F.col("target").isin(0, 1))
+    moments = {r["target"]: r for r in train.groupBy("target").agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"mu_{c}") for c in NB_NUMERIC],
+        *[F.stddev_samp(c).alias(f"sd_{c}") for c in NB_NUMERIC]).collect()}
+    total = sum(r["n"] for r in moments.values())
+    shares = {}
+    for c in NB_CATEGORICAL:
+        rows = encode.collect_bounded(train.filter(F.col(c).isNotNull()).groupBy("target", c).count(), encode.MAX_LEVELS)
+        per = {y: sum(r["count"] for r in rows if r["target"] == y) for y in (0, 1)}
+        shares[c] = {y: {r[c]: r["count"] / per[y] for r in rows if r["target"] == y} for y in (0, 1)}
+
+    def joint(y: int) -> F.Column:
+        m = moments.get(y)
+        if m is None:
+            return F.lit(0.0)
+        out = F.lit(m["n"] / total)
+        for c in NB_NUMERIC:
+            mu, sd = m[f"mu_{c}"], m[f"sd_{c}"]
+            if mu is None or not sd:
+                continue
+            z = (F.col(c) - F.lit(mu)) / F.lit(sd)
+            dens = F.exp(-0.5 * z * z) / F.lit(sd * math.sqrt(2 * math.pi))
+            out = out * F.coalesce(dens, F.lit(1.0))
+        for c in NB_CATEGORICAL:
+            table = shares[c][y]
+            lookup = F.create_map(*[x for kv in table.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]) \
+                if table else F.create_map().cast("map<string,double>")
+            lik = F.when(F.col(c).isNull(), F.lit(1.0)).otherwise(F.coalesce(F.element_at(lookup, F.col(c)), F.lit(0.0)))
+            out = out * lik
+        return out
+
+    j1, j0 = joint(1), joint(0)
+    return apps.select("sk_id_curr", F.try_divide(j1, j1 + j0).alias("p"))
+
+
+def _naive_bayes_sql() -> str:
+    num = ", ".join(f"avg({c}) AS mu_{c}, stddev_samp({c}) AS sd_{c}" for c in NB_NUMERIC)
+    def joint(y: int) -> str:
+        terms = [f"(SELECT n FROM m WHERE target = {y}) / (SELECT sum(n) FROM m)"]
+        for c in NB_NUMERIC:
+            terms.append(f"coalesce(exp(-0.5 * pow((a.{c} - m{y}.mu_{c}) / m{y}.sd_{c}, 2)) / "
+                         f"(m{y}.sd_{c} * sqrt(2 * pi())), 1)")
+        for c in NB_CATEGORICAL:
+            terms.append(f"CASE WHEN a.{c} IS NULL THEN 1 ELSE coalesce((SELECT share FROM lv WHERE lv.target = {y} "
+                         f"AND lv.c = '{c}' AND lv.level = a.{c}), 0) END")
+        return " * ".join(terms)
+    levels = " UNION ALL ".join(
+        f"SELECT target, '{c}' AS c, {c} AS level, count(*) / sum(count(*)) OVER (PARTITION BY target) AS share "
+        f"FROM applications WHERE target IN (0, 1) AND {c} IS NOT NULL GROUP BY target, {c}" for c in NB_CATEGORICAL)
+    return f"""WITH m AS (SELECT target, count(*) AS n, {num} FROM applications WHERE target IN (0, 1) GROUP BY target),
+lv AS ({levels}),
+m0 AS (SELECT * FROM m WHERE target = 0), m1 AS (SELECT * FROM m WHERE target = 1),
+j AS (SELECT a.sk_id_curr, {joint(1)} AS j1, {joint(0)} AS j0 FROM applications a, m0, m1)
+SELECT sk_id_curr, CASE WHEN j1 + j0 = 0 THEN NULL ELSE j1 / (j1 + j0) END AS p FROM j"""
+
+
+NAIVE_BAYES_SQL = _naive_bayes_sql()
+
+KNN_FEATURES = ["ext_source_1", "ext_source_2", "ext_source_3", "amt_credit", "amt_income_total", "days_birth"]
+KNN_GRID = ["ext_source_2", "days_birth", "amt_credit"]
+
+
+def scaled_knn_frame(spark: SparkSession, base: str) -> DataFrame:
+    """KNN features with NULL as 0, min-max scaled by training rows (zero range as 1)."""
+    apps = applications(spark, base).select(
+        "sk_id_curr", "target", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in KNN_FEATURES])
+    bounds = encode.fit_min_max(apps.filter(F.col("target").isin(0, 1)), KNN_FEATURES)
+    return apps.select("sk_id_curr", "target", *[encode.min_max_scaled(c, *bounds[c]).alias(c) for c in KNN_FEATURES])
+
+
+def knn_classifier(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
+    from quarry.operators.neighbors import exact_knn
+    frame = scaled_knn_frame(spark, base)
+    train = frame.filter(F.col("target").isin(0, 1))
+    test = frame.filter(F.col("target") == -1)
+    nn = exact_knn(test.withColumnRenamed("sk_id_curr", "q"), train.withColumnRenamed("sk_id_curr", "r"),
+                   "q", "r", KNN_FEATURES, k, grid=KNN_GRID)
+    labelled_nn = nn.join(train.select(F.col("sk_id_curr").alias("r"), "target"), "r")
+    return labelled_nn.groupBy(F.col("q").alias("sk_id_curr")).agg(
+        (F.sum("target") / F.lit(float(k))).alias("p"))
+
+
+def _knn_sql() -> str:
+    bounds = ", ".join(f"min(coalesce({c}, 0)) AS lo_{c}, max(coalesce({c}, 0)) AS hi_{c}" for c in KNN_FEATURES)
+    scaled = ", ".join(f"(coalesce(a.{c}, 0) - lo_{c}) / CASE WHEN hi_{c} = lo_{c} THEN 1 ELSE hi_{c} - lo_{c} END AS {c}"
+                       for c in KNN_FEATURES)
+    dist = " + ".join(f"pow(q.{c} - r.{c}, 2)" for c in KNN_FEATURES)
+    return f"""WITH b AS (SELECT {bounds} FROM applications WHERE target IN (0, 1)),
+s AS (SELECT a.sk_id_curr, a.target, {scaled} FROM applications a, b),
+d AS (SELECT q.sk_id_curr, r.target, row_number() OVER (PARTITION BY q.sk_id_curr ORDER BY sqrt({dist}), r.sk_id_curr) AS rk
+      FROM s q, s r WHERE q.target = -1 AND r.target IN (0, 1))
+SELECT sk_id_curr, sum(target) / 6.0 AS p FROM d WHERE rk <= 6 GROUP BY sk_id_curr"""
+
+
+KNN_CLASSIFIER_SQL = _knn_sql()
