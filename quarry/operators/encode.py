@@ -70,8 +70,8 @@ def category_shares(child: DataFrame, key: str, columns: list[str]) -> DataFrame
 
 
 def fit_min_max(train: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:
-    row = train.agg(*[F.min(c).cast("double").alias(f"min_{c}") for c in columns],
-                    *[F.max(c).cast("double").alias(f"max_{c}") for c in columns]).first()
+    row = train.agg(*[F.min(F.col(f"`{c}`")).cast("double").alias(f"min_{c}") for c in columns],
+                    *[F.max(F.col(f"`{c}`")).cast("double").alias(f"max_{c}") for c in columns]).first()
     return {c: (row[f"min_{c}"], row[f"max_{c}"]) for c in columns}
 
 
@@ -80,7 +80,7 @@ def min_max_scaled(c: str, lo: float | None, hi: float | None) -> Column:
     if lo is None or hi is None:
         return F.lit(None).cast("double")
     span = hi - lo if hi != lo else 1.0
-    return (F.col(c).cast("double") - F.lit(lo)) / F.lit(span)
+    return (F.col(f"`{c}`").cast("double") - F.lit(lo)) / F.lit(span)
 
 
 def fit_mean_sd(train: DataFrame, columns: list[str], population: bool = True) -> dict[str, tuple]:

@@ -81,3 +81,31 @@ def checkpoint(df):
     """Cut lineage by a reliable checkpoint in the shared folder."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it (local, HDFS or object store)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def finished_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first ``attempt-*`` subfolder of ``folder`` whose writer finished (has _SUCCESS)."""
+    fs, jpath = _fs(spark, folder)
+    if not fs.exists(jpath):
+        return None
+    names = sorted(str(s.getPath().getName()) for s in fs.listStatus(jpath) if s.isDirectory())
+    for name in names:
+        if name.startswith("attempt-") and fs.exists(_fs(spark, f"{folder}/{name}/_SUCCESS")[1]):
+            return f"{folder}/{name}"
+    return None
+
+
+def new_attempt(folder: str) -> str:
+    return f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
