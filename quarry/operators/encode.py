@@ -20,10 +20,8 @@ MAX_LEVELS = 100_000
 
 def melt(df: DataFrame, ids: list[str], columns: list[str], name: str = "column_name",
          value: str = "level") -> DataFrame:
-    """Long form: one row per input row and listed column (a narrow explode)."""
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias(name), F.col(c).cast("string").alias(value)) for c in columns]))
-    return df.select(*ids, pairs.alias("_p")).select(*ids, f"_p.{name}", f"_p.{value}")
+    """Long form: one row per input row and listed column (a narrow ``stack`` generator)."""
+    return to_long(df, ids, [(c, F.col(f"`{c}`").cast("string")) for c in columns], name, value)
 
 
 def fit_levels(df: DataFrame, columns: list[str]) -> list[tuple[str, str]]:
@@ -45,9 +43,15 @@ def one_hot_flags(levels: list[tuple[str, str]]) -> list[tuple[str, Column]]:
 
 def to_long(df: DataFrame, ids: list[str], named: list[tuple[str, Column]],
             name: str = "feature", value: str = "value") -> DataFrame:
-    """One row per input row and named expression, without any join."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias(name), e.alias(value)) for n, e in named]))
-    return df.select(*ids, pairs.alias("_p")).select(*ids, f"_p.{name}", f"_p.{value}")
+    """One row per input row and named expression, without any join.
+
+    Uses the ``stack`` generator, which plans far faster than an exploded
+    array of structs when there are hundreds of expressions.
+    """
+    args = [F.lit(len(named))]
+    for n, e in named:
+        args += [F.lit(n), e]
+    return df.select(*ids, F.stack(*args).alias(name, value))
 
 
 def category_shares(child: DataFrame, key: str, columns: list[str]) -> DataFrame:

@@ -13,6 +13,7 @@ round. Each round's resolved rows are checkpointed.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,9 +36,11 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
     grid = grid or features[:3]
     g = len(grid)
     spark = queries.sparkSession
-    n_ref = reference.count()
+    spread = reference.agg(F.count(F.lit(1)).alias("n"),
+                           *[F.stddev_pop(f).alias(f"sd_{i}") for i, f in enumerate(features)]).first()
+    n_ref = spread["n"]
     if width is None:
-        width = max((40.0 / (3 ** g * max(n_ref, 1))) ** (1.0 / g), 1e-6)
+        width = start_width(n_ref, k, [spread[f"sd_{i}"] or 0.0 for i in range(len(features))])
     ref = reference.select(F.col(rid).alias("_rid"), *[F.col(f).alias(f"r_{f}") for f in features])
     pending = queries.select(F.col(qid).alias("_qid"), *[F.col(f).alias(f"q_{f}") for f in features])
     offsets = list(itertools.product([-1, 0, 1], repeat=g))
@@ -55,14 +58,33 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
         w = Window.partitionBy("_qid").orderBy(F.col("dist"), F.col("_rid"))
         best = pairs.select("_qid", "_rid", dist.alias("dist")) \
             .withColumn("nn_rank", F.row_number().over(w)).filter(F.col("nn_rank") <= k)
+        best = checkpoint(best)
         kth = best.groupBy("_qid").agg(F.count(F.lit(1)).alias("_m"), F.max("dist").alias("_d"))
-        ok = kth.filter((F.col("_m") >= k) & (F.col("_d") <= F.lit(width)) | (F.col("_m") >= n_ref) & (F.lit(n_ref) < k))
-        resolved = checkpoint(best.join(ok.select("_qid"), "_qid", "left_semi"))
+        everything = (F.col("_m") >= F.lit(n_ref)) & (F.lit(n_ref) < k)
+        ok = kth.filter(((F.col("_m") >= k) & (F.col("_d") <= F.lit(width))) | everything).select("_qid")
+        resolved = best.join(ok, "_qid", "left_semi")
         done = resolved if done is None else done.unionByName(resolved)
-        pending = checkpoint(pending.join(resolved.select("_qid").distinct(), "_qid", "left_anti"))
-        if pending.limit(1).count() == 0:
+        pending = pending.join(ok, "_qid", "left_anti")
+        left = pending.join(kth, "_qid", "left").agg(
+            F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("_m") >= k, F.col("_d"))).alias("d")).first()
+        if left["n"] == 0:
             break
-        width *= 2.0
+        # A query holding k candidates at k-th distance D is exact once the cells reach D.
+        width = max(2.0 * width, left["d"] or 0.0)
         if width > 1e12:
             break
     return done.select(F.col("_qid").alias(qid), F.col("_rid").alias(rid), "dist", "nn_rank")
+
+
+def start_width(n_ref: int, k: int, spreads: list[float]) -> float:
+    """A first cell width near the typical k-th neighbour distance.
+
+    With n points spread over a box whose sides are about twice the
+    per-dimension deviations, the ball holding k points has radius about
+    side * (k / n) ** (1 / d); starting there means most queries resolve in
+    the first round, and the rest double from it.
+    """
+    d = max(len(spreads), 1)
+    sides = [2.0 * s for s in spreads if s and s > 0] or [1.0]
+    side = math.exp(sum(math.log(x) for x in sides) / len(sides))
+    return max(side * (k / max(n_ref, 1)) ** (1.0 / d), 1e-9)
