@@ -9,6 +9,7 @@ same result in DuckDB SQL over tables registered under their own names.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,16 @@ def _distinct(spark: SparkSession, base: str) -> DataFrame:
     return ingest.listings(spark, base)
 
 
+def _reused(spark: SparkSession, base: str, cols: list[str], labelled_only: bool = False) -> DataFrame:
+    """Deduplicated listings, pruned to ``cols`` and persisted, for jobs that read them in several
+    branches (a profile and the rows it joins back to). Without this each branch would repeat the
+    deduplicating shuffle, since pruning makes the branches' plans differ."""
+    rows = _distinct(spark, base)
+    if labelled_only:
+        rows = rows.filter(F.col("interest_level").isNotNull())
+    return rows.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def _labelled(spark: SparkSession, base: str) -> DataFrame:
     return _distinct(spark, base).filter(F.col("interest_level").isNotNull())
 
@@ -96,22 +107,21 @@ def geocoder_answers(geo: DataFrame) -> DataFrame:
 def repair_listing_coordinates(listings: DataFrame, geo: DataFrame) -> DataFrame:
     """Replace coordinates of listings with latitude < 1 by geocoder answers; drop those still at 0.
 
-    Only the listings that need repair take part in the join with the
-    answers; the rest pass straight through, so no NULL join keys pile up in
-    one partition.
+    One pass: rows that need no repair get a join key that no address can
+    equal (a NUL character and their own id), so they pass through the
+    left join unmatched and spread evenly instead of piling up under one
+    NULL key. Adaptive execution broadcasts the answers when they are small.
     """
     needs = F.col("latitude") < 1
-    bad = (
-        listings.filter(needs)
-        .withColumn("address", F.concat(F.col("street_address"), F.lit(GEOCODER_SUFFIX)))
-        .join(geocoder_answers(geo), "address", "left")
-        .withColumn("repaired", F.col("geo_lat").isNotNull())
-        .withColumn("latitude", F.coalesce("geo_lat", "latitude"))
-        .withColumn("longitude", F.when(F.col("repaired"), F.col("geo_long")).otherwise(F.col("longitude")))
+    key = F.when(needs, F.concat(F.col("street_address"), F.lit(GEOCODER_SUFFIX))) \
+        .otherwise(F.concat(F.lit("\u0000"), F.col("listing_id").cast("string")))
+    joined = listings.withColumn("address", key).join(geocoder_answers(geo), "address", "left")
+    repaired = F.coalesce(needs, F.lit(False)) & F.col("geo_lat").isNotNull()
+    out = joined.withColumn("repaired", repaired) \
+        .withColumn("latitude", F.when(F.col("repaired"), F.col("geo_lat")).otherwise(F.col("latitude"))) \
+        .withColumn("longitude", F.when(F.col("repaired"), F.col("geo_long")).otherwise(F.col("longitude"))) \
         .drop("address", "geo_lat", "geo_long")
-    )
-    good = listings.filter(~needs | F.col("latitude").isNull()).withColumn("repaired", F.lit(False))
-    return good.unionByName(bad).filter(F.col("latitude").isNull() | (F.col("latitude") != 0))
+    return out.filter(F.col("latitude").isNull() | (F.col("latitude") != 0))
 
 
 def repair_coordinates(spark: SparkSession, base: str) -> DataFrame:
@@ -213,9 +223,9 @@ def listing_profile_features(spark: SparkSession, base: str) -> DataFrame:
     the output rows. Profiles are joined back by key; adaptive execution
     broadcasts them when small and splits a hot key's partition otherwise.
     """
-    listings = _distinct(spark, base).select(
+    listings = _reused(spark, base, [
         "listing_id", "manager_id", "building_id", "bedrooms", "bathrooms", "price",
-        "photos", "features", "description")
+        "photos", "features", "description"])
     feats = listing_features(price_filter(listings))
     joined = (
         feats.join(price_profile(listings, "manager_id", "mgr"), "manager_id", "left")
@@ -320,7 +330,7 @@ SELECT interest_level, CAST(rank AS INTEGER) AS rank, listing_id, price FROM r W
 
 
 def class_priors(spark: SparkSession, base: str) -> DataFrame:
-    listings = _distinct(spark, base).select("listing_id", "interest_level")
+    listings = _reused(spark, base, ["listing_id", "interest_level"])
     shares = class_shares(listings.filter(F.col("interest_level").isNotNull()))
     return listings.select("listing_id", *[F.lit(shares[c]).cast("double").alias(f"prior_{c}") for c in CLASSES])
 
@@ -463,7 +473,7 @@ FROM (SELECT DISTINCT interest_level AS value FROM distinct_listings WHERE inter
 
 def collapse_singletons(spark: SparkSession, base: str) -> DataFrame:
     """Manager and building ids held by exactly one listing become '-1'."""
-    listings = _distinct(spark, base).select("listing_id", "manager_id", "building_id")
+    listings = _reused(spark, base, ["listing_id", "manager_id", "building_id"])
     out = listings
     for key, name in [("manager_id", "manager_code"), ("building_id", "building_code")]:
         counts = listings.groupBy(key).agg(F.count(F.lit(1)).alias(f"_n_{key}"))
@@ -491,7 +501,7 @@ def stratified_folds(df: DataFrame, key: str, label: str, k: int = 5, seed: int
 
 def downsample_majority(spark: SparkSession, base: str, keep: int = 15000, seed: int = SEED) -> DataFrame:
     """Keep min(keep, size) rows of the largest class, chosen by hash order, and all other rows."""
-    labelled = _labelled(spark, base).select("listing_id", "interest_level")
+    labelled = _reused(spark, base, ["listing_id", "interest_level"], labelled_only=True)
     sizes = labelled.groupBy("interest_level").count().orderBy(F.desc("count"), "interest_level").first()
     majority_class = sizes["interest_level"]
     big = labelled.filter(F.col("interest_level") == majority_class)
@@ -516,7 +526,7 @@ ENCODED_CLASSES = ["high", "medium"]
 
 def target_encode_apply(spark: SparkSession, base: str) -> DataFrame:
     """Test listings encoded from all training listings of their manager, without noise."""
-    listings = _distinct(spark, base).select("listing_id", "manager_id", "interest_level")
+    listings = _reused(spark, base, ["listing_id", "manager_id", "interest_level"])
     train = listings.filter(F.col("interest_level").isNotNull())
     priors = class_shares(train)
     fitted = train.groupBy("manager_id").agg(
@@ -566,7 +576,7 @@ def out_of_fold_encoding(rows: DataFrame, key: str, label: str, classes: list[st
 
 
 def target_encode_oof(spark: SparkSession, base: str) -> DataFrame:
-    labelled = _labelled(spark, base).select("listing_id", "manager_id", "interest_level")
+    labelled = _reused(spark, base, ["listing_id", "manager_id", "interest_level"], labelled_only=True)
     priors = class_shares(labelled)
     folded = stratified_folds(labelled, "listing_id", "interest_level")
     enc = out_of_fold_encoding(folded, "manager_id", "interest_level", ENCODED_CLASSES, priors)
@@ -578,7 +588,7 @@ def target_encode_oof(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _manager_shares(spark: SparkSession, base: str) -> DataFrame:
-    labelled = _labelled(spark, base).select("listing_id", "manager_id", "building_id", "interest_level")
+    labelled = _reused(spark, base, ["listing_id", "manager_id", "building_id", "interest_level"], labelled_only=True)
     return leave_one_out_shares(labelled, "manager_id", class_shares(labelled))
 
 
@@ -692,7 +702,7 @@ BLEND_WEIGHTS = {"high": 0.2, "medium": 0.3, "low": 0.2}
 
 def class_blend(spark: SparkSession, base: str) -> DataFrame:
     """Blend manager and building leave-one-out shares with per-class weights, then decide."""
-    labelled = _labelled(spark, base).select("listing_id", "manager_id", "building_id", "interest_level")
+    labelled = _reused(spark, base, ["listing_id", "manager_id", "building_id", "interest_level"], labelled_only=True)
     overall = class_shares(labelled)
     both = leave_one_out_shares(
         leave_one_out_shares(labelled, "manager_id", overall, prefix="a_"), "building_id", overall, prefix="b_")
@@ -703,7 +713,7 @@ def class_blend(spark: SparkSession, base: str) -> DataFrame:
 
 def majority_vote(spark: SparkSession, base: str) -> DataFrame:
     """Vote of four stand-in deciders; ties to low, then medium, then high."""
-    labelled = _labelled(spark, base).select("listing_id", "manager_id", "building_id", "interest_level")
+    labelled = _reused(spark, base, ["listing_id", "manager_id", "building_id", "interest_level"], labelled_only=True)
     overall = class_shares(labelled)
     both = leave_one_out_shares(
         leave_one_out_shares(labelled, "manager_id", overall, prefix="m_"), "building_id", overall, prefix="b_")
