@@ -10,6 +10,7 @@ are detected by a pivoted Cholesky pass and get NULL estimates.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,14 +37,61 @@ class LinearFit:
     inverse: np.ndarray  # (XᵀX)⁻¹ over the kept terms
 
 
+@dataclass
+class Design:
+    """How a batch of input rows becomes the design matrix X (one column per term).
+
+    ``inputs`` are the Spark columns a batch carries; ``build`` turns a
+    pandas batch of them into X with NumPy inside the task, so a factor with
+    many levels costs one string column on the wire, not one double per level.
+    """
+    names: list[str]
+    inputs: list[str]
+    build: Callable[[pd.DataFrame], np.ndarray]
+
+
 def design_frame(df: DataFrame, terms: list[tuple[str, F.Column]], y: str, keys: list[str]) -> DataFrame:
-    """Rows of keys, the response and one double column per term, named t0..t{p-1}."""
+    """Rows of keys, the response ``_y`` and one double column per term, named t0..t{p-1}."""
     return df.select(*keys, F.col(y).cast("double").alias("_y"),
                      *[e.cast("double").alias(f"t{i}") for i, (_, e) in enumerate(terms)])
 
 
-def _cross_products(design: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray, float, float, int]:
-    cols = [f"t{i}" for i in range(p)]
+def column_design(names: list[str]) -> Design:
+    """The design of a frame made by :func:`design_frame`."""
+    cols = [f"t{i}" for i in range(len(names))]
+    return Design(list(names), cols, lambda pdf: pdf[cols].to_numpy(dtype=float))
+
+
+def factor_design(numerics: list[str], factors: dict[str, list[str]]) -> Design:
+    """Intercept, numeric columns, and one 0/1 column per listed level of each factor.
+
+    ``factors`` maps a column to its non-baseline levels, in term order;
+    any other value (the baseline, unseen levels, NULL) gives zeros.
+    """
+    names = ["(Intercept)", *numerics]
+    blocks = []
+    for col, levels in factors.items():
+        names += [f"{col}{lv}" for lv in levels]
+        blocks.append((col, list(levels)))
+    inputs = [*numerics, *[c for c, _ in blocks]]
+
+    def build(pdf: pd.DataFrame) -> np.ndarray:
+        n = len(pdf)
+        parts = [np.ones((n, 1)), pdf[numerics].to_numpy(dtype=float)]
+        for col, levels in blocks:
+            codes = pd.Categorical(pdf[col], categories=levels).codes
+            dummies = np.zeros((n, len(levels)))
+            hit = codes >= 0
+            dummies[np.nonzero(hit)[0], codes[hit]] = 1.0
+            parts.append(dummies)
+        return np.hstack(parts)
+
+    return Design(names, inputs, build)
+
+
+def _cross_products(frame: DataFrame, design: Design) -> tuple[np.ndarray, np.ndarray, float, float, int]:
+    p = len(design.names)
+    build = design.build
 
     def partial(batches):
         xtx = np.zeros((p, p))
@@ -51,7 +99,7 @@ def _cross_products(design: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray,
         yty = ysum = 0.0
         n = 0
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
+            x = build(pdf)
             yv = pdf["_y"].to_numpy(dtype=float)
             xtx += x.T @ x
             xty += x.T @ yv
@@ -66,7 +114,7 @@ def _cross_products(design: DataFrame, p: int) -> tuple[np.ndarray, np.ndarray,
         T.StructField("yty", T.DoubleType()), T.StructField("ysum", T.DoubleType()),
         T.StructField("n", T.LongType())])
     # One row per partition: the driver receives partitions x p² numbers.
-    rows = design.select("_y", *cols).mapInPandas(partial, schema).collect()
+    rows = frame.select("_y", *design.inputs).mapInPandas(partial, schema).collect()
     xtx = sum((np.array(r["xtx"]).reshape(p, p) for r in rows), np.zeros((p, p)))
     xty = sum((np.array(r["xty"]) for r in rows), np.zeros(p))
     return xtx, xty, sum(r["yty"] for r in rows), sum(r["ysum"] for r in rows), sum(r["n"] for r in rows)
@@ -139,9 +187,11 @@ def t_two_sided_p(t: float, df: float) -> float:
     return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
-def fit_ols(design: DataFrame, term_names: list[str]) -> LinearFit:
+def fit_ols(frame: DataFrame, design: Design) -> LinearFit:
+    """Least squares of ``_y`` on the design; aliased terms get NULL estimates."""
+    term_names = design.names
     p = len(term_names)
-    xtx, xty, yty, ysum, n = _cross_products(design, p)
+    xtx, xty, yty, ysum, n = _cross_products(frame, design)
     kept = non_aliased(xtx)
     g = xtx[np.ix_(kept, kept)]
     inv = np.linalg.inv(g)
@@ -172,16 +222,16 @@ def coefficient_table(spark, fit: LinearFit) -> DataFrame:
                                        "p_value double, r2 double")
 
 
-def diagnostics(design: DataFrame, fit: LinearFit, key: str) -> DataFrame:
+def diagnostics(frame: DataFrame, design: Design, fit: LinearFit, key: str) -> DataFrame:
     """Per row: fitted, residual, leverage, standardised residual and Cook's distance."""
     kept = list(fit.kept)
     beta = np.array([fit.estimate[j] for j in kept])
     inv, sigma, rank = fit.inverse, fit.sigma, fit.rank
-    cols = [f"t{j}" for j in kept]
+    build = design.build
 
     def per_batch(batches):
         for pdf in batches:
-            x = pdf[cols].to_numpy(dtype=float)
+            x = build(pdf)[:, kept]
             y = pdf["_y"].to_numpy(dtype=float)
             fitted = x @ beta
             resid = y - fitted
@@ -196,18 +246,21 @@ def diagnostics(design: DataFrame, fit: LinearFit, key: str) -> DataFrame:
                                 "std_resid": std, "cook": cook})
 
     schema = f"{key} bigint, fitted double, residual double, leverage double, std_resid double, cook double"
-    out = design.select(key, "_y", *cols).mapInPandas(per_batch, schema)
+    out = frame.select(key, "_y", *design.inputs).mapInPandas(per_batch, schema)
     return out.select(key, "fitted", "residual", "leverage",
                       *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ["std_resid", "cook"]])
 
 
-def predict(df: DataFrame, terms: list[tuple[str, F.Column]], fit: LinearFit) -> F.Column:
-    """Σ estimate × term over non-NULL estimates (aliased terms count as 0)."""
-    total = F.lit(0.0)
-    for (name, expr), est in zip(terms, fit.estimate):
-        if est is not None:
-            total = total + F.lit(est) * expr.cast("double")
-    return total
+def predictions(frame: DataFrame, design: Design, fit: LinearFit, key: str, out: str = "predicted") -> DataFrame:
+    """X β per row, aliased terms counting as 0."""
+    beta = np.array([e if e is not None else 0.0 for e in fit.estimate])
+    build = design.build
+
+    def per_batch(batches):
+        for pdf in batches:
+            yield pd.DataFrame({key: pdf[key], out: build(pdf) @ beta})
+
+    return frame.select(key, *design.inputs).mapInPandas(per_batch, f"{key} bigint, {out} double")
 
 
 def centred_moments(df: DataFrame, columns: list[str]) -> tuple[int, np.ndarray, np.ndarray]:

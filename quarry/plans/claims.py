@@ -115,6 +115,32 @@ def model_frame(spark: SparkSession, base: str) -> DataFrame:
     return with_merged(lumped(claims(spark, base)))
 
 
+def lumped_with_levels(spark: SparkSession, base: str) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Lumped, merged claims and each factor's sorted levels among training rows, from one count pass.
+
+    Level counts over all rows decide the lumping; whether a level occurs in
+    a training row decides the model's levels ('Other' when any lumped level
+    does).
+    """
+    raw = claims(spark, base)
+    long = encode.melt(raw.withColumn("_train", F.col("loss").isNotNull()), ["_train"], CLAIM_FACTORS)
+    stats = long.filter(F.col("level").isNotNull()).groupBy("column_name", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.max("_train").alias("in_train"))
+    kept: dict[str, list[str]] = {c: [] for c in CLAIM_FACTORS}
+    levels: dict[str, set] = {c: set() for c in CLAIM_FACTORS}
+    for r in collect_bounded(stats, encode.MAX_LEVELS):
+        c, lv = r["column_name"], r["level"]
+        if r["n"] > LUMP_AT_MOST:
+            kept[c].append(lv)
+            if r["in_train"]:
+                levels[c].add(lv)
+        elif r["in_train"]:
+            levels[c].add(OTHER)
+    projected = [F.when(F.col(c).isin(kept[c]), F.col(c)).when(F.col(c).isNotNull(), F.lit(OTHER)).alias(c)
+                 if c in kept else F.col(c) for c in raw.columns]
+    return with_merged(raw.select(*projected)), {c: sorted(v) for c, v in levels.items()}
+
+
 def factor_levels(train: DataFrame) -> dict[str, list[str]]:
     levels = encode.melt(train, [], CLAIM_FACTORS).filter(F.col("level").isNotNull()).distinct()
     out: dict[str, list[str]] = {c: [] for c in CLAIM_FACTORS}
@@ -123,29 +149,22 @@ def factor_levels(train: DataFrame) -> dict[str, list[str]]:
     return {c: sorted(v) for c, v in out.items()}
 
 
-def design_terms(levels: dict[str, list[str]]) -> list[tuple[str, F.Column]]:
+def claims_design(levels: dict[str, list[str]]) -> lm.Design:
     """Intercept, the merged numerics, and a dummy per non-baseline level.
 
     The baseline of a factor is its smallest level, the last one in
     descending code-point order. Term names follow the usual
     column-then-level convention.
     """
-    terms: list[tuple[str, F.Column]] = [("(Intercept)", F.lit(1.0))]
-    terms += [(c, F.col(c)) for c in MERGED_NUMERICS]
-    for c in CLAIM_FACTORS:
-        for lv in levels[c][1:]:
-            terms.append((f"{c}{lv}", F.when(F.col(c) == lv, 1.0).otherwise(0.0)))
-    return terms
+    return lm.factor_design(MERGED_NUMERICS, {c: levels[c][1:] for c in CLAIM_FACTORS})
 
 
 def fitted_model(spark: SparkSession, base: str):
-    frame = model_frame(spark, base)
-    train = training(frame)
-    levels = factor_levels(train)
-    terms = design_terms(levels)
-    design = lm.design_frame(train, terms, "loss", ["id"]).persist()
-    fit = lm.fit_ols(design, [n for n, _ in terms])
-    return frame, levels, terms, design, fit
+    frame, levels = lumped_with_levels(spark, base)
+    design = claims_design(levels)
+    train = training(frame).select("id", F.col("loss").alias("_y"), *design.inputs).persist()
+    fit = lm.fit_ols(train, design)
+    return frame, levels, design, train, fit
 
 
 def linear_model(spark: SparkSession, base: str) -> DataFrame:
@@ -154,8 +173,8 @@ def linear_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def regression_diagnostics(spark: SparkSession, base: str) -> DataFrame:
-    _, _, _, design, fit = fitted_model(spark, base)
-    return lm.diagnostics(design, fit, "id")
+    _, _, design, train, fit = fitted_model(spark, base)
+    return lm.diagnostics(train, design, fit, "id")
 
 
 def trend_line(spark: SparkSession, base: str) -> DataFrame:
@@ -169,7 +188,7 @@ def trend_line(spark: SparkSession, base: str) -> DataFrame:
     return line("actual", "actual").unionByName(line("residual", "residual"))
 
 
-def test_predictions(frame: DataFrame, levels: dict[str, list[str]], terms, fit) -> DataFrame:
+def test_predictions(frame: DataFrame, levels: dict[str, list[str]], design: lm.Design, fit) -> DataFrame:
     """Predicted loss of test claims; unseen or lumped levels fall back to 'Other', else the baseline."""
     test = frame.filter(F.col("loss").isNull())
     remapped = []
@@ -178,17 +197,17 @@ def test_predictions(frame: DataFrame, levels: dict[str, list[str]], terms, fit)
         fallback = OTHER if OTHER in seen else (seen[0] if seen else None)
         remapped.append(F.when(F.col(c).isin(seen), F.col(c)).otherwise(F.lit(fallback)).alias(c))
     test = test.select("id", *MERGED_NUMERICS, *remapped)
-    return test.select("id", lm.predict(test, terms, fit).alias("predicted"))
+    return lm.predictions(test, design, fit, "id")
 
 
 def claims_regression_job(spark: SparkSession, base: str) -> DataFrame:
     """Correlations, lumping, least squares, diagnostics and test predictions, each written out."""
     folder = run_folder(spark, "claims_regression")
     correlation_matrix(spark, base).write.parquet(f"{folder}/correlations")
-    frame, levels, terms, design, fit = fitted_model(spark, base)
+    frame, levels, design, train, fit = fitted_model(spark, base)
     lm.coefficient_table(spark, fit).write.parquet(f"{folder}/coefficients")
-    lm.diagnostics(design, fit, "id").write.parquet(f"{folder}/diagnostics")
-    test_predictions(frame, levels, terms, fit).write.parquet(f"{folder}/predictions")
+    lm.diagnostics(train, design, fit, "id").write.parquet(f"{folder}/diagnostics")
+    test_predictions(frame, levels, design, fit).write.parquet(f"{folder}/predictions")
     return spark.read.parquet(f"{folder}/predictions")
 
 

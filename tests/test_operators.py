@@ -218,16 +218,31 @@ def test_least_squares_matches_numpy_and_flags_aliased_terms(spark):
     df = spark.createDataFrame([(i, float(a), float(b), float(c)) for i, (a, b, c) in enumerate(zip(x1, x2, y))],
                                "id bigint, x1 double, x2 double, y double")
     terms = [("(Intercept)", F.lit(1.0)), ("x1", F.col("x1")), ("dup", F.col("x1") * 2), ("x2", F.col("x2"))]
-    fit = linear.fit_ols(linear.design_frame(df, terms, "y", ["id"]), [t for t, _ in terms])
-    design = np.column_stack([np.ones(200), x1, x2])
-    beta, *_ = np.linalg.lstsq(design, y, rcond=None)
+    frame = linear.design_frame(df, terms, "y", ["id"])
+    design = linear.column_design([t for t, _ in terms])
+    fit = linear.fit_ols(frame, design)
+    matrix = np.column_stack([np.ones(200), x1, x2])
+    beta, *_ = np.linalg.lstsq(matrix, y, rcond=None)
     assert fit.estimate[2] is None
     assert [fit.estimate[i] for i in (0, 1, 3)] == pytest.approx(beta.tolist())
-    diag = linear.diagnostics(linear.design_frame(df, terms, "y", ["id"]), fit, "id").toPandas()
-    hat = design @ np.linalg.inv(design.T @ design) @ design.T
+    diag = linear.diagnostics(frame, design, fit, "id").toPandas()
+    hat = matrix @ np.linalg.inv(matrix.T @ matrix) @ matrix.T
     assert diag.sort_values("id")["leverage"].tolist() == pytest.approx(np.diag(hat).tolist())
 
 
+def test_factor_design_matches_column_design(spark):
+    df = spark.createDataFrame([(1, 0.5, "A", 1.0), (2, 1.5, "B", 2.0), (3, 2.5, "C", 2.5), (4, 0.1, "B", 0.7),
+                                (5, 0.9, None, 1.1), (6, 3.0, "A", 3.2)], "id bigint, x double, f string, y double")
+    factor = linear.factor_design(["x"], {"f": ["B", "C"]})
+    terms = [("(Intercept)", F.lit(1.0)), ("x", F.col("x")), ("fB", (F.col("f") == "B").cast("double")),
+             ("fC", (F.col("f") == "C").cast("double"))]
+    terms = [(n, F.coalesce(e, F.lit(0.0))) for n, e in terms]
+    a = linear.fit_ols(df.select("id", "f", "x", F.col("y").alias("_y")), factor)
+    b = linear.fit_ols(linear.design_frame(df, terms, "y", ["id"]), linear.column_design([n for n, _ in terms]))
+    assert factor.names == ["(Intercept)", "x", "fB", "fC"]
+    assert a.estimate == pytest.approx(b.estimate)
+
+
 def test_t_distribution_tail():
     assert linear.t_two_sided_p(2.0, 10) == pytest.approx(0.07338803, rel=1e-6)
     assert linear.t_two_sided_p(0.0, 5) == pytest.approx(1.0)
