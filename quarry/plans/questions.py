@@ -146,14 +146,35 @@ def clean_text_column(text: str, rules: dict[str, str]) -> F.Column:
 CHAIN_STAGES = ["punctuation", "abbreviation", "contraction", "misspelling", "glued", "bulk"]
 
 
+# Rules per stage written into the plan as literals; larger rule tables are
+# attached as one broadcast row instead.
+LITERAL_RULE_LIMIT = 20_000
+
+
 def with_stage_rules(rows: DataFrame, spark: SparkSession, base: str) -> tuple[DataFrame, dict[str, str]]:
-    """Attach each stage's rule array to every row (one broadcast row of small arrays)."""
+    """Attach each stage's ordered rule array to every row.
+
+    The rule table is a dictionary: when its size is within the literal
+    limit it is read once and the arrays become constants of the plan (no
+    join at all); beyond it, one broadcast row holding the arrays is joined.
+    """
     rules = read_table(spark, base, "rewrite_rules")
+    names = {s: f"_rules_{s}" for s in CHAIN_STAGES}
+    if rules.count() <= LITERAL_RULE_LIMIT:
+        listed = sorted((r["ord"], r["stage"], r["pattern"], r["replacement"]) for r in rules.collect())
+        attached = rows.select("*", *[
+            F.array(*[F.struct(F.lit(o).alias("ord"), F.lit(p).alias("pattern"), F.lit(rp).alias("replacement"))
+                      for o, st, p, rp in listed if st == s]).cast(RULE_ARRAY).alias(names[s])
+            for s in CHAIN_STAGES])
+        return attached, names
     packed = rules.agg(*[
         F.array_sort(F.collect_list(F.when(F.col("stage") == s, F.struct("ord", "pattern", "replacement"))))
-        .alias(f"_rules_{s}") for s in CHAIN_STAGES]).withColumn("_one", F.lit(1))
+        .alias(names[s]) for s in CHAIN_STAGES]).withColumn("_one", F.lit(1))
     attached = rows.withColumn("_one", F.lit(1)).join(F.broadcast(packed), "_one").drop("_one")
-    return attached, {s: f"_rules_{s}" for s in CHAIN_STAGES}
+    return attached, names
+
+
+RULE_ARRAY = "array<struct<ord:int,pattern:string,replacement:string>>"
 
 
 def cleaned_questions(spark: SparkSession, base: str) -> DataFrame:
