@@ -42,6 +42,11 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
     if width is None:
         width = start_width(n_ref, k, [spread[f"sd_{i}"] or 0.0 for i in range(len(features))])
     ref = reference.select(F.col(rid).alias("_rid"), *[F.col(f).alias(f"r_{f}") for f in features])
+    # Identical reference points sit at the same distance from any query and ties go to the
+    # smaller id, so only the k smallest ids of each distinct point can ever be chosen. Keeping
+    # those bounds the work of a point repeated in a large share of the rows.
+    same_point = Window.partitionBy(*[f"r_{f}" for f in features]).orderBy("_rid")
+    ref = ref.withColumn("_dup", F.row_number().over(same_point)).filter(F.col("_dup") <= k).drop("_dup")
     pending = queries.select(F.col(qid).alias("_qid"), *[F.col(f).alias(f"q_{f}") for f in features])
     offsets = list(itertools.product([-1, 0, 1], repeat=g))
     done = None
