@@ -393,3 +393,93 @@ def holdout_split(spark: SparkSession, base: str, fraction: float = 0.2, train_s
     by_size = ranked.select(F.lit("size").alias("mode"), "qid",
                             F.when(F.col("_r") <= train_size, "train").otherwise("valid").alias("part"))
     return by_fraction.unionByName(by_size)
+
+# ---------------------------------------------------------------------------
+# Reference SQL for the text and vector jobs
+# ---------------------------------------------------------------------------
+
+_VECTORS_SQL = """vec AS (
+  SELECT source, word, arg_max(vals, line_no) AS vector FROM (
+    SELECT source, line_no, parts[1] AS word, len(parts) - 1 AS width,
+           list_transform(parts[2:], lambda x: TRY_CAST(x AS FLOAT)) AS vals
+    FROM (SELECT source, line_no, string_split(line, ' ') AS parts FROM vector_lines))
+  WHERE width = 50 AND list_bool_and(list_transform(vals, lambda x: x IS NOT NULL AND isfinite(x)))
+  GROUP BY source, word)"""
+
+EMBEDDING_LINES_INGEST_SQL = f"WITH {_VECTORS_SQL} SELECT source, word, vector FROM vec"
+
+_VOCAB_SQL = f"""{_DISTINCT},
+voc AS (SELECT token, count(*) AS n FROM (SELECT unnest(string_split(question_text, ' ')) AS token FROM dq)
+        WHERE token <> '' GROUP BY token),
+{_VECTORS_SQL},
+var AS (SELECT token, unnest([token, upper(substring(token, 1, 1)) || lower(substring(token, 2)), lower(token),
+                              upper(token)]) AS word FROM voc),
+hit AS (SELECT DISTINCT vec.source, var.token FROM var JOIN vec ON vec.word = var.word),
+marked AS (SELECT s.source, voc.token, voc.n, h.token IS NOT NULL AS covered
+           FROM (SELECT DISTINCT source FROM vec) s CROSS JOIN voc
+           LEFT JOIN hit h ON h.source = s.source AND h.token = voc.token)"""
+
+EMBEDDING_COVERAGE_SQL = f"""WITH {_VOCAB_SQL}
+SELECT source, count(*) FILTER (WHERE covered) / count(*) AS vocab_share,
+       sum(CASE WHEN covered THEN n ELSE 0 END) / sum(n) AS text_share, count(*) AS n_tokens
+FROM marked GROUP BY source"""
+
+OOV_WORDS_SQL = f"""WITH {_VOCAB_SQL}
+SELECT source, token, n, n / (SELECT sum(n) FROM voc) AS share,
+       CAST(row_number() OVER (PARTITION BY source ORDER BY n DESC, token) AS INTEGER) AS rank
+FROM marked WHERE NOT covered"""
+
+_COMPOUNDS_SQL = f"""{_DISTINCT},
+{_VECTORS_SQL},
+cand AS (SELECT DISTINCT token FROM (SELECT unnest(string_split(question_text, ' ')) AS token FROM dq)
+         WHERE token <> '' AND token <> '-' AND (contains(token, '-') OR (contains(token, '.') AND NOT suffix(token, '.')))),
+a AS (SELECT word FROM vec WHERE source = 'alpha'), b AS (SELECT word FROM vec WHERE source = 'beta'),
+rules AS (
+  SELECT token AS joined,
+         trim(regexp_replace(regexp_replace(token, '([-.])', ' \\1 ', 'g'), ' +', ' ', 'g')) AS spaced,
+         CAST(row_number() OVER (ORDER BY length(token) DESC, token) AS INTEGER) AS rank
+  FROM cand
+  WHERE (token IN (SELECT word FROM a) OR upper(substring(token, 1, 1)) || lower(substring(token, 2)) IN (SELECT word FROM a)
+         OR lower(token) IN (SELECT word FROM a))
+    AND (token IN (SELECT word FROM b) OR lower(token) IN (SELECT word FROM b)))"""
+
+MINE_COMPOUNDS_SQL = f"WITH {_COMPOUNDS_SQL} SELECT joined, spaced, rank FROM rules"
+
+RESTORE_COMPOUNDS_SQL = f"""WITH {_COMPOUNDS_SQL},
+r AS (SELECT coalesce(list(struct_pack(p := ' ' || spaced || ' ', j := ' ' || joined || ' ') ORDER BY rank), []) AS l
+      FROM rules),
+t AS (SELECT qid, ' ' || regexp_replace(question_text, '([-.])', ' \\1 ', 'g') || ' ' AS padded FROM dq)
+SELECT qid, substring(x, 2, length(x) - 2) AS text
+FROM (SELECT qid, list_reduce(r.l, lambda acc, x: replace(acc, x.p, x.j), padded) AS x FROM t, r)"""
+
+
+def _chain_sql(steps: list[tuple[str, str]], flags: str = "g") -> str:
+    expr = "question_text"
+    for pattern, replacement in steps:
+        expr = f"regexp_replace({expr}, '{_sql_text(pattern)}', '{_sql_text(replacement)}', '{flags}')"
+    return f"WITH {_DISTINCT} SELECT qid, {expr} AS text FROM dq"
+
+
+def _sql_text(value: str) -> str:
+    return value.replace("'", "''")
+
+
+def _re2_class(chars: str) -> str:
+    return "[" + "".join("\\" + ch if ch in "\\]^-[" else ch for ch in chars) + "]"
+
+
+EXPAND_CONTRACTIONS_SQL = _chain_sql(tx.CONTRACTIONS)
+
+SPACE_PUNCTUATION_SQL = _chain_sql([(_re2_class(tx.PUNCTUATION_TO_PAD), " \\0 ")])
+
+SQUEEZE_REPEATS_SQL = _chain_sql(
+    [(f"(?i){c}{{3,}}", c * 2) for c in tx.SQUEEZE_TO_TWO]
+    + [(f"(?i){c}{{3,}}", c) for c in tx.SQUEEZE_TO_ONE]
+    + [(f"(?i){c}{{2,}}", c) for c in tx.SQUEEZE_PAIRS_TO_ONE])
+
+# Unicode white space (the White_Space property), written out for RE2.
+_WHITE_SPACE = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+"
+
+NORMALIZE_WHITESPACE_SQL = f"""WITH {_DISTINCT}
+SELECT qid, trim(regexp_replace(translate(question_text, '{tx.INVISIBLE_SPACES}', '{" " * len(tx.INVISIBLE_SPACES)}'),
+                               '{_WHITE_SPACE}', ' ', 'g')) AS text FROM dq"""
