@@ -8,7 +8,6 @@ function takes ``(spark, base_dir)``.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,7 +285,7 @@ def corpus_cleaning_job(spark: SparkSession, base: str) -> DataFrame:
 
 def lemmatized(spark: SparkSession, base: str) -> DataFrame:
     """(qid, target, tokens): word tokens without stop words, mapped to lemmas."""
-    stops = StopWordsRemover.loadDefaultStopWords("english")
+    stops = vc.ENGLISH_STOP_WORDS
     rows = _questions(spark, base).select("qid", "target", vc.word_tokens("question_text", stops).alias("tokens"))
     lemmas = checked_broadcast(read_table(spark, base, "lemmas"))
     mapped = vc.map_tokens(rows, "qid", "tokens", lemmas, "form", "lemma")
@@ -483,3 +482,38 @@ _WHITE_SPACE = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\
 NORMALIZE_WHITESPACE_SQL = f"""WITH {_DISTINCT}
 SELECT qid, trim(regexp_replace(translate(question_text, '{tx.INVISIBLE_SPACES}', '{" " * len(tx.INVISIBLE_SPACES)}'),
                                '{_WHITE_SPACE}', ' ', 'g')) AS text FROM dq"""
+
+
+_STOPS_SQL = "[" + ", ".join("'" + _sql_text(w) + "'" for w in vc.ENGLISH_STOP_WORDS) + "]"
+
+_TOKENS_SQL = f"""{_DISTINCT},
+t AS (SELECT qid, target, list_filter(list_transform(regexp_split_to_array(question_text, '{vc.NON_WORD}'),
+                                                     lambda x: lower(x)),
+                                      lambda x: length(x) >= 2 AND NOT list_contains({_STOPS_SQL}, x)) AS toks FROM dq),
+e AS (SELECT qid, unnest(toks) AS tok, generate_subscripts(toks, 1) AS pos FROM t),
+m AS (SELECT e.qid, list(coalesce(l.lemma, e.tok) ORDER BY e.pos) AS tokens
+      FROM e LEFT JOIN lemmas l ON l.form = e.tok GROUP BY e.qid),
+lem AS (SELECT t.qid, t.target, coalesce(m.tokens, []) AS tokens FROM t LEFT JOIN m USING (qid)),
+x AS (SELECT qid, unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS pos FROM lem),
+c AS (SELECT tok, count(*) AS n FROM x GROUP BY tok),
+k AS (SELECT x.qid, list(x.tok ORDER BY x.pos) AS tokens FROM x JOIN c USING (tok)
+      WHERE c.n > 10 AND c.n < 10000 GROUP BY x.qid),
+band AS (SELECT lem.qid, lem.target, coalesce(k.tokens, []) AS tokens FROM lem LEFT JOIN k USING (qid)),
+idx AS (SELECT '<pad>' AS word, CAST(0 AS BIGINT) AS id, CAST(NULL AS BIGINT) AS n
+        UNION ALL SELECT '<end>', 1, NULL
+        UNION ALL SELECT tok, row_number() OVER (ORDER BY n DESC, tok) + 1, n FROM c WHERE n > 10 AND n < 10000)"""
+
+TOKENIZE_LEMMATIZE_SQL = f"WITH {_TOKENS_SQL} SELECT qid, tokens, CAST(len(tokens) AS INTEGER) AS n_tokens FROM lem"
+
+FREQUENCY_BAND_FILTER_SQL = f"WITH {_TOKENS_SQL} SELECT qid, tokens, CAST(len(tokens) AS INTEGER) AS n_kept FROM band"
+
+VOCABULARY_INDEX_SQL = f"WITH {_TOKENS_SQL} SELECT word, id, n FROM idx"
+
+QUESTION_SEQUENCES_SQL = f"""WITH {_TOKENS_SQL},
+kept AS (SELECT * FROM band WHERE target IS NULL OR len(tokens) BETWEEN 1 AND 30),
+y AS (SELECT qid, unnest(tokens) AS tok, generate_subscripts(tokens, 1) AS pos FROM kept),
+ids AS (SELECT y.qid, list(idx.id ORDER BY y.pos) AS ids FROM y JOIN idx ON idx.word = y.tok
+        WHERE y.pos <= 30 GROUP BY y.qid)
+SELECT kept.qid, list_concat(list_transform(range(30 - len(coalesce(ids.ids, []))), lambda x: CAST(0 AS BIGINT)),
+                             coalesce(ids.ids, [])) AS ids, kept.target
+FROM kept LEFT JOIN ids USING (qid)"""
