@@ -725,3 +725,50 @@ def majority_vote(spark: SparkSession, base: str) -> DataFrame:
     )
     winner, count = majority(votes)
     return both.select("listing_id", winner.alias("vote"), count.cast("int").alias("n_votes"))
+
+
+def _loo_cte(key: str, prefix: str) -> str:
+    """Leave-one-out class shares of ``key`` as a CTE named ``{prefix}s`` (columns {prefix}high ...)."""
+    sums = ",\n".join(
+        f"  sum(CASE WHEN interest_level='{c}' THEN 1 ELSE 0 END) OVER w - CASE WHEN interest_level='{c}' THEN 1 ELSE 0 END AS c_{c}"
+        for c in CLASSES)
+    shares = ", ".join(f"CASE WHEN o > 0 THEN c_{c} / o ELSE g{c} END AS {prefix}{c}" for c in CLASSES)
+    return f"""{prefix}raw AS (SELECT listing_id, count(*) OVER w - 1 AS o,
+{sums}
+  FROM lab WINDOW w AS (PARTITION BY {key})),
+{prefix}s AS (SELECT listing_id, {shares} FROM {prefix}raw, g)"""
+
+
+_BOTH_SQL = f"""WITH {_DISTINCT},
+lab AS (SELECT listing_id, manager_id, building_id, interest_level FROM distinct_listings WHERE interest_level IS NOT NULL),
+g AS (SELECT avg(CASE WHEN interest_level='high' THEN 1.0 ELSE 0 END) AS ghigh,
+             avg(CASE WHEN interest_level='medium' THEN 1.0 ELSE 0 END) AS gmedium,
+             avg(CASE WHEN interest_level='low' THEN 1.0 ELSE 0 END) AS glow FROM lab),
+{_loo_cte("manager_id", "m_")},
+{_loo_cte("building_id", "b_")},
+both_ AS (SELECT * FROM m_s JOIN b_s USING (listing_id))"""
+
+
+def _cascade_sql(h: str, m: str, lo: str) -> str:
+    return f"CASE WHEN {lo} > {h} THEN 'low' WHEN {h} > {m} THEN 'high' ELSE 'medium' END"
+
+
+def _argmax_sql(h: str, m: str, lo: str) -> str:
+    return f"CASE WHEN {lo} >= {m} AND {lo} >= {h} THEN 'low' WHEN {m} >= {h} THEN 'medium' ELSE 'high' END"
+
+
+CLASS_BLEND_SQL = _BOTH_SQL + """,
+bl AS (SELECT listing_id, 0.2 * m_high + 0.8 * b_high AS high, 0.3 * m_medium + 0.7 * b_medium AS medium,
+              0.2 * m_low + 0.8 * b_low AS low FROM both_)
+SELECT listing_id, high, medium, low, """ + _cascade_sql("high", "medium", "low") + " AS decision FROM bl"
+
+MAJORITY_VOTE_SQL = _BOTH_SQL + """,
+v AS (SELECT listing_id, [""" + ", ".join([
+    _cascade_sql("m_high", "m_medium", "m_low"), _cascade_sql("b_high", "b_medium", "b_low"),
+    _cascade_sql("ghigh", "gmedium", "glow"), _argmax_sql("m_high", "m_medium", "m_low")]) + """] AS votes
+      FROM both_, g),
+n AS (SELECT listing_id, len(list_filter(votes, lambda x: x = 'low')) AS nl,
+             len(list_filter(votes, lambda x: x = 'medium')) AS nm, len(list_filter(votes, lambda x: x = 'high')) AS nh
+      FROM v)
+SELECT listing_id, CASE WHEN nl >= nm AND nl >= nh THEN 'low' WHEN nm >= nh THEN 'medium' ELSE 'high' END AS vote,
+       CAST(greatest(nl, nm, nh) AS INTEGER) AS n_votes FROM n"""
