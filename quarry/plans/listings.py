@@ -772,3 +772,28 @@ n AS (SELECT listing_id, len(list_filter(votes, lambda x: x = 'low')) AS nl,
       FROM v)
 SELECT listing_id, CASE WHEN nl >= nm AND nl >= nh THEN 'low' WHEN nm >= nh THEN 'medium' ELSE 'high' END AS vote,
        CAST(greatest(nl, nm, nh) AS INTEGER) AS n_votes FROM n"""
+
+
+def _hash_sql(key: str, seed: int) -> str:
+    """The uniform draw of :func:`uniform_hash` in DuckDB SQL."""
+    return f"(CAST('0x' || substring(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8) AS BIGINT) / 4294967296.0)"
+
+
+TARGET_ENCODE_OOF_SQL = f"""WITH {_DISTINCT},
+lab AS (SELECT listing_id, manager_id, interest_level FROM distinct_listings WHERE interest_level IS NOT NULL),
+p AS (SELECT avg(CASE WHEN interest_level='high' THEN 1.0 ELSE 0 END) AS ph,
+             avg(CASE WHEN interest_level='medium' THEN 1.0 ELSE 0 END) AS pm FROM lab),
+f AS (SELECT *, CAST((row_number() OVER (PARTITION BY interest_level ORDER BY {_hash_sql("listing_id", SEED)}, listing_id) - 1)
+                     % 5 + 1 AS INTEGER) AS fold FROM lab),
+mf AS (SELECT manager_id, fold, count(*) AS nf, count(*) FILTER (WHERE interest_level='high') AS hf,
+              count(*) FILTER (WHERE interest_level='medium') AS mdf FROM f GROUP BY manager_id, fold),
+mt AS (SELECT manager_id, sum(nf) AS nt, sum(hf) AS ht, sum(mdf) AS mdt FROM mf GROUP BY manager_id),
+o AS (SELECT f.listing_id, f.fold, mt.nt - mf.nf AS n, (mt.ht - mf.hf) / nullif(mt.nt - mf.nf, 0) AS mh,
+             (mt.mdt - mf.mdf) / nullif(mt.nt - mf.nf, 0) AS mm,
+             1.0 / (1.0 + exp((mt.nt - mf.nf - 5.0) / 1.0)) AS beta,
+             1 + ({_hash_sql("f.listing_id", SEED + 1)} - 0.5) * 0.01 AS noise
+      FROM f JOIN mf USING (manager_id, fold) JOIN mt USING (manager_id))
+SELECT listing_id, fold,
+  (CASE WHEN n > 0 THEN (1 - beta) * mh + beta * p.ph ELSE p.ph END) * noise AS enc_high,
+  (CASE WHEN n > 0 THEN (1 - beta) * mm + beta * p.pm ELSE p.pm END) * noise AS enc_medium
+FROM o, p"""
