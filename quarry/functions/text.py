@@ -167,3 +167,25 @@ def fold_rules(text, rules) -> Column:
 
 def regex_escape_for_java(literal: str) -> str:
     return re.sub(r"([\\^$.|?*+()\[\]{}])", r"\\\1", literal)
+
+
+# Stages with at most this many rules are applied as chained built-in replace
+# calls (compiled with the rest of the stage); longer ones use the fold.
+UNROLL_LIMIT = 100
+
+
+def apply_rule_list(text, rules: list[tuple[str, str]]) -> Column:
+    """Apply literal (pattern, replacement) rules in the given order to a text column.
+
+    Short lists become a chain of ``replace`` calls; long lists become a fold
+    over a literal array, which keeps the expression tree shallow.
+    """
+    t = col(text)
+    rules = [(p, r) for p, r in rules if p]
+    if len(rules) <= UNROLL_LIMIT:
+        for pattern, replacement in rules:
+            t = F.replace(t, F.lit(pattern), F.lit(replacement))
+        return t
+    packed = F.array(*[F.struct(F.lit(i).alias("ord"), F.lit(p).alias("pattern"), F.lit(r).alias("replacement"))
+                       for i, (p, r) in enumerate(rules)])
+    return fold_rules(t, packed)

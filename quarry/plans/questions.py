@@ -126,18 +126,25 @@ SELECT dq.qid, st.stage, coalesce(list_reduce(r.rules, lambda acc, x: CASE WHEN
 FROM dq CROSS JOIN st LEFT JOIN r USING (stage)"""
 
 
-def clean_text_column(text: str, rules: dict[str, str]) -> F.Column:
-    """The full cleaning chain. ``rules`` names the array columns holding each stage's rules."""
+def clean_text_column(text: str, rules) -> F.Column:
+    """The full cleaning chain.
+
+    ``rules`` maps each stage to either the name of an array column holding
+    its ordered rules, or to the ordered (pattern, replacement) list itself.
+    """
+    def stage(t, name):
+        r = rules[name]
+        return tx.fold_rules(t, r) if isinstance(r, str) else tx.apply_rule_list(t, r)
     t = tx.normalize_whitespace(text)
-    t = tx.strip_diacritics(tx.fold_rules(t, rules["punctuation"]))
+    t = tx.strip_diacritics(stage(t, "punctuation"))
     t = tx.normalize_numbers(t)
-    t = tx.fold_rules(t, rules["abbreviation"])
-    t = tx.expand_contractions(tx.fold_rules(t, rules["contraction"]))
+    t = stage(t, "abbreviation")
+    t = tx.expand_contractions(stage(t, "contraction"))
     t = tx.replace_math_markup(t)
-    t = tx.fold_rules(t, rules["misspelling"])
+    t = stage(t, "misspelling")
     t = tx.space_punctuation(t)
-    t = tx.pad_question_words(tx.fold_rules(t, rules["glued"]))
-    t = tx.fold_rules(t, rules["bulk"])
+    t = tx.pad_question_words(stage(t, "glued"))
+    t = stage(t, "bulk")
     t = tx.squeeze_repeats(t)
     return tx.normalize_whitespace(t)
 
@@ -150,22 +157,18 @@ CHAIN_STAGES = ["punctuation", "abbreviation", "contraction", "misspelling", "gl
 LITERAL_RULE_LIMIT = 20_000
 
 
-def with_stage_rules(rows: DataFrame, spark: SparkSession, base: str) -> tuple[DataFrame, dict[str, str]]:
-    """Attach each stage's ordered rule array to every row.
+def with_stage_rules(rows: DataFrame, spark: SparkSession, base: str) -> tuple[DataFrame, dict]:
+    """Each stage's ordered rules, ready for :func:`clean_text_column`.
 
     The rule table is a dictionary: when its size is within the literal
-    limit it is read once and the arrays become constants of the plan (no
+    limit it is read once and the rules become constants of the plan (no
     join at all); beyond it, one broadcast row holding the arrays is joined.
     """
     rules = read_table(spark, base, "rewrite_rules")
-    names = {s: f"_rules_{s}" for s in CHAIN_STAGES}
     if rules.count() <= LITERAL_RULE_LIMIT:
         listed = sorted((r["ord"], r["stage"], r["pattern"], r["replacement"]) for r in rules.collect())
-        attached = rows.select("*", *[
-            F.array(*[F.struct(F.lit(o).alias("ord"), F.lit(p).alias("pattern"), F.lit(rp).alias("replacement"))
-                      for o, st, p, rp in listed if st == s]).cast(RULE_ARRAY).alias(names[s])
-            for s in CHAIN_STAGES])
-        return attached, names
+        return rows, {s: [(p, rp) for _, st, p, rp in listed if st == s] for s in CHAIN_STAGES}
+    names = {s: f"_rules_{s}" for s in CHAIN_STAGES}
     packed = rules.agg(*[
         F.array_sort(F.collect_list(F.when(F.col("stage") == s, F.struct("ord", "pattern", "replacement"))))
         .alias(names[s]) for s in CHAIN_STAGES]).withColumn("_one", F.lit(1))

@@ -254,3 +254,13 @@ def test_uniform_hash_is_stable_and_in_range(spark):
     assert all(0 <= v < 1 for v in vals) and abs(sum(vals) / len(vals) - 0.5) < 0.05
     again = [r["u"] for r in spark.range(1000).repartition(5).orderBy("id").select(C.uniform_hash("id", 42).alias("u")).collect()]
     assert vals == again and not math.isnan(vals[0])
+
+
+def test_rule_paths_agree_on_all_questions(spark, sf001, monkeypatch):
+    from quarry.plans import questions
+    unrolled = {r["qid"]: r["text"] for r in questions.clean_text(spark, sf001).collect()}
+    monkeypatch.setattr(tx, "UNROLL_LIMIT", 0)
+    folded = {r["qid"]: r["text"] for r in questions.clean_text(spark, sf001).collect()}
+    monkeypatch.setattr(questions, "LITERAL_RULE_LIMIT", 0)
+    joined = {r["qid"]: r["text"] for r in questions.clean_text(spark, sf001).collect()}
+    assert unrolled == folded == joined
