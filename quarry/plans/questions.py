@@ -108,9 +108,23 @@ def stage_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def apply_rewrite_rules(spark: SparkSession, base: str, stages: list[str] = RULE_STAGES) -> DataFrame:
-    """Each listed stage's rules folded over every question's original text."""
-    rows = _questions(spark, base).select(
-        "qid", "question_text", F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage"))
+    """Each listed stage's rules applied in order to every question's original text.
+
+    A dictionary-sized rule table becomes plan constants: one column per
+    stage, stacked into (qid, stage, text) rows. A larger table is folded
+    from a broadcast row per stage.
+    """
+    questions = _questions(spark, base).select("qid", "question_text")
+    table = read_table(spark, base, "rewrite_rules")
+    if table.count() <= LITERAL_RULE_LIMIT:
+        listed = sorted((r["ord"], r["stage"], r["pattern"], r["replacement"]) for r in table.collect())
+        per_stage = [(st, tx.apply_rule_list("question_text", [(p, rp) for _, s2, p, rp in listed if s2 == st]))
+                     for st in stages]
+        args = [F.lit(len(per_stage))]
+        for st, expr in per_stage:
+            args += [F.lit(st), expr]
+        return questions.select("qid", F.stack(*args).alias("stage", "text"))
+    rows = questions.select("qid", "question_text", F.explode(F.array(*[F.lit(s) for s in stages])).alias("stage"))
     rules = checked_broadcast(stage_rules(spark, base))
     return rows.join(rules, "stage", "left").select(
         "qid", "stage",
