@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import array_median, array_sum, present_values, uniform_hash
 from quarry.operators import encode
+from quarry.operators.lookup import collect_bounded
 from quarry.operators.rank import rank_in_groups
 from quarry.operators.stats import exact_auc, exact_quantiles
 from quarry.sources.tables import read_table
@@ -421,8 +422,7 @@ def applicant_features(spark: SparkSession, base: str) -> tuple[DataFrame, list[
     for prefix, table, cols in CHILD_TABLES:
         child = read_table(spark, base, table).join(known, "sk_id_curr", "left_semi")
         shares = encode.category_shares(child, "sk_id_curr", cols)
-        feats = [r["feature"] for r in
-                 shares.select("feature").distinct().orderBy("feature").limit(encode.MAX_LEVELS).collect()]
+        feats = sorted(r["feature"] for r in collect_bounded(shares.select("feature").distinct(), encode.MAX_LEVELS))
         entries = F.map_from_entries(F.flatten(F.collect_list(F.array(
             F.struct(F.concat(F.lit(f"{prefix}."), "feature", F.lit("_mean")), F.col("share").cast("double")),
             F.struct(F.concat(F.lit(f"{prefix}."), "feature", F.lit("_sum")), F.col("n").cast("double"))))))
