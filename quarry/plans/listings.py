@@ -409,7 +409,8 @@ def frequent_multi_hot(spark: SparkSession, base: str, min_count: int = 10) -> D
         exploded.filter(F.col("tag").isNotNull()).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= min_count).select("tag", F.lit(True).alias("kept"))
     )
-    flagged = exploded.join(kept, "tag", "left")
+    # Common tags would be hot keys in a shuffle join; the kept tags are broadcast when small enough.
+    flagged = exploded.join(checked_broadcast(kept), "tag", "left")
     tags = F.array_sort(F.collect_set(F.when(F.col("kept"), F.col("tag"))))
     return (
         flagged.groupBy("listing_id").agg(tags.alias("tags"), F.first("n_raw").alias("n_raw"))
