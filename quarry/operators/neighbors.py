@@ -25,8 +25,13 @@ def _cell(cols: list[str], width: float) -> list[F.Column]:
     return [F.floor(F.col(c) / F.lit(width)).cast("long").alias(f"_c{i}") for i, c in enumerate(cols)]
 
 
+# Most reference points one grid cell may hold in the first round.
+CELL_CAPACITY = 2000
+
+
 def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, features: list[str], k: int,
-              grid: list[str] | None = None, width: float | None = None, max_rounds: int = 40) -> DataFrame:
+              grid: list[str] | None = None, width: float | None = None, max_rounds: int = 40,
+              cell_capacity: int = CELL_CAPACITY) -> DataFrame:
     """Rows (qid, rid, dist, nn_rank) for the k nearest reference points of each query.
 
     ``queries`` and ``reference`` carry their id column and the numeric
@@ -46,7 +51,14 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
     # smaller id, so only the k smallest ids of each distinct point can ever be chosen. Keeping
     # those bounds the work of a point repeated in a large share of the rows.
     same_point = Window.partitionBy(*[f"r_{f}" for f in features]).orderBy("_rid")
-    ref = ref.withColumn("_dup", F.row_number().over(same_point)).filter(F.col("_dup") <= k).drop("_dup")
+    ref = checkpoint(ref.withColumn("_dup", F.row_number().over(same_point)).filter(F.col("_dup") <= k).drop("_dup"))
+    # Dense regions: narrow the cells until none holds more than cell_capacity points, so a
+    # query inside a crowded region meets a bounded number of candidates in the first round.
+    for _ in range(30):
+        fullest = ref.groupBy(*_cell([f"r_{c}" for c in grid], width)).count().agg(F.max("count")).first()[0]
+        if not fullest or fullest <= cell_capacity:
+            break
+        width /= 2.0
     pending = queries.select(F.col(qid).alias("_qid"), *[F.col(f).alias(f"q_{f}") for f in features])
     offsets = list(itertools.product([-1, 0, 1], repeat=g))
     done = None

@@ -264,3 +264,20 @@ def test_rule_paths_agree_on_all_questions(spark, sf001, monkeypatch):
     monkeypatch.setattr(questions, "LITERAL_RULE_LIMIT", 0)
     joined = {r["qid"]: r["text"] for r in questions.clean_text(spark, sf001).collect()}
     assert unrolled == folded == joined
+
+
+def test_knn_matches_brute_force_with_a_crowded_cluster(spark):
+    import random
+    rnd = random.Random(5)
+    ref = [(i, rnd.gauss(0.5, 0.001), rnd.gauss(0.5, 0.001)) for i in range(300)]  # a tight cluster
+    ref += [(300 + i, rnd.random(), rnd.random()) for i in range(200)]
+    ref += [(600 + i, 0.25, 0.75) for i in range(20)]  # repeated identical points
+    queries = [(i, rnd.random(), rnd.random()) for i in range(40)] + [(99, 0.5, 0.5), (98, 0.25, 0.75)]
+    from quarry.operators.neighbors import exact_knn
+    r_df = spark.createDataFrame(ref, "r bigint, x double, y double")
+    q_df = spark.createDataFrame(queries, "q bigint, x double, y double")
+    got = exact_knn(q_df, r_df, "q", "r", ["x", "y"], 6, grid=["x", "y"], cell_capacity=50).toPandas()
+    for q, qx, qy in queries:
+        expected = sorted(ref, key=lambda p: (((p[1] - qx) ** 2 + (p[2] - qy) ** 2) ** 0.5, p[0]))[:6]
+        mine = got[got.q == q].sort_values("nn_rank").r.tolist()
+        assert mine == [p[0] for p in expected]
