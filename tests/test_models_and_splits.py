@@ -130,3 +130,20 @@ def test_compounds_come_back_whole(spark, sf001):
 def test_text_classifier_gives_probabilities(spark, sf001):
     out = question_models.text_classifier(spark, sf001).toPandas()
     assert out.p.between(0, 1).all() and out.qid.is_unique
+
+
+def test_stacking_resumes_from_stored_level_one(spark, data_root):
+    import os
+    base = os.path.join(data_root, "sf0.001")
+    job, stored, names = credit_models.level_one(spark, base)
+    fs_root = job.replace("file:", "")
+
+    def attempts():
+        return {n: sorted(os.listdir(os.path.join(fs_root, "level1", n))) for n in names}
+
+    before = attempts()
+    assert all(len(v) >= 1 for v in before.values())
+    _, again, _ = credit_models.level_one(spark, base)
+    assert attempts() == before
+    kinds = {r["kind"] for r in again.select("kind").distinct().collect()}
+    assert kinds == {"oof", "test"}
