@@ -58,6 +58,7 @@ def correlations(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of every ordered pair of continuous claim columns."""
     return correlations(claims(spark, base), CLAIM_NUMERICS)
 
 
@@ -73,6 +74,7 @@ def with_merged(df: DataFrame) -> DataFrame:
 
 
 def merge_correlated(spark: SparkSession, base: str) -> DataFrame:
+    """Continuous claim columns in long form with cont11 and cont12 replaced by their mean."""
     merged = with_merged(claims(spark, base))
     return encode.to_long(merged, ["id"], [(c, F.col(c)) for c in MERGED_NUMERICS], "column_name", "value")
 
@@ -87,6 +89,7 @@ def lumped(df: DataFrame) -> DataFrame:
 
 
 def lump_rare_levels(spark: SparkSession, base: str) -> DataFrame:
+    """Every claim's factor levels in long form, levels seen 20 times or fewer renamed 'Other'."""
     return encode.melt(lumped(claims(spark, base)), ["id"], CLAIM_FACTORS, "column_name", "level")
 
 
@@ -98,6 +101,7 @@ FROM m JOIN c USING (column_name, level)"""
 
 
 def log_loss_transform(spark: SparkSession, base: str) -> DataFrame:
+    """Natural log of the loss of training claims (NULL for non-positive losses)."""
     rows = training(claims(spark, base)).select("id", "loss")
     return rows.withColumn("log_loss", F.when(F.col("loss") > 0, F.log("loss")))
 
@@ -168,16 +172,19 @@ def fitted_model(spark: SparkSession, base: str):
 
 
 def linear_model(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficients of the dummy-coded least-squares model with standard errors, t, p and R squared."""
     _, _, _, _, fit = fitted_model(spark, base)
     return lm.coefficient_table(spark, fit)
 
 
 def regression_diagnostics(spark: SparkSession, base: str) -> DataFrame:
+    """Fitted value, residual, leverage, standardised residual and Cook's distance per training claim."""
     _, _, design, train, fit = fitted_model(spark, base)
     return lm.diagnostics(train, design, fit, "id")
 
 
 def trend_line(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares lines of actual loss and of the residual on the fitted loss, with R squared."""
     diag = regression_diagnostics(spark, base)
     rows = diag.select("fitted", (F.col("fitted") + F.col("residual")).alias("actual"), "residual")
 
@@ -233,6 +240,7 @@ def loss_density(spark: SparkSession, base: str, points: int = DENSITY_POINTS) -
 
 
 def loss_box_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts of loss per level of cat1."""
     rows = training(claims(spark, base)).select("id", F.col("cat1").alias("level"), "loss")
     q = exact_quantiles(rows, ["level"], "loss", {"q1": 0.25, "median": 0.5, "q3": 0.75}, tie_key="id")
     fences = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
@@ -265,6 +273,7 @@ def equal_bin(c: str, lo: float, hi: float, bins: int) -> F.Column:
 
 
 def scatter_grid(spark: SparkSession, base: str, bins: int = GRID_BINS) -> DataFrame:
+    """Counts of training claims on a 50 x 50 grid of cont2 against log loss."""
     rows = positive_log_loss(spark, base).select(F.col("cont2").alias("x"), "y")
     s = rows.agg(F.min("x").alias("xlo"), F.max("x").alias("xhi"), F.min("y").alias("ylo"),
                  F.max("y").alias("yhi")).first()

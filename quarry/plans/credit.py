@@ -63,6 +63,7 @@ def score_statistics(scores: list[str] = SCORES) -> list[F.Column]:
 
 
 def applicant_row_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Minimum, maximum, mean, sum and median of the present external scores per applicant."""
     return applications(spark, base).select("sk_id_curr", *score_statistics())
 
 
@@ -77,11 +78,13 @@ FROM v"""
 
 
 def prev_category_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Per applicant and level of each categorical column of previous applications: count and share of rows."""
     prev = read_table(spark, base, "prev_applications")
     return encode.category_shares(prev, "sk_id_curr", PREV_CATEGORICAL)
 
 
 def bureau_category_shares(spark: SparkSession, base: str) -> DataFrame:
+    """Per applicant and level of each categorical bureau column: count and share of records."""
     bureau = read_table(spark, base, "bureau")
     return encode.category_shares(bureau, "sk_id_curr", BUREAU_CATEGORICAL)
 
@@ -140,6 +143,7 @@ FROM applications, f"""
 
 
 def minmax_scale(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric applicant columns scaled by the training minimum and range, in long form."""
     apps = applications(spark, base)
     bounds = encode.fit_min_max(apps.filter(is_train()), SCALED)
     named = [(c, encode.min_max_scaled(c, *bounds[c])) for c in SCALED]
@@ -154,6 +158,7 @@ MINMAX_SCALE_SQL = "WITH s AS (SELECT " + ", ".join(
 
 
 def standard_scale(spark: SparkSession, base: str) -> DataFrame:
+    """Numeric applicant columns centred and scaled by training mean and population deviation, in long form."""
     apps = applications(spark, base)
     moments = encode.fit_mean_sd(apps.filter(is_train()), SCALED, population=True)
     named = [(c, encode.standardized(c, *moments[c])) for c in SCALED]
@@ -184,6 +189,7 @@ def missing_counts(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def null_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Columns of the three credit tables holding missing values (NULL, or NaN for doubles), with counts and shares."""
     parts = [missing_counts(read_table(spark, base, t), t) for t in CREDIT_TABLES]
     out = parts[0]
     for p in parts[1:]:
@@ -208,6 +214,7 @@ NULL_AUDIT_SQL = _null_audit_sql()
 
 
 def category_crosstab(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of each categorical level by training label, NULL counted as its own level."""
     long = encode.melt(labelled(spark, base), ["target"], CATEGORICAL)
     return long.groupBy("column_name", "level").agg(
         F.count_if(F.col("target") == 0).cast("bigint").alias("n_0"),
@@ -254,6 +261,7 @@ def equal_width_histograms(long: DataFrame) -> DataFrame:
 
 
 def numeric_histograms(spark: SparkSession, base: str) -> DataFrame:
+    """Equal-width histograms of numeric applicant columns, bin count from the Sturges and Freedman-Diaconis widths."""
     apps = applications(spark, base)
     long = encode.melt(apps, [], HISTOGRAM_COLUMNS, "column_name", "value") \
         .withColumn("value", F.col("value").cast("double")).filter(F.col("value").isNotNull())
@@ -293,11 +301,13 @@ def stratified_parts(df: DataFrame, key: str, label: str, test_share: float, see
 
 
 def stratified_split(spark: SparkSession, base: str, test_share: float = 0.33, seed: int = SEED) -> DataFrame:
+    """Labelled applicants split train/test with exactly floor(0.67 c) training rows per class c."""
     rows = labelled(spark, base).select("sk_id_curr", "target")
     return stratified_parts(rows, "sk_id_curr", "target", test_share, seed).select("sk_id_curr", "target", "part")
 
 
 def stratified_folds(spark: SparkSession, base: str, k: int = 5, seed: int = SEED) -> DataFrame:
+    """Labelled applicants dealt into five folds whose sizes differ by at most one within each class."""
     rows = labelled(spark, base).select("sk_id_curr", "target")
     ranked = rank_in_groups(rows.withColumn("_u", uniform_hash("sk_id_curr", seed)), ["target"],
                             ["_u", "sk_id_curr"], "_r")
@@ -320,6 +330,7 @@ def repeated_splits(spark: SparkSession, base: str, repeats: int = 10, test_shar
 
 
 def class_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Balanced row weights N / (2 n_c) and the positive multiplier 1 + 11 target per labelled applicant."""
     rows = labelled(spark, base).select("sk_id_curr", "target")
     sizes = rows.groupBy("target").agg(F.count(F.lit(1)).alias("n_c"))
     total = sizes.agg(F.sum("n_c")).first()[0]
@@ -338,6 +349,7 @@ SELECT sk_id_curr, (SELECT count(*) FROM l) / (2.0 * count(*) OVER (PARTITION BY
 # ---------------------------------------------------------------------------
 
 def score_auc_screen(spark: SparkSession, base: str) -> DataFrame:
+    """Exact ROC AUC of each external score against the training label, with the counts used."""
     long = encode.melt(labelled(spark, base), ["target"], SCORES, "column_name", "score") \
         .withColumn("score", F.col("score").cast("double"))
     return exact_auc(long, ["column_name"], "score", "target")
@@ -363,6 +375,7 @@ def risk_scores() -> list[F.Column]:
 
 
 def average_ensemble(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of the present risk scores (1 - external score) per applicant and how many were present."""
     apps = applications(spark, base).select("sk_id_curr", *risk_scores())
     vals = F.filter(F.array("s_1", "s_2", "s_3"), lambda x: x.isNotNull())
     n = F.size(vals)
@@ -447,6 +460,7 @@ def _score_values() -> list[F.Column]:
 
 
 def credit_feature_table(spark: SparkSession, base: str) -> DataFrame:
+    """The model-ready applicant table in long form: every applicant with every feature, missing values as 0."""
     wide, names = applicant_features(spark, base)
     return encode.to_long(wide, ["sk_id_curr", "split"], [(n, F.col(f"`{n}`")) for n in names], "feature", "value")
 
@@ -567,6 +581,7 @@ def scaled_knn_frame(spark: SparkSession, base: str) -> DataFrame:
 
 
 def knn_classifier(spark: SparkSession, base: str, k: int = 6) -> DataFrame:
+    """Share of defaulters among the six nearest training applicants of each test applicant (exact search)."""
     from quarry.operators.neighbors import exact_knn
     frame = scaled_knn_frame(spark, base)
     train = frame.filter(F.col("target").isin(0, 1))

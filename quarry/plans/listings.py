@@ -125,6 +125,7 @@ def repair_listing_coordinates(listings: DataFrame, geo: DataFrame) -> DataFrame
 
 
 def repair_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """Listings after coordinate repair: (listing_id, latitude, longitude, repaired), listings still at latitude 0 dropped."""
     listings = _distinct(spark, base).select("listing_id", "latitude", "longitude", "street_address")
     geo = read_table(spark, base, "geo_lookup")
     return repair_listing_coordinates(listings, geo).select("listing_id", "latitude", "longitude", "repaired")
@@ -144,6 +145,7 @@ SELECT * FROM fixed WHERE latitude IS NULL OR latitude <> 0"""
 
 
 def duplicate_coordinates(spark: SparkSession, base: str) -> DataFrame:
+    """Coordinate pairs shared by two or more distinct listings, with their count."""
     listings = _distinct(spark, base).select("listing_id", "latitude", "longitude")
     return (
         listings.groupBy("latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
@@ -161,10 +163,12 @@ GROUP BY latitude, longitude HAVING count(*) >= 2"""
 # ---------------------------------------------------------------------------
 
 def manager_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio statistics per manager over all distinct listings (prices, rooms, photos, tags, dates, buildings)."""
     return entity_profile(_distinct(spark, base), "manager_id", "building_id", "n_buildings")
 
 
 def building_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Portfolio statistics per building over all distinct listings, with the number of distinct managers."""
     return entity_profile(_distinct(spark, base), "building_id", "manager_id", "n_managers")
 
 
@@ -271,6 +275,7 @@ def guarded_ratios(listings: DataFrame) -> DataFrame:
 
 
 def safe_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Price and room ratios per distinct listing with -1 for undefined ratios, plus sums, differences and text length."""
     return guarded_ratios(
         _distinct(spark, base).select("listing_id", "bedrooms", "bathrooms", "price", "description"))
 
@@ -293,6 +298,7 @@ FROM r"""
 # ---------------------------------------------------------------------------
 
 def interest_class_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per interest class of labelled listings: count and the price and bedroom ranges."""
     return _labelled(spark, base).groupBy("interest_level").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("price_min"), F.max("price").alias("price_max"),
@@ -330,6 +336,7 @@ SELECT interest_level, CAST(rank AS INTEGER) AS rank, listing_id, price FROM r W
 
 
 def class_priors(spark: SparkSession, base: str) -> DataFrame:
+    """Every distinct listing with the class shares of the labelled listings."""
     listings = _reused(spark, base, ["listing_id", "interest_level"])
     shares = class_shares(listings.filter(F.col("interest_level").isNotNull()))
     return listings.select("listing_id", *[F.lit(shares[c]).cast("double").alias(f"prior_{c}") for c in CLASSES])
@@ -577,6 +584,7 @@ def out_of_fold_encoding(rows: DataFrame, key: str, label: str, classes: list[st
 
 
 def target_encode_oof(spark: SparkSession, base: str) -> DataFrame:
+    """Out-of-fold smoothed encodings of manager_id for the high and medium classes, with a small repeatable noise."""
     labelled = _reused(spark, base, ["listing_id", "manager_id", "interest_level"], labelled_only=True)
     priors = class_shares(labelled)
     folded = stratified_folds(labelled, "listing_id", "interest_level")
@@ -594,6 +602,7 @@ def _manager_shares(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decide_class(spark: SparkSession, base: str) -> DataFrame:
+    """Leave-one-out manager class shares per labelled listing and the cascade and argmax decisions on them."""
     shares = _manager_shares(spark, base)
     return shares.select("listing_id", "high", "medium", "low",
                          cascade("high", "medium", "low").alias("cascade"),
@@ -659,6 +668,7 @@ def report_from_decisions(decided: DataFrame, pred: str, actual: str) -> DataFra
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, plus an accuracy row, for the argmax of the manager shares."""
     shares = _manager_shares(spark, base)
     decided = shares.select(argmax("high", "medium", "low").alias("pred"), "interest_level")
     return report_from_decisions(decided, "pred", "interest_level")
@@ -681,6 +691,7 @@ SELECT 'all', avg(CASE WHEN argmax = interest_level THEN 1.0 ELSE 0 END), avg(CA
 
 
 def multiclass_log_loss(spark: SparkSession, base: str, eps: float = 1e-15) -> DataFrame:
+    """Mean clipped log loss and accuracy of the leave-one-out manager shares over labelled listings."""
     shares = _manager_shares(spark, base)
     p_true = F.when(F.col("interest_level") == "high", F.col("high")) \
         .when(F.col("interest_level") == "medium", F.col("medium")).otherwise(F.col("low"))

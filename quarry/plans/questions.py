@@ -41,6 +41,7 @@ def _text_step(spark: SparkSession, base: str, step) -> DataFrame:
 
 
 def questions_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Raw questions to the clean question table (one row per qid, split marker), written under the shared folder."""
     clean = _questions(spark, base).select("qid", "question_text", "target", "split")
     return ingest.write_and_reload(clean, "questions_clean")
 
@@ -50,6 +51,7 @@ SELECT qid, question_text, target, CASE WHEN target IS NOT NULL THEN 'train' ELS
 
 
 def substring_filter(spark: SparkSession, base: str, needle: str = "[math]") -> DataFrame:
+    """Questions whose text contains the given literal, case-sensitive."""
     return _questions(spark, base).filter(F.col("question_text").contains(needle)).select("qid", "question_text")
 
 
@@ -61,14 +63,17 @@ SUBSTRING_FILTER_SQL = f"WITH {_DISTINCT} SELECT qid, question_text FROM dq WHER
 # ---------------------------------------------------------------------------
 
 def normalize_whitespace(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with invisible characters turned to spaces, white-space runs collapsed and ends trimmed."""
     return _text_step(spark, base, tx.normalize_whitespace)
 
 
 def strip_diacritics(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with look-alike letters mapped, decomposed (NFKD) and non-spacing marks removed."""
     return _text_step(spark, base, tx.strip_diacritics)
 
 
 def normalize_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with digits split from letters, ordinals rejoined and digit-group commas removed."""
     return _text_step(spark, base, tx.normalize_numbers)
 
 
@@ -78,10 +83,12 @@ SELECT qid, regexp_replace(regexp_replace(regexp_replace(question_text, '([0-9])
 
 
 def expand_contractions(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with English contractions (either apostrophe, followed by a space) expanded."""
     return _text_step(spark, base, tx.expand_contractions)
 
 
 def replace_math_markup(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with backslashes and math tags replaced by marker words."""
     return _text_step(spark, base, tx.replace_math_markup)
 
 
@@ -91,10 +98,12 @@ FROM dq"""
 
 
 def space_punctuation(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with punctuation and symbols (except '-' and '.') padded with spaces."""
     return _text_step(spark, base, tx.space_punctuation)
 
 
 def squeeze_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with runs of repeated letters shortened by the per-letter table."""
     return _text_step(spark, base, tx.squeeze_repeats)
 
 
@@ -199,6 +208,7 @@ def cleaned_questions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, base: str) -> DataFrame:
+    """Each question through the whole cleaning chain."""
     return cleaned_questions(spark, base).select("qid", "text")
 
 
@@ -223,6 +233,7 @@ def vocabulary(rows: DataFrame, text: str) -> DataFrame:
 
 
 def vocabulary_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of every space-separated token over all questions."""
     return vocabulary(_questions(spark, base), "question_text")
 
 
@@ -232,11 +243,13 @@ WHERE token <> '' GROUP BY token"""
 
 
 def embedding_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per embedding set: share of distinct tokens and of token occurrences that have a vector."""
     marked = vc.coverage_by_source(vocabulary(_questions(spark, base), "question_text"), vectors(spark, base))
     return vc.coverage_summary(marked, ["source"])
 
 
 def oov_words(spark: SparkSession, base: str) -> DataFrame:
+    """Per embedding set: tokens without a vector in any case variant, most frequent first."""
     vocab = vocabulary(_questions(spark, base), "question_text")
     marked = vc.coverage_by_source(vocab, vectors(spark, base))
     total = vocab.agg(F.sum("n")).first()[0]
@@ -252,10 +265,12 @@ def mined_rules(spark: SparkSession, base: str, rows: DataFrame | None = None, t
 
 
 def mine_compounds(spark: SparkSession, base: str) -> DataFrame:
+    """Hyphen and point compounds known to both compound sets, as (joined, spaced, rank) rules."""
     return mined_rules(spark, base).select("joined", "spaced", "rank")
 
 
 def restore_compounds(spark: SparkSession, base: str) -> DataFrame:
+    """Each question with '-' and '.' padded, then the mined compounds rejoined."""
     rows = _questions(spark, base).select("qid", F.col("question_text").alias("text"))
     return vc.restore_compounds(rows, "qid", "text", mined_rules(spark, base)).select("qid", "text")
 
@@ -310,6 +325,7 @@ def lemmatized(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tokenize_lemmatize(spark: SparkSession, base: str) -> DataFrame:
+    """Word tokens per question: lower-cased, stop words and short tokens dropped, lemmas applied."""
     rows = lemmatized(spark, base)
     return rows.select("qid", "tokens", F.size("tokens").cast("int").alias("n_tokens"))
 
@@ -320,11 +336,13 @@ def banded(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def frequency_band_filter(spark: SparkSession, base: str) -> DataFrame:
+    """Token lists keeping only tokens whose corpus count lies strictly between the band limits."""
     rows, _ = banded(spark, base)
     return rows.select("qid", "tokens", F.size("tokens").cast("int").alias("n_kept"))
 
 
 def vocabulary_index(spark: SparkSession, base: str) -> DataFrame:
+    """Dense word ids: pad 0, end 1, then kept tokens by descending count."""
     _, kept = banded(spark, base)
     return vc.word_index(kept)
 
@@ -344,6 +362,7 @@ def sequences(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
 
 
 def question_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Fixed-length, left-padded id sequences per question (training rows with 1 to 30 tokens)."""
     return sequences(spark, base)[0]
 
 
@@ -369,6 +388,7 @@ def embedding_table(index: DataFrame, words: DataFrame, width: int, sd: float =
 
 
 def embedding_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """One vector per word id: known vectors, zeros for pad and end, repeatable random normals otherwise."""
     _, kept = banded(spark, base)
     index = vc.word_index(kept)
     words = vectors(spark, base).filter(F.col("source") == INDEX_SET)
@@ -376,6 +396,7 @@ def embedding_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def length_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Word-count distribution per split: count, mean, sd, min, quartiles and max, truncated to integers."""
     rows = _questions(spark, base).select(
         "qid", "split", F.size(F.split("question_text", " ", -1)).cast("double").alias("words"))
     quart = exact_quantiles(rows, ["split"], "words", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, tie_key="qid")
