@@ -6,8 +6,10 @@ adjacent cells (3^g cells for g gridded dimensions). Any reference point
 within Euclidean distance ``w`` of the query lies in those cells, so when
 the query's k-th candidate distance is at most ``w``, its k nearest
 neighbours (ties by smaller id) are exact. Queries that do not meet that
-bound are retried with a doubled width; only they take part in the next
-round. Each round's resolved rows are checkpointed.
+bound are retried with a wider grid; only they take part in the next
+round, and each meets only the cells whose nearest point lies within its
+k-th candidate distance from the round before. Each round's resolved rows
+are checkpointed.
 """
 
 from __future__ import annotations
@@ -59,17 +61,25 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
         if not fullest or fullest <= cell_capacity:
             break
         width /= 2.0
-    pending = queries.select(F.col(qid).alias("_qid"), *[F.col(f).alias(f"q_{f}") for f in features])
+    # _bound: the k-th candidate distance a query reached in the previous round (NULL before it
+    # has k candidates). Its true k-th distance is at most that, so a neighbour cell whose
+    # nearest point lies farther away cannot hold any of its k nearest neighbours.
+    pending = queries.select(F.col(qid).alias("_qid"), *[F.col(f).alias(f"q_{f}") for f in features],
+                             F.lit(None).cast("double").alias("_bound"))
     offsets = list(itertools.product([-1, 0, 1], repeat=g))
     done = None
     for _ in range(max_rounds):
         ref_cells = ref.select("*", *_cell([f"r_{c}" for c in grid], width))
         neighbours = F.explode(F.array(*[
             F.struct(*[(F.floor(F.col(f"q_{c}") / F.lit(width)).cast("long") + o).alias(f"_c{i}")
-                       for i, (c, o) in enumerate(zip(grid, off))])
+                       for i, (c, o) in enumerate(zip(grid, off))],
+                     _gap_squared(grid, off, width).alias("_lb2"))
             for off in offsets]))
-        q_cells = pending.select("*", neighbours.alias("_n")).select("*", *[F.col(f"_n._c{i}").alias(f"_c{i}")
-                                                                           for i in range(g)]).drop("_n")
+        # A small slack keeps cells whose edge sits at the bound up to rounding.
+        reachable = F.col("_bound").isNull() | \
+            (F.col("_n._lb2") <= F.col("_bound") * F.col("_bound") * F.lit(1 + 1e-9) + F.lit(1e-12))
+        q_cells = pending.select("*", neighbours.alias("_n")).where(reachable) \
+            .select("*", *[F.col(f"_n._c{i}").alias(f"_c{i}") for i in range(g)]).drop("_n")
         pairs = q_cells.join(ref_cells, [f"_c{i}" for i in range(g)])
         dist = F.sqrt(sum((F.col(f"q_{f}") - F.col(f"r_{f}")) ** 2 for f in features))
         w = Window.partitionBy("_qid").orderBy(F.col("dist"), F.col("_rid"))
@@ -81,9 +91,9 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
         ok = kth.filter(((F.col("_m") >= k) & (F.col("_d") <= F.lit(width))) | everything).select("_qid")
         resolved = best.join(ok, "_qid", "left_semi")
         done = resolved if done is None else done.unionByName(resolved)
-        pending = pending.join(ok, "_qid", "left_anti")
-        left = pending.join(kth, "_qid", "left").agg(
-            F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("_m") >= k, F.col("_d"))).alias("d")).first()
+        pending = pending.join(ok, "_qid", "left_anti").drop("_bound").join(
+            kth.select("_qid", F.when(F.col("_m") >= k, F.col("_d")).alias("_bound")), "_qid", "left")
+        left = pending.agg(F.count(F.lit(1)).alias("n"), F.max("_bound").alias("d")).first()
         if left["n"] == 0:
             break
         # A query holding k candidates at k-th distance D is exact once the cells reach D.
@@ -93,6 +103,23 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
     return done.select(F.col("_qid").alias(qid), F.col("_rid").alias(rid), "dist", "nn_rank")
 
 
+def _gap_squared(grid: list[str], offset: tuple, width: float) -> F.Column:
+    """Squared distance from a query to the nearest point of the neighbour cell at ``offset``,
+    over the gridded dimensions (a lower bound of the distance to any point in it)."""
+    total = F.lit(0.0)
+    for c, o in zip(grid, offset):
+        q = F.col(f"q_{c}")
+        low = F.floor(q / F.lit(width)) * F.lit(width)
+        if o < 0:
+            gap = q - low
+        elif o > 0:
+            gap = low + F.lit(width) - q
+        else:
+            continue
+        total = total + gap * gap
+    return total
+
+
 def start_width(n_ref: int, k: int, spreads: list[float]) -> float:
     """A first cell width near the typical k-th neighbour distance.
 

@@ -281,3 +281,22 @@ def test_knn_matches_brute_force_with_a_crowded_cluster(spark):
         expected = sorted(ref, key=lambda p: (((p[1] - qx) ** 2 + (p[2] - qy) ** 2) ** 0.5, p[0]))[:6]
         mine = got[got.q == q].sort_values("nn_rank").r.tolist()
         assert mine == [p[0] for p in expected]
+
+
+def test_knn_matches_brute_force_over_many_widening_rounds(spark):
+    import random
+    rnd = random.Random(11)
+    ref = [(i, rnd.random() * 100, rnd.random() * 100, rnd.random()) for i in range(250)]
+    ref += [(400 + i, 10.0, 90.0, 0.5) for i in range(8)]  # repeated identical points
+    queries = [(i, rnd.random() * 100, rnd.random() * 100, rnd.random()) for i in range(40)] + [(77, 10.0, 90.0, 0.5)]
+    from quarry.operators.neighbors import exact_knn
+    r_df = spark.createDataFrame(ref, "r bigint, x double, y double, z double")
+    q_df = spark.createDataFrame(queries, "q bigint, x double, y double, z double")
+    # A tiny first width forces many widening rounds; z is not gridded, so the cell bound
+    # covers only part of the distance.
+    got = exact_knn(q_df, r_df, "q", "r", ["x", "y", "z"], 5, grid=["x", "y"], width=0.001).toPandas()
+    for q, qx, qy, qz in queries:
+        expected = sorted(ref, key=lambda p: (((p[1] - qx) ** 2 + (p[2] - qy) ** 2 + (p[3] - qz) ** 2) ** 0.5,
+                                              p[0]))[:5]
+        mine = got[got.q == q].sort_values("nn_rank").r.tolist()
+        assert mine == [p[0] for p in expected]
