@@ -79,21 +79,25 @@ def sketch_registers(sets: list[np.ndarray], registers: int) -> np.ndarray:
     return np.maximum(level, 0).astype(np.int64).reshape(len(sets), registers)
 
 
+def _bands(sets: list[np.ndarray]) -> pa.Array:
+    """The bucket of every band for each set."""
+    levels = sketch_registers(sets, BANDS * BAND_REGISTERS).astype(np.uint64)
+    bands = np.repeat(mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(1))[None, :], len(sets), axis=0)
+    for k in range(BAND_REGISTERS):
+        bands = mix(bands ^ levels[:, k::BAND_REGISTERS])
+    return pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    salts = mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(1))
     for batch in batches:
         for part in slices(batch):
             sets = shingles(Words(part.column("text"), lower=True), SHINGLE_WORDS)
-            levels = sketch_registers(sets, BANDS * BAND_REGISTERS).astype(np.uint64)
-            bands = np.repeat(salts[None, :], len(sets), axis=0)
-            for k in range(BAND_REGISTERS):
-                bands = mix(bands ^ levels[:, k::BAND_REGISTERS])
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([int(mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
                 pa.array([int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)) for s in sets], pa.int64()),
-                pa.array(list(bands.view(np.int64)), pa.list_(pa.int64())),
+                _bands(sets),
             ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
@@ -105,9 +109,9 @@ def _fine_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     for s in sets]
             columns = np.array(rows, np.int64).reshape(len(sets), FINE_WORDS).T
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _bands(sets),
                  *[pa.array(c) for c in columns]],
-                ["doc_id", "size", *[f"w{k}" for k in range(FINE_WORDS)]])
+                ["doc_id", "size", "bands", *[f"w{k}" for k in range(FINE_WORDS)]])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +135,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
 
 
-def _least_bits_differing() -> int:
+def _most_bits_differing() -> int:
     """Bits in which two fine sketches may differ before the link is ruled out.
 
     At similarity s a bit differs with probability (1 - s) / 2. The bound lies
@@ -178,16 +182,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     open_members = checkpoint(grouped.join(split.select("bucket"), "bucket", "left_semi"))
     bits = texts.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _fine_bits, "doc_id long, size long, " + ", ".join(f"w{k} long" for k in range(FINE_WORDS)))
+        _fine_bits, "doc_id long, size long, bands array<long>, " + ", ".join(f"w{k} long" for k in range(FINE_WORDS)))
     sketched = checkpoint(open_members.join(bits, "doc_id"))
     x, y = sketched.alias("x"), sketched.alias("y")
     differing = sum((F.bit_count(F.col(f"x.w{k}").bitwiseXOR(F.col(f"y.w{k}"))) for k in range(FINE_WORDS)), F.lit(0))
+    # A pair meets in the first bucket that it shares; if one of the two is the
+    # smallest member there, the two have been compared already.
+    first_shared = F.get(F.array_intersect("x.bands", "y.bands"), F.lit(0))
     likely = x.join(y, (F.col("x.bucket") == F.col("y.bucket"))
                     & (F.col("x.doc_id") < F.col("y.doc_id"))
                     & (F.col("x.component") != F.col("y.component"))
                     & (F.col("x.doc_id") != F.col("x.a"))
                     & (100 * F.least("x.size", "y.size") >= LINK_PERCENT * F.greatest("x.size", "y.size"))
-                    & (differing <= _least_bits_differing()))
+                    & (differing <= _most_bits_differing())
+                    & (F.col("x.bucket") == first_shared))
     later = checkpoint(_confirmed(likely.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(),
                                   texts))
     if not later.isEmpty():
