@@ -235,7 +235,7 @@ def diagnostics(frame: DataFrame, design: Design, fit: LinearFit, key: str) -> D
             y = pdf["_y"].to_numpy(dtype=float)
             fitted = x @ beta
             resid = y - fitted
-            h = np.einsum("ij,jk,ik->i", x, inv, x)
+            h = ((x @ inv) * x).sum(axis=1)
             with np.errstate(divide="ignore", invalid="ignore"):
                 std = resid / (sigma * np.sqrt(1.0 - h))
                 cook = std * std * h / (rank * (1.0 - h))

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from quarry.session import checkpoint
 
 
-def _cell(cols: list[str], width: float) -> list[F.Column]:
-    return [F.floor(F.col(c) / F.lit(width)).cast("long").alias(f"_c{i}") for i, c in enumerate(cols)]
+def _cell(cols: list[str], width: float | F.Column) -> list[F.Column]:
+    return [F.floor(F.col(c) / (width if isinstance(width, F.Column) else F.lit(width))).cast("long").alias(f"_c{i}") for i, c in enumerate(cols)]
 
 
 # Most reference points one grid cell may hold in the first round.
@@ -32,7 +32,7 @@ CELL_CAPACITY = 2000
 
 
 def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, features: list[str], k: int,
-              grid: list[str] | None = None, width: float | None = None, max_rounds: int = 40,
+              grid: list[str] | None = None, width: float | None = None,
               cell_capacity: int = CELL_CAPACITY) -> DataFrame:
     """Rows (qid, rid, dist, nn_rank) for the k nearest reference points of each query.
 
@@ -65,55 +65,59 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
     # has k candidates). Its true k-th distance is at most that, so a neighbour cell whose
     # nearest point lies farther away cannot hold any of its k nearest neighbours.
     pending = queries.select(F.col(qid).alias("_qid"), *[F.col(f).alias(f"q_{f}") for f in features],
-                             F.lit(None).cast("double").alias("_bound"))
+                             F.lit(None).cast("double").alias("_bound"), F.lit(0).alias("_level"))
+    # Each open query has its own cell width, the first width doubled _level times.
+    own_width = F.lit(width) * F.pow(F.lit(2.0), F.col("_level"))
     offsets = list(itertools.product([-1, 0, 1], repeat=g))
     done = None
-    for _ in range(max_rounds):
-        ref_cells = ref.select("*", *_cell([f"r_{c}" for c in grid], width))
+    while True:
+        levels = [r[0] for r in pending.select("_level").distinct().orderBy("_level").collect()]
+        if levels and levels[-1] > 900:
+            raise ValueError("features of a query or reference point are not finite numbers")
+        ref_cells = ref.withColumn("_level", F.explode(F.array(*[F.lit(v) for v in levels]) if levels else F.array(F.lit(0)))) \
+            .select("*", *_cell([f"r_{c}" for c in grid], own_width))
         neighbours = F.explode(F.array(*[
-            F.struct(*[(F.floor(F.col(f"q_{c}") / F.lit(width)).cast("long") + o).alias(f"_c{i}")
+            F.struct(*[(F.floor(F.col(f"q_{c}") / own_width).cast("long") + o).alias(f"_c{i}")
                        for i, (c, o) in enumerate(zip(grid, off))],
-                     _gap_squared(grid, off, width).alias("_lb2"))
+                     _gap_squared(grid, off, own_width).alias("_lb2"))
             for off in offsets]))
         # A small slack keeps cells whose edge sits at the bound up to rounding.
         reachable = F.col("_bound").isNull() | \
             (F.col("_n._lb2") <= F.col("_bound") * F.col("_bound") * F.lit(1 + 1e-9) + F.lit(1e-12))
         q_cells = pending.select("*", neighbours.alias("_n")).where(reachable) \
             .select("*", *[F.col(f"_n._c{i}").alias(f"_c{i}") for i in range(g)]).drop("_n")
-        pairs = q_cells.join(ref_cells, [f"_c{i}" for i in range(g)])
+        pairs = q_cells.join(ref_cells, ["_level", *[f"_c{i}" for i in range(g)]])
         dist = F.sqrt(sum((F.col(f"q_{f}") - F.col(f"r_{f}")) ** 2 for f in features))
         w = Window.partitionBy("_qid").orderBy(F.col("dist"), F.col("_rid"))
-        best = pairs.select("_qid", "_rid", dist.alias("dist")) \
+        best = pairs.select("_qid", "_rid", "_level", dist.alias("dist")) \
             .withColumn("nn_rank", F.row_number().over(w)).filter(F.col("nn_rank") <= k)
         best = checkpoint(best)
-        kth = best.groupBy("_qid").agg(F.count(F.lit(1)).alias("_m"), F.max("dist").alias("_d"))
+        kth = best.groupBy("_qid").agg(F.count(F.lit(1)).alias("_m"), F.max("dist").alias("_d"), F.first("_level").alias("_level"))
         everything = (F.col("_m") >= F.lit(n_ref)) & (F.lit(n_ref) < k)
-        ok = kth.filter(((F.col("_m") >= k) & (F.col("_d") <= F.lit(width))) | everything).select("_qid")
+        ok = kth.filter(((F.col("_m") >= k) & (F.col("_d") <= own_width)) | everything).select("_qid")
         resolved = best.join(ok, "_qid", "left_semi")
         done = resolved if done is None else done.unionByName(resolved)
         pending = pending.join(ok, "_qid", "left_anti").drop("_bound").join(
             kth.select("_qid", F.when(F.col("_m") >= k, F.col("_d")).alias("_bound")), "_qid", "left")
-        left = pending.agg(F.count(F.lit(1)).alias("n"), F.max("_bound").alias("d")).first()
-        if left["n"] == 0:
-            break
-        # A query holding k candidates at k-th distance D is exact once the cells reach D.
-        width = max(2.0 * width, left["d"] or 0.0)
-        if width > 1e12:
+        # A query holding k candidates at k-th distance D is exact once its cells reach D.
+        reach = F.ceil(F.log2(F.col("_bound") / F.lit(width)) + F.lit(1e-9)).cast("int")
+        pending = checkpoint(pending.withColumn("_level", F.greatest(F.col("_level") + 1, F.coalesce(reach, F.lit(0)))))
+        if pending.isEmpty():
             break
     return done.select(F.col("_qid").alias(qid), F.col("_rid").alias(rid), "dist", "nn_rank")
 
 
-def _gap_squared(grid: list[str], offset: tuple, width: float) -> F.Column:
+def _gap_squared(grid: list[str], offset: tuple, width: F.Column) -> F.Column:
     """Squared distance from a query to the nearest point of the neighbour cell at ``offset``,
     over the gridded dimensions (a lower bound of the distance to any point in it)."""
     total = F.lit(0.0)
     for c, o in zip(grid, offset):
         q = F.col(f"q_{c}")
-        low = F.floor(q / F.lit(width)) * F.lit(width)
+        low = F.floor(q / width) * width
         if o < 0:
             gap = q - low
         elif o > 0:
-            gap = low + F.lit(width) - q
+            gap = low + width - q
         else:
             continue
         total = total + gap * gap

@@ -9,6 +9,7 @@ audits, splits, class weights, score screens and simple ensembles.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,6 +289,12 @@ FROM grid g LEFT JOIN c USING (column_name, bin)"""
 # Splits and weights
 # ---------------------------------------------------------------------------
 
+def train_rows(class_size: str, test_share: float) -> F.Column:
+    """floor((1 - test_share) * class size) in decimal arithmetic, which has no rounding error."""
+    share = Decimal(1) - Decimal(str(test_share))
+    return F.floor(F.lit(share) * F.col(class_size).cast("decimal(18,0)"))
+
+
 def stratified_parts(df: DataFrame, key: str, label: str, test_share: float, seed: int,
                      groups: list[str] | None = None) -> DataFrame:
     """Exactly floor((1 - test_share) c) 'train' rows per class (and group), by hash order."""
@@ -295,7 +302,7 @@ def stratified_parts(df: DataFrame, key: str, label: str, test_share: float, see
     ranked = rank_in_groups(df.withColumn("_u", uniform_hash(key, seed)),
                             [*groups, label], ["_u", key], "_r")
     sizes = df.groupBy(*groups, label).agg(F.count(F.lit(1)).alias("_c"))
-    keep = F.floor(F.lit(1.0 - test_share) * F.col("_c"))
+    keep = train_rows("_c", test_share)
     return ranked.join(sizes, [*groups, label]).withColumn(
         "part", F.when(F.col("_r") <= keep, F.lit("train")).otherwise(F.lit("test"))).drop("_u", "_r", "_c")
 
@@ -323,7 +330,7 @@ def repeated_splits(spark: SparkSession, base: str, repeats: int = 10, test_shar
     ranked = rank_in_groups(keyed.withColumn("_u", uniform_hash("_k", seed)), ["repeat", "target"],
                             ["_u", "sk_id_curr"], "_r")
     sizes = rows.groupBy("repeat", "target").agg(F.count(F.lit(1)).alias("_c"))
-    keep = F.floor(F.lit(1.0 - test_share) * F.col("_c"))
+    keep = train_rows("_c", test_share)
     return ranked.join(sizes, ["repeat", "target"]).select(
         F.col("repeat").cast("int").alias("repeat"), "sk_id_curr",
         F.when(F.col("_r") <= keep, F.lit("train")).otherwise(F.lit("test")).alias("part"))

@@ -482,12 +482,16 @@ rules AS (
 
 MINE_COMPOUNDS_SQL = f"WITH {_COMPOUNDS_SQL} SELECT joined, spaced, rank FROM rules"
 
+_MARKS = vc.COMPOUND_MARKS
 RESTORE_COMPOUNDS_SQL = f"""WITH {_COMPOUNDS_SQL},
-r AS (SELECT coalesce(list(struct_pack(p := ' ' || spaced || ' ', j := ' ' || joined || ' ') ORDER BY rank), []) AS l
+r AS (SELECT coalesce(list(struct_pack(
+        p := regexp_replace(joined, '([-.]|[^-. ]+)', '{_MARKS[0]}\\1{_MARKS[1]}', 'g'),
+        j := CASE WHEN joined[1] IN ('-', '.') THEN ' ' ELSE '' END || translate(joined, '-.', '{_MARKS[2:]}')
+             || CASE WHEN joined[-1] IN ('-', '.') THEN ' ' ELSE '' END) ORDER BY rank), []) AS l
       FROM rules),
-t AS (SELECT qid, ' ' || regexp_replace(question_text, '([-.])', ' \\1 ', 'g') || ' ' AS padded FROM dq)
-SELECT qid, substring(x, 2, length(x) - 2) AS text
-FROM (SELECT qid, list_reduce(r.l, lambda acc, x: replace(acc, x.p, x.j), padded) AS x FROM t, r)"""
+t AS (SELECT qid, regexp_replace(question_text, '([-.]|[^-. ]+)', '{_MARKS[0]}\\1{_MARKS[1]}', 'g') AS wrapped FROM dq)
+SELECT qid, translate(regexp_replace(x, '([-.])', ' \\1 ', 'g'), '{_MARKS[2:]}{_MARKS[:2]}', '-.') AS text
+FROM (SELECT qid, list_reduce(r.l, lambda acc, x: replace(acc, x.p, x.j), wrapped) AS x FROM t, r)"""
 
 
 def _chain_sql(steps: list[tuple[str, str]], flags: str = "g") -> str:

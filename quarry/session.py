@@ -95,6 +95,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def data_version(spark: SparkSession, paths: list[str]) -> str:
+    """Names, sizes and modification times of all files below the paths, as one string."""
+    found = []
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def finished_attempt(spark: SparkSession, folder: str) -> str | None:
     """The first ``attempt-*`` subfolder of ``folder`` whose writer finished (has _SUCCESS)."""
     fs, jpath = _fs(spark, folder)

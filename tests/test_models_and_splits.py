@@ -21,12 +21,12 @@ def test_stratified_split_and_repeats_exact_sizes(spark, sf001):
     rows = credit.labelled(spark, sf001).groupBy("target").count().toPandas().set_index("target")["count"]
     split = credit.stratified_split(spark, sf001).toPandas()
     for cls, n in rows.items():
-        assert (split[(split.target == cls)].part == "train").sum() == math.floor((1 - 0.33) * n)
+        assert (split[(split.target == cls)].part == "train").sum() == 67 * n // 100
     reps = credit.repeated_splits(spark, sf001).toPandas()
     assert sorted(reps["repeat"].unique()) == list(range(1, 11))
     members = [frozenset(reps[(reps.repeat == r) & (reps.part == "train")].sk_id_curr) for r in (1, 2)]
     assert members[0] != members[1]
-    assert len(members[0]) == sum(math.floor((1 - 0.33) * n) for n in rows)
+    assert len(members[0]) == sum(67 * n // 100 for n in rows)
 
 
 def test_holdout_and_downsample_sizes(spark, sf001):
@@ -147,3 +147,12 @@ def test_stacking_resumes_from_stored_level_one(spark, data_root):
     assert attempts() == before
     kinds = {r["kind"] for r in again.select("kind").distinct().collect()}
     assert kinds == {"oof", "test"}
+
+
+def test_data_version_follows_the_files(spark, tmp_path):
+    from quarry.session import data_version
+    spark.range(3).write.parquet(str(tmp_path / "a.parquet"))
+    first = data_version(spark, [str(tmp_path)])
+    assert data_version(spark, [str(tmp_path)]) == first
+    spark.range(9).write.mode("overwrite").parquet(str(tmp_path / "a.parquet"))
+    assert data_version(spark, [str(tmp_path)]) != first

@@ -148,10 +148,10 @@ def test_coverage_tries_case_variants(spark):
 
 
 def test_stratified_split_exact_sizes(spark):
-    df = spark.createDataFrame([(i, 0 if i < 90 else 1) for i in range(100)], "k bigint, y int")
+    df = spark.createDataFrame([(i, 0 if i < 300 else 1) for i in range(310)], "k bigint, y int")
     out = credit.stratified_parts(df, "k", "y", 0.33, 7)
     sizes = {r["y"]: r["n"] for r in out.filter("part = 'train'").groupBy("y").agg(F.count("*").alias("n")).collect()}
-    assert sizes == {0: 60, 1: 6}
+    assert sizes == {0: 201, 1: 6}
 
 
 def test_decisions(spark):
@@ -195,19 +195,15 @@ def test_exact_quantiles_linear_interpolation(spark):
         assert r[name] == pytest.approx(np.percentile(values, q))
 
 
-def test_restore_compounds_matches_folding_every_rule(spark):
-    rules = spark.createDataFrame([("e-mail", "e - mail", 1), ("u.s", "u . s", 2), ("x-y", "x - y", 3)],
-                                  "joined string, spaced string, rank int")
-    rows = spark.createDataFrame([(1, "my e-mail is x-y.z"), (2, "u.s-e-mail"), (3, "none here"), (4, "")],
-                                 "k bigint, t string")
+def test_compounds_come_back_in_every_place(spark):
+    rules = spark.createDataFrame([("e-mail", 1), ("u.s", 2), ("x-y", 3), (".net", 4)], "joined string, rank int")
+    expected = {
+        "my e-mail is x-y.z": "my e-mail is x-y . z", "u.s-e-mail": "u.s - e-mail", "none here": "none here", "": "",
+        "x-y x-y": "x-y x-y", "x-y.": "x-y . ", "x-y-z": "x-y - z", "x - y": "x  -  y", "a.net": "a .net",
+    }
+    rows = spark.createDataFrame(list(enumerate(expected)), "k bigint, t string")
     got = {r["k"]: r["t"] for r in vocab.restore_compounds(rows, "k", "t", rules).collect()}
-    rule_list = [(" e - mail ", " e-mail "), (" u . s ", " u.s "), (" x - y ", " x-y ")]
-    for k, text in [(1, "my e-mail is x-y.z"), (2, "u.s-e-mail"), (3, "none here"), (4, "")]:
-        t = " " + text.replace("-", " - ").replace(".", " . ") + " "
-        for a, b in rule_list:
-            t = t.replace(a, b)
-        assert got[k] == t[1:-1]
-    assert got[1] == "my e-mail is x-y . z"
+    assert [got[i] for i in range(len(expected))] == list(expected.values())
 
 
 def test_least_squares_matches_numpy_and_flags_aliased_terms(spark):
