@@ -12,6 +12,7 @@ disclosure is weaker.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,8 @@ LEAST_PASSAGES = 3
 LEAST_LETTERS = 4
 # Shares of an entity's information that a term may disclose before it is generalised, and removed.
 GENERALISE, REMOVE = 0.5, 0.8
+# Terms that a task counts before it hands the counts on and starts afresh.
+COUNTED_TERMS = 200_000
 
 _BEFORE_AT = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _AFTER_AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -116,11 +119,17 @@ def _bucket(words: list[str], bits: int) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(w.encode()) >> (64 - bits) for w in words], np.int64)
 
 
+def _counts(seen: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
+                                      ["term", "n"])
+
+
 def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """In how many documents each of the given terms occurs.
 
-    Tasks drop words by a bit table of the terms' hashes, whose size is fixed;
-    what is left is counted exactly.
+    Tasks drop words by a bit table of the terms' hashes, whose size is fixed,
+    and add up what is left before it leaves them, so a common term crosses the
+    shuffle once per task and not once per document.
     """
     bits = 20
     set_bits = terms.select("term").distinct().mapInArrow(
@@ -132,16 +141,19 @@ def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(shared.value).astype(bool)
+        seen: Counter[str] = Counter()
         for batch in batches:
             for part in slices(batch):
-                out = []
                 for text in part.column("text").to_pylist():
                     own = list({w.lower() for w in _WORD.findall(text or "")})
                     if own:
-                        out += [own[i] for i in np.flatnonzero(table[_bucket(own, bits)])]
-                yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], ["term"])
+                        seen.update(own[i] for i in np.flatnonzero(table[_bucket(own, bits)]))
+                if len(seen) > COUNTED_TERMS:
+                    yield _counts(seen)
+                    seen.clear()
+        yield _counts(seen)
 
-    counted = texts.select("text").mapInArrow(words, "term string").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counted = texts.select("text").mapInArrow(words, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
     return counted.join(terms.select("term").distinct(), "term", "left_semi")
 
 
