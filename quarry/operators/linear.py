@@ -17,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 ALIAS_TOLERANCE = 1e-7
 
@@ -89,35 +88,42 @@ def factor_design(numerics: list[str], factors: dict[str, list[str]]) -> Design:
     return Design(names, inputs, build)
 
 
-def _cross_products(frame: DataFrame, design: Design) -> tuple[np.ndarray, np.ndarray, float, float, int]:
+def gram_rows(frame: DataFrame, design: Design) -> DataFrame:
+    """The cross products of [X, y, 1], one row (i, products) per matrix row.
+
+    Every task adds up its own rows, and the tasks' matrices are added up row
+    by row on the cluster, so the result has the size of one matrix whatever
+    the number of partitions.
+    """
     p = len(design.names)
     build = design.build
 
     def partial(batches):
-        xtx = np.zeros((p, p))
-        xty = np.zeros(p)
-        yty = ysum = 0.0
-        n = 0
+        total = np.zeros((p + 2, p + 2))
+        for pdf in batches:
+            z = np.column_stack([build(pdf), pdf["_y"].to_numpy(dtype=float), np.ones(len(pdf))])
+            total += z.T @ z
+        yield pd.DataFrame({"i": np.arange(p + 2), "products": list(total)})
+
+    def add_up(batches):
+        sums: dict[int, np.ndarray] = {}
         for pdf in batches:
-            x = build(pdf)
-            yv = pdf["_y"].to_numpy(dtype=float)
-            xtx += x.T @ x
-            xty += x.T @ yv
-            yty += float(yv @ yv)
-            ysum += float(yv.sum())
-            n += len(yv)
-        yield pd.DataFrame({"xtx": [xtx.ravel().tolist()], "xty": [xty.tolist()],
-                            "yty": [yty], "ysum": [ysum], "n": [n]})
-
-    schema = T.StructType([
-        T.StructField("xtx", T.ArrayType(T.DoubleType())), T.StructField("xty", T.ArrayType(T.DoubleType())),
-        T.StructField("yty", T.DoubleType()), T.StructField("ysum", T.DoubleType()),
-        T.StructField("n", T.LongType())])
-    # One row per partition: the driver receives partitions x p² numbers.
-    rows = frame.select("_y", *design.inputs).mapInPandas(partial, schema).collect()
-    xtx = sum((np.array(r["xtx"]).reshape(p, p) for r in rows), np.zeros((p, p)))
-    xty = sum((np.array(r["xty"]) for r in rows), np.zeros(p))
-    return xtx, xty, sum(r["yty"] for r in rows), sum(r["ysum"] for r in rows), sum(r["n"] for r in rows)
+            for i, products in zip(pdf["i"], pdf["products"]):
+                sums[i] = sums[i] + products if i in sums else products
+        if sums:
+            yield pd.DataFrame({"i": list(sums), "products": list(sums.values())})
+
+    schema = "i bigint, products array<double>"
+    return frame.select("_y", *design.inputs).mapInPandas(partial, schema).repartition("i").mapInPandas(add_up, schema)
+
+
+def _cross_products(frame: DataFrame, design: Design) -> tuple[np.ndarray, np.ndarray, float, float, int]:
+    """X'X, X'y, y'y, the sum of y and the number of rows."""
+    p = len(design.names)
+    gram = np.zeros((p + 2, p + 2))
+    for r in gram_rows(frame, design).collect():
+        gram[r["i"]] = r["products"]
+    return gram[:p, :p], gram[:p, p], float(gram[p, p]), float(gram[p, p + 1]), int(gram[p + 1, p + 1])
 
 
 def non_aliased(gram: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[int]:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from quarry.operators import linear
 from quarry.plans import claims
 
 
@@ -45,3 +46,13 @@ def test_least_squares_matches_numpy(spark, sf001):
     xk = x[:, kept]
     hat = np.einsum("ij,jk,ik->i", xk, np.linalg.pinv(xk.T @ xk), xk)
     assert diag["leverage"].tolist() == pytest.approx(hat.tolist(), abs=1e-6)
+
+
+def test_cross_products_leave_the_cluster_as_one_matrix(spark):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame({"_y": rng.normal(size=200), "x": rng.normal(size=200), "f": rng.choice(["a", "b", "c"], 200)})
+    design = linear.factor_design(["x"], {"f": ["b", "c"]})
+    found = linear.gram_rows(spark.createDataFrame(rows).repartition(40), design).orderBy("i").collect()
+    z = np.column_stack([np.ones(200), rows["x"], rows["f"] == "b", rows["f"] == "c", rows["_y"], np.ones(200)]).astype(float)
+    assert [r["i"] for r in found] == list(range(6))
+    assert np.array([r["products"] for r in found]) == pytest.approx(z.T @ z)
