@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.lookup import checked_broadcast
 from quarry.session import checkpoint
 
 
@@ -42,17 +43,21 @@ def global_rank(df: DataFrame, order: list, rank_col: str = "rank",
     )
 
 
-def rank_in_groups(df: DataFrame, groups: list[str], order: list, rank_col: str = "rank") -> DataFrame:
+def rank_in_groups(df: DataFrame, groups: list[str], order: list, rank_col: str = "rank",
+                   size_col: str | None = None) -> DataFrame:
     """Ranks 1..n inside each group, for a few large groups (such as classes).
 
     A window partitioned by a class column would put each class into one
     task; instead rank globally on (groups, order) and subtract where each
-    group starts.
+    group starts. The starts, one row per group, are stored and broadcast after
+    a size check, so the rows are not shuffled by group. ``size_col`` names a
+    column for the number of rows in the group, if it is wanted.
     """
     ranked = global_rank(df, [*groups, *order], "_grank")
-    starts = ranked.groupBy(*groups).agg(F.min("_grank").alias("_gstart"))
+    size = [F.count(F.lit(1)).alias(size_col)] if size_col else []
+    starts = checkpoint(ranked.groupBy(*groups).agg(F.min("_grank").alias("_gstart"), *size))
     return (
-        ranked.join(starts, groups)
+        ranked.join(checked_broadcast(starts), groups)
         .withColumn(rank_col, F.col("_grank") - F.col("_gstart") + 1)
         .drop("_grank", "_gstart")
     )

@@ -300,10 +300,9 @@ def stratified_parts(df: DataFrame, key: str, label: str, test_share: float, see
     """Exactly floor((1 - test_share) c) 'train' rows per class (and group), by hash order."""
     groups = groups or []
     ranked = rank_in_groups(df.withColumn("_u", uniform_hash(key, seed)),
-                            [*groups, label], ["_u", key], "_r")
-    sizes = df.groupBy(*groups, label).agg(F.count(F.lit(1)).alias("_c"))
+                            [*groups, label], ["_u", key], "_r", size_col="_c")
     keep = train_rows("_c", test_share)
-    return ranked.join(sizes, [*groups, label]).withColumn(
+    return ranked.withColumn(
         "part", F.when(F.col("_r") <= keep, F.lit("train")).otherwise(F.lit("test"))).drop("_u", "_r", "_c")
 
 
@@ -328,10 +327,9 @@ def repeated_splits(spark: SparkSession, base: str, repeats: int = 10, test_shar
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     keyed = rows.withColumn("_k", F.concat_ws(":", F.col("repeat").cast("string"), F.col("sk_id_curr").cast("string")))
     ranked = rank_in_groups(keyed.withColumn("_u", uniform_hash("_k", seed)), ["repeat", "target"],
-                            ["_u", "sk_id_curr"], "_r")
-    sizes = rows.groupBy("repeat", "target").agg(F.count(F.lit(1)).alias("_c"))
+                            ["_u", "sk_id_curr"], "_r", size_col="_c")
     keep = train_rows("_c", test_share)
-    return ranked.join(sizes, ["repeat", "target"]).select(
+    return ranked.select(
         F.col("repeat").cast("int").alias("repeat"), "sk_id_curr",
         F.when(F.col("_r") <= keep, F.lit("train")).otherwise(F.lit("test")).alias("part"))
 

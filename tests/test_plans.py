@@ -37,3 +37,14 @@ def test_scans_prune_columns_and_push_filters(spark, sf001):
     assert "LessThan(latitude,1.0)" in plan
     read = re.search(r"ReadSchema: (struct<[^\n]*)", plan).group(1)
     assert "description" not in read and "photos" not in read
+
+
+def test_folds_and_splits_do_not_shuffle_rows_by_class(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (credit.stratified_folds, credit.stratified_split, credit.repeated_splits):
+            plan = plan_text(job(spark, sf001))
+            assert not re.search(r"hashpartitioning\([^)]*target", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
