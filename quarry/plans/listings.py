@@ -225,7 +225,8 @@ def listing_profile_features(spark: SparkSession, base: str) -> DataFrame:
 
     Profiles are computed over all listings, then the price filter keeps
     the output rows. Profiles are joined back by key; adaptive execution
-    broadcasts them when small and splits a hot key's partition otherwise.
+    broadcasts them when small. Larger profiles join by shuffle, where the
+    rows of one very frequent key meet in one task.
     """
     listings = _reused(spark, base, [
         "listing_id", "manager_id", "building_id", "bedrooms", "bathrooms", "price",
