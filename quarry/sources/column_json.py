@@ -4,9 +4,9 @@ Each file holds one object whose fields are columns, each mapping a row id
 to that row's value: ``{"price": {"10": 2400.0, "11": 3100.0}, "features":
 {"10": ["Elevator"], "11": []}, ...}``. A file is one multi-line JSON record,
 so each file is read by one task (the format cannot be split) and files are
-read in parallel. Rows come from the row ids of one column; every other
-column is looked up by id in the same record, so no join or shuffle is
-needed. A column missing for a row id gives NULL, which is how an optional
+read in parallel. The entries of all columns are exploded once and grouped by
+file and row id, so the work grows in proportion to the cells. Rows are the
+row ids of one column. A column missing for a row id gives NULL, which is how an optional
 label (absent in test files) comes out.
 """
 
@@ -32,16 +32,22 @@ def read_column_json(spark: SparkSession, path: str, row_schema: T.StructType, k
     file is kept as ``id_column`` when given, with the file name, since ids
     repeat across files.
     """
-    others = [f for f in row_schema.fields if f.name != key]
-    key_type = next(f.dataType for f in row_schema.fields if f.name == key)
+    fields = row_schema.fields
+    cell = T.StructType([T.StructField("_row", T.StringType()), T.StructField("_keyed", T.BooleanType()), *fields])
     files = spark.read.schema(column_json_schema(row_schema, "")) \
         .option("multiLine", True).json(path).withColumn("_file", F.input_file_name())
-    keys = F.map_keys(F.col(key))
-    rows = files.select("_file", F.explode(F.transform(keys, lambda k: F.struct(
-        k.alias("_row"),
-        F.element_at(F.col(key), k).cast(key_type).alias(key),
-        *[F.element_at(F.col(f.name), k).alias(f.name) for f in others],
-    ))).alias("_r")).select("_file", "_r.*")
+
+    def cells(name: str):
+        """The entries of one column, as rows in which all other columns are NULL."""
+        entries = F.transform(F.map_entries(F.col(name)), lambda e: F.struct(
+            e["key"].alias("_row"), F.lit(name == key).alias("_keyed"),
+            *[(e["value"] if f.name == name else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields]))
+        return F.coalesce(entries, F.array().cast(T.ArrayType(cell)))
+
+    rows = files.select("_file", F.explode(F.flatten(F.array(*[cells(f.name) for f in fields]))).alias("_c")) \
+        .select("_file", "_c.*").groupBy("_file", "_row").agg(
+            F.max("_keyed").alias("_keyed"), *[F.first(f.name, ignorenulls=True).alias(f.name) for f in fields]) \
+        .filter("_keyed")
     ordered = [F.col(f.name) for f in row_schema.fields]
     if id_column:
         ordered += [F.col("_file").alias(f"{id_column}_file"), F.col("_row").alias(id_column)]

@@ -2,6 +2,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import types as T
+
 from quarry.sources.column_json import read_column_json
 from quarry.sources.tables import LISTINGS, read_table
 from quarry.sources.vectors import parse_vector_lines
@@ -29,6 +31,22 @@ def test_column_json_round_trip(spark, sf001):
     assert got.interest_level.iloc[:25].tolist() == rows.interest_level.iloc[:25].tolist()
 
 
+def test_column_json_with_many_rows_in_one_file(spark):
+    # Made-up rows: some lack a tag list, and one id has a price only, so it is no row.
+    n = 50_000
+    doc = {"id": {str(i): i for i in range(n)}, "price": {str(i): i / 2 for i in range(n + 1)},
+           "tags": {str(i): [str(i)] for i in range(0, n, 2)}}
+    folder = tempfile.mkdtemp(prefix="quarry-json-")
+    with open(os.path.join(folder, "rows.json"), "w") as fh:
+        json.dump(doc, fh)
+    schema = T.StructType.fromDDL("id long, price double, tags array<string>, label string")
+    got = read_column_json(spark, folder, schema, "id", "row")
+    assert got.columns == ["id", "price", "tags", "label", "row_file", "row"]
+    wrong = "row != string(id) OR price != id / 2 OR label IS NOT NULL OR NOT tags <=> IF(id % 2 = 0, array(row), NULL)"
+    assert got.count() == got.select("id").distinct().count() == n
+    assert got.filter(wrong).isEmpty()
+
+
 def test_vector_lines_validity(spark):
     # Made-up vector lines: a header, a short line, an unparsable value, a valid line.
     lines = spark.createDataFrame([("s", 0, "3 4"), ("s", 1, "a 1 2"), ("s", 2, "b 1 x 3"), ("s", 3, "c 1 2 3"),
