@@ -19,6 +19,9 @@ from quarry.llm.secret_scan import without_secrets
 from quarry.llm.toxicity import score_toxicity
 from quarry.session import run_folder
 
+# Documents that share this much of their word shingles are near copies.
+NEAR_COPY_PERCENT = 80
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is not in ``rejected``; rows without a doc_id stay."""
@@ -34,7 +37,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the first document of every group of near copies; of rows that share a doc_id, one stays."""
-    kept = _without(docs, near_duplicates(docs).filter(~F.col("kept")))
+    kept = _without(docs, near_duplicates(docs, NEAR_COPY_PERCENT).filter(~F.col("kept")))
     named = kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     return named.union(kept.filter("doc_id IS NULL"))
 

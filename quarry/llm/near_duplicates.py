@@ -15,13 +15,15 @@ probability close to their Jaccard similarity.
 4. Every proposed pair is confirmed on full shingle sets; connected components
    of the confirmed links give the groups.
 
-At the required similarity of 0.85 a pair shares no bucket with probability
-4e-7, and the finer sketch rejects it with probability below 1e-8.
+The number of bands follows the required similarity: a pair that just reaches
+it shares no bucket with probability 4e-7 at most, and the finer sketch rejects
+it with probability below 1e-8.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +35,14 @@ from quarry.llm.words import Words, mix, shingles, slices
 from quarry.session import checkpoint
 
 SHINGLE_WORDS = 5
-# Links need 100 * intersection >= 85 * union.
+# Links need 100 * intersection >= LINK_PERCENT * union, unless the caller asks for another share.
 LINK_PERCENT = 85
 
-BANDS = 20
 BAND_REGISTERS = 4
+# Largest probability that a pair of the least required similarity shares no bucket.
+BAND_MISS = 4e-7
+
+_Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # Register values are floor(1 - log_BASE(arrival / RATE)).
 BASE = 1.001
@@ -79,76 +84,94 @@ def sketch_registers(sets: list[np.ndarray], registers: int) -> np.ndarray:
     return np.maximum(level, 0).astype(np.int64).reshape(len(sets), registers)
 
 
-def _bands(sets: list[np.ndarray]) -> pa.Array:
-    """The bucket of every band for each set."""
-    levels = sketch_registers(sets, BANDS * BAND_REGISTERS).astype(np.uint64)
-    bands = np.repeat(mix(np.arange(BANDS, dtype=np.uint64) + np.uint64(1))[None, :], len(sets), axis=0)
+def band_count(link_percent: int) -> int:
+    """Bands that a pair of this similarity needs to share a bucket almost surely."""
+    if not 0 < link_percent <= 100:
+        raise ValueError(f"link_percent must be above 0 and at most 100, not {link_percent}")
+    apart = 1 - (link_percent / 100) ** BAND_REGISTERS
+    return max(1, math.ceil(math.log(BAND_MISS) / math.log(apart))) if apart else 1
+
+
+def _bands(sets: list[np.ndarray], count: int) -> pa.Array:
+    """The buckets of ``count`` bands for each set."""
+    levels = sketch_registers(sets, count * BAND_REGISTERS).astype(np.uint64)
+    bands = np.repeat(mix(np.arange(count, dtype=np.uint64) + np.uint64(1))[None, :], len(sets), axis=0)
     for k in range(BAND_REGISTERS):
         bands = mix(bands ^ levels[:, k::BAND_REGISTERS])
     return pa.array(list(bands.view(np.int64)), pa.list_(pa.int64()))
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            sets = shingles(Words(part.column("text"), lower=True), SHINGLE_WORDS)
-            yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"),
-                pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([int(mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
-                pa.array([int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)) for s in sets], pa.int64()),
-                _bands(sets),
-            ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
-
-
-def _fine_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            sets = shingles(Words(part.column("text"), lower=True), SHINGLE_WORDS)
-            rows = [np.packbits((sketch_registers([s], FINE_REGISTERS)[0] & 1).astype(np.uint8)).view(np.int64)
-                    for s in sets]
-            columns = np.array(rows, np.int64).reshape(len(sets), FINE_WORDS).T
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _bands(sets),
-                 *[pa.array(c) for c in columns]],
-                ["doc_id", "size", "bands", *[f"w{k}" for k in range(FINE_WORDS)]])
-
-
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text_a"):
-            left = shingles(Words(part.column("text_a"), lower=True), SHINGLE_WORDS)
-            keep = []
-            for piece in slices(part, "text_b"):
-                for right in shingles(Words(piece.column("text_b"), lower=True), SHINGLE_WORDS):
-                    one = left[len(keep)]
-                    shared = len(np.intersect1d(one, right, assume_unique=True))
-                    keep.append(shared > 0 and
-                                100 * shared >= LINK_PERCENT * (len(one) + len(right) - shared))
-            yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _fingerprints(bands: int) -> _Batches:
+    """A mapInArrow function for sizes, set hashes and buckets."""
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = shingles(Words(part.column("text"), lower=True), SHINGLE_WORDS)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([int(mix(s).sum().view(np.int64)) for s in sets], pa.int64()),
+                    pa.array([int(mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)) for s in sets], pa.int64()),
+                    _bands(sets, bands),
+                ], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+    return prints
+
+
+def _fine_bits(bands: int) -> _Batches:
+    """A mapInArrow function for sizes, buckets and finer sketches."""
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                sets = shingles(Words(part.column("text"), lower=True), SHINGLE_WORDS)
+                rows = [np.packbits((sketch_registers([s], FINE_REGISTERS)[0] & 1).astype(np.uint8)).view(np.int64)
+                        for s in sets]
+                columns = np.array(rows, np.int64).reshape(len(sets), FINE_WORDS).T
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), _bands(sets, bands),
+                     *[pa.array(c) for c in columns]],
+                    ["doc_id", "size", "bands", *[f"w{k}" for k in range(FINE_WORDS)]])
+    return bits
+
+
+def _confirm(link_percent: int) -> _Batches:
+    """A mapInArrow function that keeps the pairs that are similar enough."""
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text_a"):
+                left = shingles(Words(part.column("text_a"), lower=True), SHINGLE_WORDS)
+                keep = []
+                for piece in slices(part, "text_b"):
+                    for right in shingles(Words(piece.column("text_b"), lower=True), SHINGLE_WORDS):
+                        one = left[len(keep)]
+                        shared = len(np.intersect1d(one, right, assume_unique=True))
+                        keep.append(shared > 0 and
+                                    100 * shared >= link_percent * (len(one) + len(right) - shared))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+    return confirm
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, link_percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     with_a = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_confirm, "a long, b long")
+    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(_confirm(link_percent), "a long, b long")
 
 
-def _most_bits_differing() -> int:
+def _most_bits_differing(link_percent: int) -> int:
     """Bits in which two fine sketches may differ before the link is ruled out.
 
     At similarity s a bit differs with probability (1 - s) / 2. The bound lies
     six standard deviations above the expected count for the least similarity.
     """
-    p = (1 - LINK_PERCENT / 100) / 2
+    p = (1 - link_percent / 100) / 2
     return int(FINE_REGISTERS * p + 6 * (FINE_REGISTERS * p * (1 - p)) ** 0.5) + 1
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, link_percent: int = LINK_PERCENT) -> DataFrame:
     """Group documents (doc_id long, text string) whose shingle sets are nearly equal.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
+    Two documents link if their sets share at least ``link_percent`` of their
+    union. Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
     (smallest doc_id reachable through links) and ``kept`` (doc_id is the
     smallest of its group). Words are compared with A-Z in lower case. Null
     and blank texts have no shingles and link with nothing. Rows with a null
@@ -156,8 +179,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     are ignored. An empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    bands = band_count(link_percent)
     prints = checkpoint(texts.mapInArrow(
-        _fingerprints, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
+        _fingerprints(bands), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))
 
     sets = prints.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("doc_id"))
@@ -172,7 +196,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     stars = buckets.filter("members = 2").select("a", "b").union(
         crowded.filter("doc_id != a").select("a", F.col("doc_id").alias("b"))).distinct()
-    near = checkpoint(_confirmed(stars, texts))
+    near = checkpoint(_confirmed(stars, texts, link_percent))
     groups = checkpoint(connected_components(near))
 
     # Buckets whose members are not all in one group yet.
@@ -182,7 +206,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     open_members = checkpoint(grouped.join(split.select("bucket"), "bucket", "left_semi"))
     bits = texts.join(open_members.select("doc_id").distinct(), "doc_id", "left_semi").mapInArrow(
-        _fine_bits, "doc_id long, size long, bands array<long>, " + ", ".join(f"w{k} long" for k in range(FINE_WORDS)))
+        _fine_bits(bands), "doc_id long, size long, bands array<long>, " + ", ".join(f"w{k} long" for k in range(FINE_WORDS)))
     sketched = checkpoint(open_members.join(bits, "doc_id"))
     x, y = sketched.alias("x"), sketched.alias("y")
     differing = sum((F.bit_count(F.col(f"x.w{k}").bitwiseXOR(F.col(f"y.w{k}"))) for k in range(FINE_WORDS)), F.lit(0))
@@ -193,11 +217,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     & (F.col("x.doc_id") < F.col("y.doc_id"))
                     & (F.col("x.component") != F.col("y.component"))
                     & (F.col("x.doc_id") != F.col("x.a"))
-                    & (100 * F.least("x.size", "y.size") >= LINK_PERCENT * F.greatest("x.size", "y.size"))
-                    & (differing <= _most_bits_differing())
+                    & (100 * F.least("x.size", "y.size") >= link_percent * F.greatest("x.size", "y.size"))
+                    & (differing <= _most_bits_differing(link_percent))
                     & (F.col("x.bucket") == first_shared))
     later = checkpoint(_confirmed(likely.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct(),
-                                  texts))
+                                  texts, link_percent))
     if not later.isEmpty():
         groups = connected_components(later.union(groups.select("node", "component")))
 

@@ -31,7 +31,7 @@ def components(nodes, links):
     return {n: find(n) for n in nodes}
 
 
-def near_duplicate_groups(docs):
+def near_duplicate_groups(docs, link_percent=85):
     """{doc_id: (n_shingles, component_id)} by comparing all pairs that share a shingle."""
     sets = {d: shingle_set(t) for d, t in docs.items()}
     holders = defaultdict(list)
@@ -39,7 +39,7 @@ def near_duplicate_groups(docs):
         for x in s:
             holders[x].append(d)
     pairs = {p for ids in holders.values() for p in combinations(sorted(ids), 2)}
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= link_percent * len(sets[a] | sets[b])]
     label = components(docs, links)
     return {d: (len(sets[d]), label[d]) for d in docs}
 

@@ -7,6 +7,7 @@ import brute
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import (chat_format, decontamination, near_duplicates, packing, personal_data, quality, secret_scan,
                         token_counts, toxicity)
 
@@ -48,6 +49,19 @@ def test_near_duplicates_match_all_pairs(spark, copies):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_pipeline_drops_copies_of_four_fifths(spark):
+    base = prose(1, 204).split(" ")
+    # Each changed word touches five of 200 shingles: 180 of 220 stay shared, a similarity of 0.82.
+    copy = [f"new{i}" if i in (40, 80, 120, 160) else w for i, w in enumerate(base)]
+    rows = [(1, " ".join(base)), (2, " ".join(copy)), (3, prose(2))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs_frame(spark, rows), "").collect()
+    assert {r.doc_id for r in kept} == {1, 3}
+    for percent, groups in ((80, {1: 1, 2: 1, 3: 3}), (85, {1: 1, 2: 2, 3: 3})):
+        got = near_duplicates.near_duplicates(docs_frame(spark, rows), percent).collect()
+        assert {r.doc_id: r.component_id for r in got} == groups
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute.near_duplicate_groups(dict(rows), percent)
+
+
 def test_near_duplicates_of_nothing_and_null_ids(spark):
     assert near_duplicates.near_duplicates(docs_frame(spark, [])).count() == 0
     rows = near_duplicates.near_duplicates(docs_frame(spark, [(None, "a b"), (3, "a b"), (3, "a b")])).collect()
