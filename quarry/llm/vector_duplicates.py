@@ -3,8 +3,9 @@
 Vectors are dealt to shards by a hash of their id. Each task indexes one shard
 as a hierarchical navigable small-world graph and searches it for one block
 of all vectors, so every vector meets every shard, and both sides of a task
-are bounded. A search beam is widened until an audit against brute force
-passes. Hits lead to clusters of the shard whose members are then compared
+are bounded. Some vectors of a block are compared with the whole shard, until
+enough of them have links to others; the search beam for the rest is widened
+until it would have found those links too. Hits lead to clusters of the shard whose members are then compared
 exactly in double precision, so links are counted in full even where a vector
 has more near copies than the beam is wide. Counts and one link per touched
 group leave the task, never all pairs.
@@ -31,7 +32,9 @@ BLOCK_ROWS = 100_000
 LEAST_SHARDS = 6
 
 FIRST_BEAM = 8
+# Vectors with links to others that an audit looks for, and vectors that it draws at a time.
 AUDITED = 256
+DRAWN = 512
 AUDIT_RECALL = 0.99
 
 # Members of a shard that graph edges of this cosine connect are verified together.
@@ -74,19 +77,48 @@ def _hits(index: GraphIndex, queries: np.ndarray, beam: int) -> tuple[np.ndarray
     return np.concatenate(rows), np.concatenate(cols)
 
 
-def _audited_hits(index: GraphIndex, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Widen the beam until audited queries that have links find some of them."""
-    audited = np.random.default_rng(1).permutation(len(queries))[:AUDITED]
-    linked = np.zeros(len(audited), bool)
-    for begin in range(0, len(index.x), 16_384):
-        linked |= (queries[audited] @ index.x[begin:begin + 16_384].T).max(axis=1) >= LINK_COSINE
+def _linked_clusters(index: GraphIndex, cluster: np.ndarray, x_id: np.ndarray,
+                     queries: np.ndarray, q_id: np.ndarray) -> np.ndarray:
+    """The clusters that hold links of each query, as sorted values cluster * len(queries) + query row.
+
+    Queries are drawn and compared with all of ``index`` until ``AUDITED`` of
+    them have links to other vectors. The others are searched with a beam that
+    leads to nearly all links of the drawn ones.
+    """
+    n = np.int64(len(queries))
+    order = np.random.default_rng(1).permutation(len(queries))
+    links = np.zeros(len(queries), np.int64)
+    known, counts = [], []
+    drawn = 0
+    while drawn < n and np.count_nonzero(links) < AUDITED:
+        rows = order[drawn:drawn + DRAWN]
+        drawn += len(rows)
+        for begin in range(0, len(index.x), 16_384):
+            r, c = np.nonzero(queries[rows] @ index.x[begin:begin + 16_384].T >= LINK_COSINE - 1e-4)
+            other = q_id[rows[r]] != x_id[c + begin]
+            r, c = rows[r[other]], c[other] + begin
+            links += np.bincount(r, minlength=len(queries))
+            keys, count = np.unique(cluster[c] * n + r, return_counts=True)
+            known.append(keys)
+            counts.append(count)
+    known, counts = np.concatenate(known), np.concatenate(counts)
+    rest = order[drawn:]
+    if not len(rest):
+        return np.unique(known)
+
+    def search(rows: np.ndarray, beam: int) -> np.ndarray:
+        row, col = _hits(index, queries[rows], beam)
+        return np.unique(cluster[col] * n + rows[row])
+
+    linked = np.flatnonzero(links)
     beam = FIRST_BEAM
-    while True:
-        found = np.zeros(len(audited), bool)
-        found[_hits(index, queries[audited], beam)[0]] = True
-        if (found & linked).sum() >= AUDIT_RECALL * linked.sum() or beam >= len(index.x):
-            return _hits(index, queries, beam)
+    while len(linked) and beam < len(index.x):
+        found = np.isin(known, search(linked, beam))
+        reached = np.bincount(known[found] % n, counts[found], minlength=len(queries))
+        if (reached[linked] / links[linked]).mean() >= AUDIT_RECALL:
+            break
         beam *= 2
+    return np.unique(np.concatenate([known, search(rest, beam)]))
 
 
 def _link_block(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -98,8 +130,6 @@ def _link_block(shard: pa.Table, block: pa.Table) -> pa.Table:
     x, q = _matrix(shard["embedding"]), _matrix(block["embedding"])
     x_id, q_id = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
     index = GraphIndex(x.astype(np.float32))
-    row, col = _audited_hits(index, q.astype(np.float32))
-
     near = index.links[0]
     a, b = np.repeat(np.arange(len(x)), near.shape[1]), near.ravel()
     a, b = a[b >= 0], b[b >= 0]
@@ -107,7 +137,7 @@ def _link_block(shard: pa.Table, block: pa.Table) -> pa.Table:
                             for i in range(0, len(a), 100_000)] or [np.zeros(0)]) >= CLUSTER_COSINE
     cluster = group_labels(len(x), a[close], b[close])
 
-    meets = np.unique(cluster[col] * np.int64(len(q)) + row)
+    meets = _linked_clusters(index, cluster, x_id, q.astype(np.float32), q_id)
     meets_cluster, meets_row = meets // len(q), meets % len(q)
     members = np.argsort(cluster, kind="stable")
     bounds = np.searchsorted(cluster[members], [meets_cluster, meets_cluster + 1])

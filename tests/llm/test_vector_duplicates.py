@@ -2,8 +2,11 @@
 
 import brute
 import numpy as np
+import pyarrow as pa
 
+from quarry.llm import vector_duplicates as module
 from quarry.llm.components import connected_components
+from quarry.llm.graph_index import GraphIndex
 from quarry.llm.vector_duplicates import vector_duplicates
 
 
@@ -19,6 +22,29 @@ def test_links_equal_the_full_matrix(spark):
     assert vector_duplicates(frame.filter("false")).count() == 0
 
 
+class NarrowIndex(GraphIndex):
+    """Finds only the nearest vector, and no neighbours of it, until the beam is wide."""
+
+    def __init__(self, vectors):
+        self.x = vectors
+        self.links = [np.full((len(vectors), 1), -1)]
+
+    def search(self, queries, beam, depth=0):
+        sims = queries @ self.x.T
+        ids = np.argsort(-sims, axis=1)[:, :beam if beam >= 32 else 1]
+        return ids, np.take_along_axis(sims, ids, 1)
+
+
+def test_beam_widens_until_links_to_other_vectors_are_found(monkeypatch):
+    rng = np.random.default_rng(4)
+    one = rng.normal(size=(700, 32))
+    x = np.concatenate([one, one + 0.05 * rng.normal(size=one.shape)])
+    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(x.tolist())})
+    monkeypatch.setattr(module, "GraphIndex", NarrowIndex)
+    got = module._link_block(table, table).to_pandas().groupby("vec_id").links.sum()
+    assert got.to_dict() == {i: 1 for i in range(len(x))}
+
+
 def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(20, 60)] + [(5, i) for i in range(100, 200)] + [(7, 7), (3, 2), (2, 3), (None, 1)]
     got = {r.node: r.component for r in connected_components(
