@@ -16,6 +16,7 @@ from quarry.llm.decontamination import contaminated
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import pack_texts
 from quarry.llm.secret_scan import without_secrets
+from quarry.llm.token_counts import word_tokenizer
 from quarry.llm.toxicity import score_toxicity
 from quarry.session import run_folder
 
@@ -54,7 +55,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return pack_texts(docs)
+    return pack_texts(docs, word_tokenizer())
 
 
 STAGES = [

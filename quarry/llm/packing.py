@@ -9,14 +9,14 @@ end every bin shrinks to the shortest permitted length that holds its content.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import Words, slices
+from quarry.llm.token_counts import token_counts, word_tokenizer
+from quarry.session import checkpoint
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096)
 # Relative cost of a sequence: linear work plus attention, which is quadratic.
@@ -100,19 +100,12 @@ def pack_documents(documents: DataFrame, length: str = "n_tokens",
         pack_group, "sequence_id string, capacity long, doc_id long, start long, n_tokens long, position long")
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch):
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(Words(part.column("text")).first))], ["doc_id", "n_tokens"])
-
-
-def pack_texts(documents: DataFrame) -> DataFrame:
-    """Pack documents (doc_id, text) by their number of white-space separated words."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return pack_documents(texts.mapInArrow(_word_counts, "doc_id long, n_tokens long"))
+def pack_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Pack documents (doc_id, text) by their exact number of tokens under a tokenizer file."""
+    # Packing reads the lengths twice; the texts are encoded once.
+    return pack_documents(checkpoint(token_counts(documents, tokenizer_file).select("doc_id", "n_tokens")))
 
 
 def document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Training sequences made of the ``documents`` table, measured in words."""
-    return pack_texts(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"))
+    """Training sequences made of the ``documents`` table, measured in tokens of the word tokenizer."""
+    return pack_texts(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"), word_tokenizer())

@@ -127,7 +127,12 @@ def token_counts(documents: DataFrame, tokenizer_file: str, token_limit: int = T
         "over_limit", F.col("n_tokens") > token_limit)
 
 
+def word_tokenizer() -> str:
+    """The file of the lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Token counts of the ``documents`` table under the lower-casing word tokenizer in TOKENIZER_DIR."""
+    """Token counts of the ``documents`` table under the word tokenizer."""
     return token_counts(spark.read.parquet(f"{base_dir}/documents.parquet").select("doc_id", "text"),
-                        os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+                        word_tokenizer())

@@ -179,6 +179,18 @@ def test_packing_keeps_every_token(spark):
     assert got.n_tokens.sum() / bins.capacity.first().sum() > 0.95
 
 
+def test_texts_are_packed_and_cut_by_tokens(spark):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(token_counts.word_tokenizer())
+    texts = [prose(1), "q7" * 15_000, None, "one two", prose(2, 5000)]
+    rows = corpus_pipeline.pack_sequences(spark, docs_frame(spark, list(enumerate(texts))), "").toPandas()
+    tokens = {i: len(library.encode(t, add_special_tokens=False)) for i, t in enumerate(texts) if t}
+    assert rows.groupby("doc_id").n_tokens.sum().to_dict() == tokens
+    assert tokens[1] > 4096 and (rows.groupby("sequence_id").n_tokens.sum() <= 4096).all()
+    for _, pieces in rows.sort_values("start").groupby("doc_id"):
+        assert pieces.start.tolist() == [0, *pieces.n_tokens.cumsum().tolist()[:-1]]
+
+
 def test_token_counts_equal_the_library(spark):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -220,7 +232,7 @@ def test_operators_accept_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
     assert toxicity.score_toxicity(none, labels).count() == 0
     assert quality.score_quality(none, quality.fit_quality(none, labels)).count() == 0
-    assert packing.pack_texts(none).count() == 0
+    assert packing.pack_texts(none, token_counts.word_tokenizer()).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
     assert secret_scan.without_secrets(none).columns == none.columns
     assert token_counts.token_counts(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
