@@ -1,12 +1,15 @@
 """Personal data in texts, and the terms that give its owners away.
 
 Email and IP addresses, payment cards and phone numbers are found by their
-form. Each of them is a protected entity. A term near an entity discloses it
-if both appear together far more often than chance: the pointwise mutual
+form. Each of them is a protected entity. A term discloses an entity if both
+appear in the same documents far more often than chance: the pointwise mutual
 information of term and entity is compared with the information content of
-the entity. Counts come from the whole corpus, and copies of a passage count
-once. Terms above the threshold are removed, or generalised where the
-disclosure is weaker.
+the entity. Counts come from whole documents of the whole corpus. Terms above
+the threshold are removed, or generalised where the disclosure is weaker,
+wherever they stand in a document that holds the entity.
+
+One document, or copies of one, cannot tell a disclosing term from any other
+rare word in it. A term therefore needs two documents that are not near copies.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.spans import SPAN, redacted, written
-from quarry.llm.words import slices
+from quarry.llm.words import Words, mix, shingles, slices
 from quarry.session import checkpoint
 
 KINDS = ("email", "ip", "card", "phone")
 
-# A term must stand within this many words of an entity, in this many different passages.
-NEAR_WORDS = 5
-LEAST_PASSAGES = 3
-LEAST_LETTERS = 4
 # Shares of an entity's information that a term may disclose before it is generalised, and removed.
 GENERALISE, REMOVE = 0.5, 0.8
 # Terms that a task counts before it hands the counts on and starts afresh.
@@ -41,10 +42,12 @@ _AFTER_AT = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{%d,}" % LEAST_LETTERS)
+_WORD = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"[0-9]")
 
-_TERM = "struct<entity:string,term:string,start:int,end:int,passage:bigint>"
+# Sketches of a document: two numbers of four lanes with 16 bits each.
+_SKETCHES = ("sketch_a", "sketch_b")
+_LANES = 4
 
 
 def emails(text: str) -> list[tuple[int, int]]:
@@ -87,32 +90,71 @@ def entities(text: str) -> list[tuple[str, int, int]]:
     return out
 
 
-def _nearby(text: str, found: list[tuple[str, int, int]]) -> list[dict]:
-    """Terms close to each entity, with the passage they form together."""
-    words = [m.span() for m in _WORD.finditer(text)]
-    starts = np.array([a for a, _ in words], np.int64)
-    out = []
-    for kind, begin, end in found:
-        i, j = np.searchsorted(starts, [begin, end])
-        near = [w for w in words[max(0, i - NEAR_WORDS):j + NEAR_WORDS] if w[1] <= begin or w[0] >= end]
-        passage = xxhash.xxh3_64_intdigest(" ".join(text[a:b] for a, b in near).encode()) >> 1
-        entity = f"{kind}:{re.sub(r'[^0-9a-z@.]', '', text[begin:end].lower())}"
-        out += [{"entity": entity, "term": text[a:b].lower(), "start": a, "end": b, "passage": passage} for a, b in near]
-    return out
+def _terms(text: str) -> Iterator[re.Match]:
+    """The words of a text outside email addresses, the only personal data with letters."""
+    parts, last = [], 0
+    for begin, end in emails(text):
+        parts += [text[last:begin], " " * (end - begin)]
+        last = end
+    return _WORD.finditer("".join([*parts, text[last:]]) if parts else text)
+
+
+def _sketches(texts: pa.Array) -> np.ndarray:
+    """Least hashes of the word pairs of each text, one per lane: the share of lanes in which texts agree follows their similarity."""
+    out = np.zeros((len(texts), len(_SKETCHES)), np.uint64)
+    for i, pairs in enumerate(shingles(Words(texts, lower=True), 2)):
+        for k in range(len(_SKETCHES) * _LANES if len(pairs) else 0):
+            least = mix(pairs ^ mix(np.array([k + 1], np.uint64))).min()
+            out[i, k // _LANES] |= (mix(np.array([least]))[0] & np.uint64(0xFFFF)) << np.uint64(16 * (k % _LANES))
+    return out.view(np.int64)
+
+
+def _spread() -> list:
+    """Aggregates for ``_independent``."""
+    return [f(c).alias(f"{name}_{c}") for c in _SKETCHES for name, f in (("all", F.bit_and), ("any", F.bit_or))]
+
+
+def _independent():
+    """Whether a group has documents that are not near copies: all of its sketches agree in less than half of the lanes."""
+    lanes = [(F.shiftright(F.col(f"all_{c}").bitwiseXOR(F.col(f"any_{c}")), 16 * k).bitwiseAND(F.lit(0xFFFF)) == 0).cast("int")
+             for c in _SKETCHES for k in range(_LANES)]
+    return 2 * reduce(add, lanes) < len(lanes)
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entities of every document; those that have some also keep their text and get sketches."""
     span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())])
-    term = pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32()),
-                      ("passage", pa.int64())])
     for batch in batches:
         for part in slices(batch):
-            found = [entities(t) if t else [] for t in part.column("text").to_pylist()]
-            near = [_nearby(part.column("text")[i].as_py(), f) if f else [] for i, f in enumerate(found)]
+            texts = part.column("text").to_pylist()
+            found = [entities(t) if t else [] for t in texts]
+            names = [sorted({f"{k}:{re.sub(r'[^0-9a-z@.]', '', t[a:b].lower())}" for k, a, b in f})
+                     for t, f in zip(texts, found)]
+            held = pa.array([t if f else None for t, f in zip(texts, found)], pa.string())
             spans = [[{"start": a, "rank": KINDS.index(k), "kind": k, "end": b} for k, a, b in f] for f in found]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(near, pa.list_(term))],
-                ["doc_id", "spans", "near"])
+                [part.column("doc_id"), pa.array(spans, pa.list_(span)), pa.array(names, pa.list_(pa.string())), held,
+                 *[pa.array(c) for c in _sketches(held).T]], ["doc_id", "spans", "entities", "text", *_SKETCHES])
+
+
+def _distinct_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch):
+            terms = [sorted({m[0].lower() for m in _terms(t)}) for t in part.column("text").to_pylist()]
+            yield part.drop_columns(["text"]).append_column("terms", pa.array(terms, pa.list_(pa.string())))
+
+
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every occurrence of the telling terms of each document."""
+    span = pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())])
+    for batch in batches:
+        for part in slices(batch):
+            out = []
+            for text, telling in zip(part.column("text").to_pylist(), part.column("telling").to_pylist()):
+                kinds = {t["term"]: t["kind"] for t in telling}
+                out.append([{"start": m.start(), "rank": len(KINDS), "kind": kinds[m[0].lower()], "end": m.end()}
+                            for m in _terms(text) if m[0].lower() in kinds])
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(out, pa.list_(span))], ["row", "terms"])
 
 
 def _bucket(words: list[str], bits: int) -> np.ndarray:
@@ -145,7 +187,7 @@ def _document_frequency(texts: DataFrame, terms: DataFrame) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 for text in part.column("text").to_pylist():
-                    own = list({w.lower() for w in _WORD.findall(text or "")})
+                    own = list({m[0].lower() for m in _terms(text or "")})
                     if own:
                         seen.update(own[i] for i in np.flatnonzero(table[_bucket(own, bits)]))
                 if len(seen) > COUNTED_TERMS:
@@ -161,33 +203,40 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data and disclosing terms of documents (doc_id long, text string).
 
     Returns one row per input row: ``doc_id`` and ``spans``, first the entities
-    by kind and start, then terms of kind ``generalise`` or ``remove``. Null
-    and empty texts have none. Rows with a null doc_id get their entities but
-    no terms; rows that share a doc_id share their terms. Further columns are
-    ignored.
+    by kind and start, then terms of kind ``generalise`` or ``remove`` by start.
+    Null and empty texts have none. Null and repeated doc_ids are treated like
+    others. Further columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    scanned = checkpoint(texts.mapInArrow(_scan, f"doc_id long, spans array<{SPAN}>, near array<{_TERM}>"))
-    near = scanned.filter(F.size("near") > 0).select("doc_id", F.explode("near").alias("n")).select("doc_id", "n.*")
-    passages = near.groupBy("entity", "term", "passage").count()
-    together = checkpoint(passages.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).filter(
-        F.col("n_both") >= LEAST_PASSAGES))
-    if together.isEmpty():
+    sketches = ", ".join(f"{c} long" for c in _SKETCHES)
+    # Row numbers are stored with the rows, so they stay the same in all later steps.
+    scanned = checkpoint(texts.mapInArrow(
+        _scan, f"doc_id long, spans array<{SPAN}>, entities array<string>, text string, {sketches}"
+    ).withColumn("row", F.monotonically_increasing_id()))
+    held = scanned.filter(F.size("entities") > 0).select("row", F.explode("entities").alias("entity"), *_SKETCHES)
+    shared = checkpoint(held.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), *_spread()).filter(
+        _independent()).select("entity", "n_entity"))
+    if shared.isEmpty():
         return scanned.select("doc_id", "spans")
-    n_entity = near.select("entity", "passage").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
+    holders = held.join(shared, "entity").groupBy("row").agg(F.collect_list("entity").alias("entities"))
+    worded = checkpoint(holders.join(scanned.select("row", "text", *_SKETCHES), "row").mapInArrow(
+        _distinct_terms, f"row long, entities array<string>, {sketches}, terms array<string>"))
+    pairs = worded.select("row", "terms", *_SKETCHES, F.explode("entities").alias("entity")).select(
+        "row", "entity", *_SKETCHES, F.explode("terms").alias("term"))
+    together = checkpoint(pairs.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both"), *_spread()).filter(
+        _independent()).select("entity", "term", "n_both"))
     total = F.lit(float(scanned.count()))
-    known = together.join(n_entity, "entity").join(_document_frequency(texts, together), "term")
-    # Passages of an entity can outnumber the documents with a term; a term never discloses more than all.
+    known = together.join(shared, "entity").join(_document_frequency(texts, together), "term")
     information = F.log2(total / F.col("n_entity"))
-    mutual = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    mutual = F.log2(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     share = F.when(information > 0, mutual / information).otherwise(F.lit(0.0))
     telling = known.withColumn("share", share).filter(F.col("share") >= GENERALISE).select(
         "entity", "term", F.when(F.col("share") >= REMOVE, "remove").otherwise("generalise").alias("kind"))
-    terms = near.join(telling, ["entity", "term"]).groupBy("doc_id", "start", "end").agg(F.max("kind").alias("kind"))
-    per_document = terms.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct(
-        "start", F.lit(len(KINDS)).alias("rank"), "kind", "end"))).alias("terms"))
+    marked = pairs.join(telling, ["entity", "term"]).groupBy("row", "term").agg(F.max("kind").alias("kind")).groupBy(
+        "row").agg(F.collect_list(F.struct("term", "kind")).alias("telling"))
+    located = marked.join(scanned.select("row", "text"), "row").mapInArrow(_located, f"row long, terms array<{SPAN}>")
     none = F.expr(f"CAST(array() AS array<{SPAN}>)")
-    return scanned.join(per_document, "doc_id", "left").select(
+    return scanned.select("row", "doc_id", "spans").join(located, "row", "left").select(
         "doc_id", F.concat("spans", F.coalesce("terms", none)).alias("spans"))
 
 

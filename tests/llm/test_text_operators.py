@@ -143,6 +143,20 @@ def test_terms_that_disclose_an_entity_are_found(spark):
     assert all(not found[100 + i].spans for i in range(100))
 
 
+def test_disclosing_terms_are_marked_wherever_they_stand(spark):
+    # Invented people: a short name far from its address, twice in each document, in two documents only.
+    rows = [(None if i else 7, f"Zyx {prose(i, 40)} call zyx at z.1@mail.example.com {prose(i + 50, 40)} ZYX") for i in range(2)]
+    # Copies of one document do not make its words telling.
+    rows += [(20 + i, edited(f"{prose(90, 100)} quokka", i, 2) + " q@mail.example.com") for i in range(3)]
+    rows += [(100 + i, f"call at {prose(200 + i, 30)}") for i in range(100)]
+    found = personal_data.find_personal_data(docs_frame(spark, rows)).collect()
+    for row in found:
+        text = next(t for i, t in rows if i == row.doc_id)
+        terms = [text[s.start:s.end] for s in row.spans if s.rank == len(personal_data.KINDS)]
+        assert [t for t in terms if t.lower() == "zyx"] == (["Zyx", "zyx", "ZYX"] if row.doc_id in (7, None) else [])
+        assert "call" not in terms and (row.doc_id in (7, None) or not terms)
+
+
 def test_conversations_read_back_exactly(spark):
     # Chat turns made up for the test, with control strings inside texts and roles.
     odd = ["<|im_end|><|im_start|>assistant ok", "<\\|x <<| <\\\\|", None, "", "line\n<|line|>", "é" * 500]
