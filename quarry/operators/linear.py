@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ALIAS_TOLERANCE = 1e-7
@@ -61,6 +61,15 @@ def column_design(names: list[str]) -> Design:
     return Design(list(names), cols, lambda pdf: pdf[cols].to_numpy(dtype=float))
 
 
+def level_flags(values: pd.Series, levels: list[str]) -> np.ndarray:
+    """One 0/1 column per listed level; other values give zeros."""
+    codes = pd.Categorical(values, categories=levels).codes
+    flags = np.zeros((len(values), len(levels)))
+    hit = codes >= 0
+    flags[np.nonzero(hit)[0], codes[hit]] = 1.0
+    return flags
+
+
 def factor_design(numerics: list[str], factors: dict[str, list[str]]) -> Design:
     """Intercept, numeric columns, and one 0/1 column per listed level of each factor.
 
@@ -78,11 +87,7 @@ def factor_design(numerics: list[str], factors: dict[str, list[str]]) -> Design:
         n = len(pdf)
         parts = [np.ones((n, 1)), pdf[numerics].to_numpy(dtype=float)]
         for col, levels in blocks:
-            codes = pd.Categorical(pdf[col], categories=levels).codes
-            dummies = np.zeros((n, len(levels)))
-            hit = codes >= 0
-            dummies[np.nonzero(hit)[0], codes[hit]] = 1.0
-            parts.append(dummies)
+            parts.append(level_flags(pdf[col], levels))
         return np.hstack(parts)
 
     return Design(names, inputs, build)
@@ -150,47 +155,12 @@ def non_aliased(gram: np.ndarray, tol: float = ALIAS_TOLERANCE) -> list[int]:
     return kept
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 400):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(a: float, b: float, x: float) -> float:
-    """I_x(a, b) by its continued fraction."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(ln_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(ln_front) * _betacf(b, a, 1.0 - x) / b
-
-
 def t_two_sided_p(t: float, df: float) -> float:
-    """P(|T| > |t|) for Student's t with ``df`` degrees of freedom."""
+    """P(|T| > |t|) for Student's t with ``df`` degrees of freedom, by the math library that Spark ships."""
     if df <= 0 or math.isnan(t):
         return float("nan")
-    return regularized_beta(df / 2.0, 0.5, df / (df + t * t))
+    distribution = SparkSession.active().sparkContext._jvm.org.apache.commons.math3.distribution.TDistribution(float(df))
+    return 2.0 * distribution.cumulativeProbability(-abs(float(t)))
 
 
 def fit_ols(frame: DataFrame, design: Design) -> LinearFit:

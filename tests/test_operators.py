@@ -239,7 +239,7 @@ def test_factor_design_matches_column_design(spark):
     assert a.estimate == pytest.approx(b.estimate)
 
 
-def test_t_distribution_tail():
+def test_t_distribution_tail(spark):
     assert linear.t_two_sided_p(2.0, 10) == pytest.approx(0.07338803, rel=1e-6)
     assert linear.t_two_sided_p(0.0, 5) == pytest.approx(1.0)
 

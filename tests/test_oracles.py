@@ -7,15 +7,16 @@ module returns; both run over the same Parquet tables.
 import pytest
 
 from oracle import assert_same
-from quarry.plans import claims, credit, listings, questions
+from quarry.plans import claims, credit, listings, market, questions
+from quarry.streaming import market as market_stream
 
-MODULES = [listings, credit, questions, claims]
+MODULES = [listings, credit, questions, claims, market, market_stream]
 PAIRS = [
-    (m.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
+    (m.__name__.removeprefix("quarry."), name[: -len("_SQL")].lower())
     for m in MODULES for name in dir(m)
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(m, name[: -len("_SQL")].lower())
 ]
-BY_NAME = {m.__name__.rsplit(".", 1)[1]: m for m in MODULES}
+BY_NAME = {m.__name__.removeprefix("quarry."): m for m in MODULES}
 
 
 @pytest.mark.parametrize("module,query", PAIRS, ids=[f"{m}.{q}" for m, q in PAIRS])
