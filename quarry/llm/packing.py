@@ -89,6 +89,7 @@ def pack_documents(documents: DataFrame, length: str = "n_tokens",
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
 
     def pack_group(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("n_tokens", "ascending")])
         bins, offsets, final = pack(table["n_tokens"].to_numpy(), capacities)
         part = table["part"][0].as_py()
         return pa.table({

@@ -29,9 +29,10 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character class (first that matches) and the least entropy in bits per character of some window.
 CLASSES = [(r"^[0-9A-Fa-f]+$", 3.0), (r"^[A-Z0-9]+$", 3.5), (r"", 3.7)]
 # Harmless strings: without letters or without digits, UUIDs, alphabets and digit rows, sample values, paths of words.
+# Paths are matched without going back, since a long one would use up the stack.
 ALLOWED = "|".join([
     r"^[^0-9]*$", r"^[^A-Za-z]*$", r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"(?i)abcdefgh|01234567|example|sample|placeholder|changeme|xxxxx", r"^/?([A-Za-z]+[0-9]{0,4}[/_=-]+){2,}[A-Za-z]*[0-9]{0,4}$"])
+    r"(?i)abcdefgh|01234567|example|sample|placeholder|changeme|xxxxx", r"^/?(?:[A-Za-z]++[0-9]{0,4}+[/_=-]++){2,}+[A-Za-z]*+[0-9]{0,4}+$"])
 
 
 def _located(text: Column, matches: Column, pattern: str, kind: str, rank: int) -> Column:
@@ -55,24 +56,28 @@ def _peak_entropy(value: Column) -> Column:
     """Highest Shannon entropy of a ``WINDOW`` characters long window, in bits per character."""
     weight = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(WINDOW + 2)])
     start = F.struct(F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"),
-                     F.lit(0.0).alias("sum"), F.lit(float(10 ** 6)).alias("least"))
+                     F.lit(0.0).alias("sum"), F.lit(float(10 ** 6)).alias("least"), F.lit(0).alias("seen"))
 
-    def step(done: Column, i: Column) -> Column:
-        enters = F.instr(F.lit(ALPHABET), F.substring(value, i, 1))
-        leaves = F.when(i > WINDOW, F.instr(F.lit(ALPHABET), F.substring(value, i - WINDOW, 1))).otherwise(F.lit(-1))
+    # Places of the characters in the alphabet, and of those that leave the window when they enter.
+    entering = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    leaving = F.concat(F.array_repeat(F.lit(-1), WINDOW), entering)
+    moves = F.filter(F.arrays_zip(entering.alias("enters"), leaving.alias("leaves")), lambda m: m["enters"].isNotNull())
+
+    def step(done: Column, move: Column) -> Column:
+        enters, leaves = move["enters"], move["leaves"]
         n_in = F.get(done["counts"], enters)
         n_out = F.when(leaves >= 0, F.get(done["counts"], leaves)).otherwise(F.lit(0))
         change = F.when(enters == leaves, F.lit(0.0)).otherwise(
             F.get(weight, n_in + 1) - F.get(weight, n_in)
             + F.when(leaves >= 0, F.get(weight, n_out - 1) - F.get(weight, n_out)).otherwise(F.lit(0.0)))
         total = done["sum"] + change
-        counts = F.transform(done["counts"], lambda n, k: n + F.when(k == enters, 1).otherwise(0)
-                             - F.when(k == leaves, 1).otherwise(0))
-        return F.struct(counts.alias("counts"), total.alias("sum"),
-                        F.when(i >= WINDOW, F.least(done["least"], total)).otherwise(done["least"]).alias("least"))
+        counts = F.when(enters == leaves, done["counts"]).otherwise(F.transform(
+            done["counts"], lambda n, k: n + (k == enters).cast("int") - (k == leaves).cast("int")))
+        seen = done["seen"] + 1
+        return F.struct(counts.alias("counts"), total.alias("sum"), F.when(seen >= WINDOW, F.least(done["least"], total)).otherwise(
+            done["least"]).alias("least"), seen.alias("seen"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), start, step,
-                       lambda done: F.lit(math.log2(WINDOW)) - done["least"] / WINDOW)
+    return F.aggregate(moves, start, step, lambda done: F.lit(math.log2(WINDOW)) - done["least"] / WINDOW)
 
 
 def _random_looking(value: Column) -> Column:

@@ -1,10 +1,11 @@
 """Exact token counts of whole texts through a two-tier table of word lengths.
 
 The tokenizer never joins characters across ASCII white space, so a text has as
-many tokens as its words have together. The lengths of frequent words reach
-all tasks as two compact sorted arrays; the other words are encoded once per
-worker process and remembered there. Words themselves are never shuffled:
-only a bounded summary per task is, to find the frequent ones.
+many tokens as its words have together. The lengths of frequent words, learned
+from a sample of texts, reach all tasks as two compact sorted arrays. Words
+beyond them are encoded where they occur: on their first appearance in a
+worker together with the other new words of their text, later on their own,
+and then remembered in a table of fixed size. Words are never shuffled.
 """
 
 from __future__ import annotations
@@ -22,51 +23,86 @@ from quarry.llm.words import Words, slices
 
 TOKEN_LIMIT = 2048
 
-# Words in the shared table, in the summary of a task, and in a worker's own cache.
+# Words in the shared table, and the beginnings of texts that it is learned from. They only decide how fast a
+# word is counted, never its count.
 FREQUENT_WORDS = 50_000
-SUMMARY_WORDS = 20_000
-CACHED_WORDS = 1_000_000
-# Longer words are encoded anew each time.
-CACHED_BYTES = 64
-
-_tokenizers: dict[bytes, Tokenizer] = {}
-_lengths: dict[bytes, dict[int, int]] = {}
-
-
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The most frequent words of a task with their counts, pruned as the task goes on."""
-    seen: dict[int, list] = {}
-    for batch in batches:
-        for part in slices(batch):
-            words = Words(part.column("text"))
-            short = np.flatnonzero(words.end - words.start <= CACHED_BYTES)
-            keys, place, counts = np.unique(words.hashes()[short], return_index=True, return_counts=True)
-            common = np.argsort(-counts, kind="stable")[:SUMMARY_WORDS]
-            for key, i, n in zip(keys[common].tolist(), short[place[common]].tolist(), counts[common].tolist()):
-                if key in seen:
-                    seen[key][1] += n
-                else:
-                    seen[key] = [words.bytes_of(i), n]
-            if len(seen) > 2 * SUMMARY_WORDS:
-                seen = dict(sorted(seen.items(), key=lambda kv: -kv[1][1])[:SUMMARY_WORDS])
-    yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in seen.values()], pa.binary()),
-                                      pa.array([n for _, n in seen.values()], pa.int64())], ["word", "n"])
-
-
-def _encoded_lengths(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
-    return np.array([len(e) for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)], np.int64)
+SAMPLE_TEXTS = 4_000
+SAMPLE_CHARACTERS = 5_000
+
+# Places in a worker's table of word lengths and in its record of words met before.
+CACHE_PLACES = 1 << 20
+MET_PLACES = 1 << 23
+# Bytes of text handled at once, and words encoded in one call.
+SLICE_BYTES = 500_000
+CALL_WORDS = 20_000
+
+
+def _encoded_lengths(tokenizer: Tokenizer, texts: list[str]) -> list[int]:
+    return [len(e) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def frequent_lengths(texts: DataFrame, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of at most ``FREQUENT_WORDS`` frequent words, and their token counts."""
-    rows = texts.select("text").mapInArrow(_summaries, "word binary, n long").groupBy("word").agg(
-        F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    table = [bytes(r["word"]).decode() for r in rows]
-    if not table:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    keys = Words(pa.array(table)).hashes()
-    order = np.argsort(keys)
-    return keys[order], _encoded_lengths(tokenizer, table)[order]
+    """Sorted hashes of at most ``FREQUENT_WORDS`` words of a bounded sample, and their token counts."""
+    share = min(1.0, 1.2 * SAMPLE_TEXTS / max(texts.count(), 1))
+    drawn = texts.sample(share, 1).select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).limit(SAMPLE_TEXTS).toArrow()
+    words = Words(pa.concat_arrays([c.cast(pa.large_string()) for c in drawn["text"].chunks] or [pa.array([], pa.large_string())]))
+    keys, place, n = np.unique(words.hashes(), return_index=True, return_counts=True)
+    common = np.sort(np.argsort(-n, kind="stable")[:FREQUENT_WORDS])
+    return keys[common], np.array(_encoded_lengths(tokenizer, [words.bytes_of(i).decode() for i in place[common].tolist()]), np.int64)
+
+
+class WordCounter:
+    """Token counts of words outside the shared table, for the texts that one worker sees.
+
+    A word's place in a table follows from its hash; a later word of the same
+    place takes it over. So the tables never grow, and a lost entry costs
+    another encoding.
+    """
+
+    def __init__(self, source: bytes):
+        self.tokenizer = Tokenizer.from_buffer(source)
+        self.keys = np.zeros(CACHE_PLACES, np.uint64)
+        self.lengths = np.zeros(CACHE_PLACES, np.int32)
+        self.met = np.zeros(MET_PLACES, bool)
+
+    def count(self, words: Words, hashes: np.ndarray, rest: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """Fill ``tokens`` for the words ``rest``, and return further tokens per text for those met the first time."""
+        at = (hashes[rest] & np.uint64(CACHE_PLACES - 1)).astype(np.int64)
+        known = self.keys[at] == hashes[rest]
+        tokens[rest[known]] = self.lengths[at[known]]
+        rest = rest[~known]
+        keys, place, back, n = np.unique(hashes[rest], return_index=True, return_inverse=True, return_counts=True)
+        record = (keys >> np.uint64(20)).astype(np.int64) & (MET_PLACES - 1)
+        again = self.met[record] | (n > 1)
+        self.met[record] = True
+        found = np.zeros(len(keys), np.int64)
+        repeated = np.flatnonzero(again)
+        for begin in range(0, len(repeated), CALL_WORDS):
+            part = repeated[begin:begin + CALL_WORDS]
+            found[part] = _encoded_lengths(self.tokenizer, [words.bytes_of(i).decode() for i in rest[place[part]].tolist()])
+        at = (keys[repeated] & np.uint64(CACHE_PLACES - 1)).astype(np.int64)
+        self.keys[at], self.lengths[at] = keys[repeated], found[repeated]
+        tokens[rest] = found[back]
+        return self._joined(words, rest[~again[back]])
+
+    def _joined(self, words: Words, new: np.ndarray) -> np.ndarray:
+        """Tokens per text of the words ``new``, encoded as one string per text with spaces between them."""
+        total = np.zeros(len(words.bounds) - 1, np.int64)
+        for begin in range(0, len(new), CALL_WORDS):
+            part = new[begin:begin + CALL_WORDS]
+            sizes = words.end[part] - words.start[part] + 1
+            ends = np.cumsum(sizes)
+            joined = words.data[np.arange(ends[-1]) + np.repeat(words.start[part] - ends + sizes, sizes)]
+            joined[ends - 1] = 32
+            owner = np.searchsorted(words.first, part, side="right") - 1
+            last = np.flatnonzero(np.diff(owner, append=-1))
+            cuts = [0, *ends[last].tolist()]
+            texts = [joined[a:b].tobytes().decode() for a, b in zip(cuts, cuts[1:])]
+            total[owner[last]] += _encoded_lengths(self.tokenizer, texts)
+        return total
+
+
+_counters: dict[bytes, WordCounter] = {}
 
 
 def _counter(spec, table):
@@ -74,37 +110,26 @@ def _counter(spec, table):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = spec.value
         keys, lengths = table.value
-        if source not in _tokenizers:
-            _tokenizers.clear()
-            _lengths.clear()
-            _tokenizers[source] = Tokenizer.from_buffer(source)
-            _lengths[source] = {}
-        tokenizer, cache = _tokenizers[source], _lengths[source]
+        if source not in _counters:
+            # Spark's tasks share out the cores already.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            _counters.clear()
+            _counters[source] = WordCounter(source)
+        counter = _counters[source]
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, most=SLICE_BYTES):
                 words = Words(part.column("text"))
-                h = words.hashes()
-                tokens = np.zeros(len(h), np.int64)
-                known = np.zeros(len(h), bool)
+                hashes = words.hashes()
+                tokens = np.zeros(len(hashes), np.int64)
+                known = np.zeros(len(hashes), bool)
                 if len(keys):
-                    at = np.minimum(np.searchsorted(keys, h), len(keys) - 1)
-                    known = keys[at] == h
+                    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+                    known = keys[at] == hashes
                     tokens[known] = lengths[at[known]]
-                rest = np.flatnonzero(~known)
-                missed, place, back = np.unique(h[rest], return_index=True, return_inverse=True)
-                found = np.array([cache.get(k, -1) for k in missed.tolist()], np.int64)
-                new = np.flatnonzero(found < 0)
-                if len(new):
-                    spots = rest[place[new]]
-                    found[new] = _encoded_lengths(tokenizer, [words.bytes_of(i).decode() for i in spots.tolist()])
-                    if len(cache) + len(new) > CACHED_WORDS:
-                        cache.clear()
-                    short = words.end[spots] - words.start[spots] <= CACHED_BYTES
-                    cache.update(zip(missed[new[short]].tolist(), found[new[short]].tolist()))
-                tokens[rest] = found[back]
+                more = counter.count(words, hashes, np.flatnonzero(~known), tokens)
                 total = np.concatenate(([0], np.cumsum(tokens)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(words.bounds)), pa.array(np.diff(total[words.first]))],
+                    [part.column("doc_id"), pa.array(np.diff(words.bounds)), pa.array(np.diff(total[words.first]) + more)],
                     ["doc_id", "n_bytes", "n_tokens"])
     return count
 

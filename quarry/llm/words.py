@@ -90,13 +90,13 @@ class Words:
         return out
 
 
-def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into parts of about ``SLICE_BYTES`` of text, so that memory stays bounded."""
+def slices(batch: pa.RecordBatch, text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of about ``most`` bytes of text, so that memory stays bounded."""
     sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
     begin = 0
     while begin < len(sizes):
         used = sizes[begin - 1] if begin else 0
-        end = max(begin + 1, int(np.searchsorted(sizes, used + SLICE_BYTES, side="right")))
+        end = max(begin + 1, int(np.searchsorted(sizes, used + most, side="right")))
         yield batch.slice(begin, end - begin)
         begin = end
 

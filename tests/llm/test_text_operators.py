@@ -250,3 +250,34 @@ def test_operators_accept_empty_tables(spark):
     assert personal_data.find_personal_data(none).count() == 0
     assert secret_scan.without_secrets(none).columns == none.columns
     assert token_counts.token_counts(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_long_strings_take_seconds(spark):
+    # Made-up text: a long path, an inlined image and a run of digits.
+    rng = random.Random(8)
+    image = "".join(rng.choice("ABCDEFGHabcdefgh01234567+/") for _ in range(200_000))
+    rows = [(1, "a1/" * 300_000), (2, image), (3, "7" * 1_000_000)]
+    found = {r.doc_id: [s.kind for s in r.secrets] for r in secret_scan.find_secrets(docs_frame(spark, rows)).collect()}
+    assert found == {1: [], 2: ["entropy"], 3: ["hex"]}
+
+
+def window_entropy(text, window=20):
+    """Highest entropy of any window, from its definition."""
+    parts = [text[i:i + window] for i in range(len(text) - window + 1)]
+    return max(-sum(p.count(c) / window * np.log2(p.count(c) / window) for c in set(p)) for p in parts)
+
+
+def test_entropy_of_windows_equals_its_definition(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice(letters) for _ in range(n)) for letters in ("ab", "abc/+9", secret_scan.ALPHABET) for n in (20, 21, 60)]
+    texts.append("a" * 40 + "bcdefghijklmnop" + "a" * 40)
+    rows = spark.createDataFrame([(t,) for t in texts], "value string")
+    got = rows.select("value", secret_scan._peak_entropy(rows.value).alias("bits")).collect()
+    assert all(abs(r.bits - window_entropy(r.value)) < 1e-9 for r in got)
+
+
+def test_packing_does_not_depend_on_the_order_of_rows(spark):
+    rows = [(i, n % 900 + 1) for i, n in enumerate(range(0, 40_000, 7))]
+    packed = [{tuple(r) for r in packing.pack_documents(spark.createDataFrame(some, "doc_id long, n_tokens long")).collect()}
+              for some in (rows, rows[::-1])]
+    assert packed[0] == packed[1]
