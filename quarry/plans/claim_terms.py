@@ -1,4 +1,4 @@
-"""Claim loss explained by chosen factors and by products of continuous columns."""
+"""Claim factors: how they and products of continuous columns explain loss, and how they relate to each other."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import encode
+from quarry.operators.association import pair_association
 from quarry.operators.linear import Design, coefficient_table, level_flags
 from quarry.operators.lookup import collect_bounded
 from quarry.operators.orthogonal import fit_orthogonal
 from quarry.plans.claims import LUMP_AT_MOST, OTHER, claims
+from quarry.sources.tables import CLAIM_FACTORS
 
 # The largest claim, left out of the model.
 EXTREME_LOSS = 121012.25
@@ -64,3 +66,8 @@ def interaction_model(spark: SparkSession, base: str) -> DataFrame:
     rows = claims(spark, base).filter(F.col("loss") != EXTREME_LOSS).select(F.col("loss").alias("_y"), *factors, *numerics)
     rows, levels = lumped_factors(rows, factors)
     return coefficient_table(spark, fit_orthogonal(rows, product_design(levels, numerics)))
+
+
+def factor_association(spark: SparkSession, base: str) -> DataFrame:
+    """Cramér's V of every pair of the 116 claim factors, to find those that say the same."""
+    return pair_association(claims(spark, base), CLAIM_FACTORS)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import array_median, array_sum, present_values, uniform_hash
 from quarry.operators import encode
+from quarry.operators.drift import column_drift
 from quarry.operators.lookup import collect_bounded
 from quarry.operators.rank import rank_in_groups
 from quarry.operators.stats import exact_auc, exact_quantiles
@@ -611,3 +612,13 @@ SELECT sk_id_curr, sum(target) / 6.0 AS p FROM d WHERE rk <= 6 GROUP BY sk_id_cu
 
 
 KNN_CLASSIFIER_SQL = _knn_sql()
+
+
+# ---------------------------------------------------------------------------
+# Drift between training and test applicants
+# ---------------------------------------------------------------------------
+
+def train_test_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Population stability index of every applicant column, whatever columns the table has."""
+    applications = spark.read.parquet(f"{base.rstrip('/')}/applications.parquet")
+    return column_drift(applications, F.col("target").isin(0, 1), F.col("target") == -1, ["sk_id_curr", "target"])

@@ -1,4 +1,4 @@
-"""Rental-market jobs: what comparable listings cost, and what a manager had posted before.
+"""Rental-market jobs: what comparable listings cost, what a manager had posted before, what amenities are worth.
 
 Every function takes ``(spark, base_dir)`` and counts a repeated listing once.
 Each ``*_SQL`` constant states the same result in DuckDB SQL.
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators.history import earlier_totals
 from quarry.operators.nearest import nearest_points
+from quarry.operators.rank import rank_in_groups
+from quarry.plans.listings import synonym_multi_hot
+from quarry.session import checkpoint
 from quarry.sources import ingest
 
 COMPARED = 10
@@ -96,3 +99,53 @@ FROM timed WINDOW
     before AS (PARTITION BY manager_id ORDER BY created RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING),
     week AS (PARTITION BY manager_id ORDER BY created RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 SECOND PRECEDING),
     same_size AS (PARTITION BY manager_id, bedrooms ORDER BY created RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING)"""
+
+
+def amenity_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Rent and interest of listings with and without each amenity, per number of bedrooms.
+
+    Listings are ranked by price once per number of bedrooms. The listings
+    without an amenity are those ranks that its own listings leave free, so
+    their median is found by counting, and no listing is repeated for the
+    amenities it lacks.
+    """
+    high, labelled = (F.col("interest_level") == "high").cast("long"), F.col("interest_level").isNotNull().cast("long")
+    listings = ingest.listings(spark, base).select("listing_id", "bedrooms", "price", F.coalesce(high, F.lit(0)).alias("high"), labelled.alias("labelled"))
+    ranked = checkpoint(rank_in_groups(listings, ["bedrooms"], ["price", "listing_id"], "place", size_col="n_all"))
+    everyone = ranked.groupBy("bedrooms").agg(F.sum("high").alias("all_high"), F.sum("labelled").alias("all_labelled"))
+    named = synonym_multi_hot(spark, base).select("listing_id", F.explode("names").alias("amenity"))
+    having = rank_in_groups(named.join(ranked, "listing_id"), ["amenity", "bedrooms"], ["place"], "k", size_col="n_with")
+    n_without = F.col("n_all") - F.col("n_with")
+    # Free ranks below the k-th rank taken; the free rank with number r follows all taken ones with fewer below them.
+    free_below = F.col("place") - F.col("k")
+
+    def middles(n: Column) -> list[Column]:
+        return [F.floor((n + 1) / 2), F.floor(n / 2) + 1]
+
+    found = having.groupBy("amenity", "bedrooms", "n_with", "n_all").agg(
+        F.avg(F.when(F.col("k") == middles(F.col("n_with"))[0], F.col("price"))).alias("low"),
+        F.avg(F.when(F.col("k") == middles(F.col("n_with"))[1], F.col("price"))).alias("high_price"),
+        *[F.count_if(free_below < r).alias(f"skip_{i}") for i, r in enumerate(middles(n_without))],
+        F.sum("high").alias("high"), F.sum("labelled").alias("labelled"))
+    places = F.explode(F.array(*[r + F.col(f"skip_{i}") for i, r in enumerate(middles(n_without))])).alias("place")
+    without = found.filter(n_without > 0).select("amenity", "bedrooms", places).join(
+        ranked.select("bedrooms", "place", "price"), ["bedrooms", "place"]).groupBy("amenity", "bedrooms").agg(F.avg("price").alias("price_without"))
+    rest_high, rest_labelled = F.col("all_high") - F.col("high"), F.col("all_labelled") - F.col("labelled")
+    return found.join(without, ["amenity", "bedrooms"], "left").join(everyone, "bedrooms").select(
+        "amenity", "bedrooms", "n_with", n_without.alias("n_without"), ((F.col("low") + F.col("high_price")) / 2).alias("price_with"),
+        "price_without", F.when(F.col("labelled") > 0, F.col("high") / F.col("labelled")).alias("high_with"),
+        F.when(rest_labelled > 0, rest_high / rest_labelled).alias("high_without"))
+
+
+AMENITY_EFFECT_SQL = f"""WITH {_DISTINCT},
+tags AS (SELECT listing_id, unnest(features) AS tag FROM distinct_listings),
+named AS (SELECT DISTINCT t.listing_id, s.updated_name AS amenity FROM tags t JOIN tag_synonyms s ON lower(t.tag) = lower(s.feature)),
+kinds AS (SELECT DISTINCT amenity, bedrooms FROM named JOIN distinct_listings USING (listing_id)),
+every AS (SELECT k.amenity, k.bedrooms, l.price, l.interest_level, n.listing_id IS NOT NULL AS has
+          FROM kinds k JOIN distinct_listings l USING (bedrooms)
+          LEFT JOIN named n ON n.listing_id = l.listing_id AND n.amenity = k.amenity)
+SELECT amenity, bedrooms, count(*) FILTER (has) AS n_with, count(*) FILTER (NOT has) AS n_without,
+       median(price) FILTER (has) AS price_with, median(price) FILTER (NOT has) AS price_without,
+       avg(CAST(interest_level = 'high' AS INTEGER)) FILTER (has) AS high_with,
+       avg(CAST(interest_level = 'high' AS INTEGER)) FILTER (NOT has) AS high_without
+FROM every GROUP BY amenity, bedrooms"""
