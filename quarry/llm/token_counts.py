@@ -26,7 +26,7 @@ TOKEN_LIMIT = 2048
 # Words in the shared table, and the beginnings of texts that it is learned from. They only decide how fast a
 # word is counted, never its count.
 FREQUENT_WORDS = 50_000
-SAMPLE_TEXTS = 4_000
+SAMPLE_TEXTS = 2_000
 SAMPLE_CHARACTERS = 5_000
 
 # Places in a worker's table of word lengths and in its record of words met before.

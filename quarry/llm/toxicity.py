@@ -99,31 +99,39 @@ def _pattern_votes(texts: pa.Array) -> np.ndarray:
             | (count < 10).astype(np.int64) << 2)
 
 
-def mine_entries(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Hashes of word beginnings that mark toxic texts, the strongest first up to ``MINED``."""
-    words = Words(texts, lower=True)
-    owner = words.texts_of_words()
-    # Texts that share their smallest shingle are taken for copies of one another and count once.
-    family = np.array([s[0] if len(s) else 0 for s in shingles(words, 5)], np.uint64)
-    _, family = np.unique(family, return_inverse=True)
-    entries, strength = [], []
-    totals = [max(len(np.unique(family[toxic == label])), 1) for label in (0, 1)]
-    for length in PREFIXES:
-        h = prefix_hashes(words, length)
-        some = h != 0
-        keys, at = np.unique(h[some], return_inverse=True)
-        seen = []
-        for label in (0, 1):
-            own = toxic[owner[some]] == label
-            pairs = np.unique(at[own] * np.int64(len(family) + 1) + family[owner[some]][own])
-            seen.append(np.bincount(pairs // (len(family) + 1), minlength=len(keys)))
-        # A cautious rate in toxic texts against a generous one elsewhere.
-        ratio = (seen[1] - np.sqrt(seen[1])) / totals[1] / ((seen[0] + 0.5) / totals[0])
-        good = (seen[1] >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)
-        entries.append(keys[good])
-        strength.append((ratio * seen[1])[good])
-    entries, strength = np.concatenate(entries), np.concatenate(strength)
-    return entries[np.argsort(-strength, kind="stable")[:MINED]]
+def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct (entry, family, toxic) of labelled texts; every text also gives the entry 0.
+
+    Texts that share their smallest shingle are taken for copies of one
+    another: they form a family, which counts once.
+    """
+    for batch in batches:
+        for part in slices(batch):
+            words = Words(part.column("text"), lower=True)
+            family = np.array([s[0] if len(s) else 0 for s in shingles(words, 5)], np.uint64)
+            owner = words.texts_of_words()
+            columns = [(np.zeros(len(family), np.uint64), np.arange(len(family)))]
+            columns += [(prefix_hashes(words, length), owner) for length in PREFIXES]
+            pairs = np.unique(np.concatenate([np.stack([h, of.astype(np.uint64)], axis=1) for h, of in columns]), axis=0)
+            of = pairs[:, 1].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0].view(np.int64)), pa.array(family[of].view(np.int64)),
+                                              part.column("toxic").take(pa.array(of))], ["entry", "family", "toxic"])
+
+
+def mine_entries(learned: DataFrame) -> np.ndarray:
+    """Hashes of word beginnings that mark toxic texts of (text, toxic), the strongest up to ``MINED``."""
+    seen = learned.mapInArrow(_beginnings, "entry long, family long, toxic int").distinct().groupBy("entry").agg(
+        *[F.count_if(F.col("toxic") == label).alias(f"seen_{label}") for label in (0, 1)])
+    seen = checkpoint(seen)
+    totals = seen.filter("entry = 0").first()
+    if totals is None:
+        return np.zeros(0, np.uint64)
+    # A cautious rate in toxic texts against a generous one elsewhere.
+    ratio = ((F.col("seen_1") - F.sqrt("seen_1")) / max(totals["seen_1"], 1)
+             / ((F.col("seen_0") + 0.5) / max(totals["seen_0"], 1)))
+    found = seen.filter((F.col("entry") != 0) & (F.col("seen_1") >= LEAST_TEXTS) & (ratio >= LEAST_RATIO)) \
+        .orderBy((ratio * F.col("seen_1")).desc(), "entry").limit(MINED).collect()
+    return np.array([r["entry"] for r in found], np.int64).view(np.uint64)
 
 
 class LabelModel:
@@ -215,15 +223,15 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
     drawn = [r for label in (0, 1) for r in labelled.filter((F.col("toxic") == label) & F.col("doc_id").isNotNull())
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(ROWS_PER_CLASS).collect()]
     sample = spark.createDataFrame(drawn, "doc_id long, toxic int")
-    learned = texts.join(F.broadcast(sample), "doc_id").select("text", "toxic").toArrow()
-    learned_texts = learned["text"].combine_chunks()
-    toxic = learned["toxic"].to_numpy().astype(np.int64)
-
-    lexicon = Lexicon(mine_entries(learned_texts, toxic))
+    lexicon = Lexicon(mine_entries(texts.join(F.broadcast(sample), "doc_id").select("text", "toxic")))
     hits = checkpoint(texts.mapInArrow(_hit_table(spark.sparkContext.broadcast(lexicon)),
                                        "doc_id long, hits array<int>, votes long"))
     patterns = hits.groupBy("votes").count().collect()
-    row, entry, votes = lexicon.hits(learned_texts)
+    # Of the labelled texts only their hits and votes reach the driver.
+    learned = hits.join(F.broadcast(sample), "doc_id").select("hits", "votes", "toxic").toArrow().combine_chunks()
+    toxic, votes = (learned[c].to_numpy().astype(np.int64) for c in ("toxic", "votes"))
+    own = pa.concat_arrays(learned["hits"].chunks) if learned.num_rows else pa.array([], pa.list_(pa.int32()))
+    row, entry = np.repeat(np.arange(len(own)), np.diff(own.offsets.to_numpy())), own.flatten().to_numpy().astype(np.int64)
     known = np.zeros((2, 1 << VOTERS))
     np.add.at(known, (toxic, votes), 1)
     model = LabelModel(np.array([r["votes"] for r in patterns], np.int64).reshape(-1),
