@@ -622,3 +622,42 @@ def train_test_drift(spark: SparkSession, base: str) -> DataFrame:
     """Population stability index of every applicant column, whatever columns the table has."""
     applications = spark.read.parquet(f"{base.rstrip('/')}/applications.parquet")
     return column_drift(applications, F.col("target").isin(0, 1), F.col("target") == -1, ["sk_id_curr", "target"])
+
+
+# ---------------------------------------------------------------------------
+# Credit history
+# ---------------------------------------------------------------------------
+
+def credit_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per applicant: earlier applications, refusals and how much was granted, open outside credits and their debt.
+
+    Each child table is reduced to one row per applicant before it is joined.
+    """
+    both = F.col("amt_credit").isNotNull() & F.col("amt_application").isNotNull()
+    asked = F.sum(F.when(both, F.col("amt_application")))
+    earlier = read_table(spark, base, "prev_applications").groupBy("sk_id_curr").agg(
+        F.count(F.lit(1)).alias("n_prev"), F.count_if(F.col("name_contract_status") == "Refused").alias("n_refused"),
+        F.max_by("name_contract_status", F.struct("days_decision", "sk_id_prev")).alias("last_status"),
+        F.when(asked != 0, F.sum(F.when(both, F.col("amt_credit"))) / asked).alias("granted_ratio"))
+    active = F.col("credit_active") == "Active"
+    outside = read_table(spark, base, "bureau").groupBy("sk_id_curr").agg(
+        F.count_if(active).alias("n_active"), F.sum(F.when(active, F.col("amt_credit_sum_debt"))).alias("active_debt"),
+        (-F.max("days_credit")).alias("days_since_credit"))
+    joined = read_table(spark, base, "applications").select("sk_id_curr", "amt_income_total").join(
+        earlier, "sk_id_curr", "left").join(outside, "sk_id_curr", "left").na.fill(0, ["n_prev", "n_refused", "n_active", "active_debt"])
+    return joined.select("sk_id_curr", "n_prev", "n_refused", "last_status", "granted_ratio", "n_active", "active_debt", "days_since_credit",
+                         F.when(F.col("amt_income_total") != 0, F.col("active_debt") / F.col("amt_income_total")).alias("debt_to_income"))
+
+
+CREDIT_HISTORY_SQL = """WITH p AS (
+    SELECT sk_id_curr, count(*) AS n_prev, count(*) FILTER (name_contract_status = 'Refused') AS n_refused,
+           last(name_contract_status ORDER BY days_decision, sk_id_prev) AS last_status,
+           sum(amt_credit) FILTER (amt_application IS NOT NULL) / nullif(sum(amt_application) FILTER (amt_credit IS NOT NULL), 0) AS granted_ratio
+    FROM prev_applications GROUP BY sk_id_curr),
+b AS (SELECT sk_id_curr, count(*) FILTER (credit_active = 'Active') AS n_active,
+             sum(amt_credit_sum_debt) FILTER (credit_active = 'Active') AS active_debt, -max(days_credit) AS days_since_credit
+      FROM bureau GROUP BY sk_id_curr)
+SELECT sk_id_curr, coalesce(n_prev, 0) AS n_prev, coalesce(n_refused, 0) AS n_refused, last_status, granted_ratio,
+       coalesce(n_active, 0) AS n_active, coalesce(active_debt, 0) AS active_debt, days_since_credit,
+       coalesce(active_debt, 0) / nullif(amt_income_total, 0) AS debt_to_income
+FROM applications LEFT JOIN p USING (sk_id_curr) LEFT JOIN b USING (sk_id_curr)"""

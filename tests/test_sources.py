@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import types as T
 
+from quarry.sources.question_files import read_questions, write_csv
 from quarry.sources.column_json import read_column_json
 from quarry.sources.tables import LISTINGS, read_table
 from quarry.sources.vectors import parse_vector_lines
@@ -53,3 +54,13 @@ def test_vector_lines_validity(spark):
                                    ("s", 4, "d 1 nan 3")], "source string, line_no bigint, line string")
     got = {r["word"]: r["valid"] for r in parse_vector_lines(lines, width=3).collect()}
     assert got == {"3": False, "a": False, "b": False, "c": True, "d": False}
+
+
+def test_questions_come_back_from_csv_exactly(spark, tmp_path):
+    # Made-up texts with everything that CSV can damage.
+    texts = ['say "hi", ok', ' \t lead and trail \n', "a\r\nb\rc", '""', "", ",", "\\", '\\"', "é漢\u00a0\u200b😀", '"\n"', "null", "#x", "'"]
+    train = [(f"a{i}", t, i % 2) for i, t in enumerate(texts)] + [("none", "no label", None)]
+    write_csv(spark.createDataFrame(train, "qid string, question_text string, target int"), str(tmp_path / "train"))
+    write_csv(spark.createDataFrame([(t, f"b{i}") for i, t in enumerate(texts)], "question_text string, qid string"), str(tmp_path / "test"))
+    got = read_questions(spark, str(tmp_path / "train"), str(tmp_path / "test")).collect()
+    assert {tuple(r) for r in got} == {(*r, "test" if r[2] is None else "train") for r in train} | {(f"b{i}", t, None, "test") for i, t in enumerate(texts)}
