@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.lookup import checked_broadcast
+
 CLASSES = ["high", "medium", "low"]
 
 
@@ -31,7 +33,7 @@ def leave_one_out_shares(labelled: DataFrame, key: str, fallback: dict[str, floa
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(label) == c).alias(f"_s_{c}") for c in CLASSES],
     )
-    out = labelled.join(sums, key, "left")
+    out = labelled.join(checked_broadcast(sums), key, "left")
     others = F.col("_n") - 1
     for c in CLASSES:
         own = F.when(F.col(label) == c, 1).otherwise(0)

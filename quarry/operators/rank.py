@@ -55,7 +55,7 @@ def rank_in_groups(df: DataFrame, groups: list[str], order: list, rank_col: str
     """
     ranked = global_rank(df, [*groups, *order], "_grank")
     size = [F.count(F.lit(1)).alias(size_col)] if size_col else []
-    starts = checkpoint(ranked.groupBy(*groups).agg(F.min("_grank").alias("_gstart"), *size))
+    starts = ranked.groupBy(*groups).agg(F.min("_grank").alias("_gstart"), *size)
     return (
         ranked.join(checked_broadcast(starts), groups)
         .withColumn(rank_col, F.col("_grank") - F.col("_gstart") + 1)

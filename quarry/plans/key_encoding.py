@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.lookup import checked_broadcast
 from quarry.operators.rank import rank_in_groups
 from quarry.session import checkpoint
 from quarry.sources import ingest
@@ -37,7 +38,7 @@ def encoded_over(listings: DataFrame, keys: list[str], priors: dict[str, float])
     weights = {"sized": 1 / (1 + F.exp(n - F.lit(EVEN_SIZE))), "fixed": F.lit(0.5)}
     values = [F.when(n == 0, F.lit(priors[c])).otherwise((1 - w) * others(c) / n + w * F.lit(priors[c])).alias(f"{c}_{name}")
               for c in ENCODED for name, w in weights.items()]
-    return listings.join(groups, keys, "left").select("listing_id", F.lit("+".join(keys)).alias("key_set"), "fold", *values)
+    return listings.join(checked_broadcast(groups), keys, "left").select("listing_id", F.lit("+".join(keys)).alias("key_set"), "fold", *values)
 
 
 def target_encode_keys(spark: SparkSession, base: str) -> DataFrame:

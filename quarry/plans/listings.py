@@ -224,17 +224,16 @@ def listing_profile_features(spark: SparkSession, base: str) -> DataFrame:
     """Per-listing ratios and counts plus its manager's and building's price profile.
 
     Profiles are computed over all listings, then the price filter keeps
-    the output rows. Profiles are joined back by key; adaptive execution
-    broadcasts them when small. Larger profiles join by shuffle, where the
-    rows of one very frequent key meet in one task.
+    the output rows. Profiles are stored and joined back by key, so the rows of
+    one very frequent key can be split over several tasks.
     """
     listings = _reused(spark, base, [
         "listing_id", "manager_id", "building_id", "bedrooms", "bathrooms", "price",
         "photos", "features", "description"])
     feats = listing_features(price_filter(listings))
     joined = (
-        feats.join(price_profile(listings, "manager_id", "mgr"), "manager_id", "left")
-        .join(price_profile(listings, "building_id", "bld"), "building_id", "left")
+        feats.join(checked_broadcast(price_profile(listings, "manager_id", "mgr")), "manager_id", "left")
+        .join(checked_broadcast(price_profile(listings, "building_id", "bld")), "building_id", "left")
     )
     return joined.select(
         "listing_id", "rooms", "cost", "price_per_bed", "price_per_bath", "n_photos", "n_tags", "n_words",
@@ -486,7 +485,7 @@ def collapse_singletons(spark: SparkSession, base: str) -> DataFrame:
     out = listings
     for key, name in [("manager_id", "manager_code"), ("building_id", "building_code")]:
         counts = listings.groupBy(key).agg(F.count(F.lit(1)).alias(f"_n_{key}"))
-        out = out.join(counts, key, "left").withColumn(
+        out = out.join(checked_broadcast(counts), key, "left").withColumn(
             name, F.when(F.col(f"_n_{key}") == 1, F.lit("-1")).otherwise(F.col(key)))
     return out.select("listing_id", "manager_code", "building_code")
 
@@ -541,7 +540,7 @@ def target_encode_apply(spark: SparkSession, base: str) -> DataFrame:
     fitted = train.groupBy("manager_id").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.avg((F.col("interest_level") == c).cast("double")).alias(f"m_{c}") for c in ENCODED_CLASSES])
-    test = listings.filter(F.col("interest_level").isNull()).join(fitted, "manager_id", "left")
+    test = listings.filter(F.col("interest_level").isNull()).join(checked_broadcast(fitted), "manager_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
     return test.select(
         "listing_id", *[smoothed(n, F.col(f"m_{c}"), F.lit(priors[c])).alias(f"enc_{c}") for c in ENCODED_CLASSES])
@@ -573,7 +572,7 @@ def out_of_fold_encoding(rows: DataFrame, key: str, label: str, classes: list[st
         *[F.count_if(F.col(label) == c).alias(f"_sf_{c}") for c in classes])
     totals = per_fold.groupBy(key).agg(
         F.sum("_nf").alias("_nt"), *[F.sum(f"_sf_{c}").alias(f"_st_{c}") for c in classes])
-    stats = per_fold.join(totals, key)
+    stats = checked_broadcast(per_fold.join(totals, key))
     joined = rows.join(stats, [key, "fold"], "left")
     n_other = F.col("_nt") - F.col("_nf")
     u = uniform_hash(id_col, seed)

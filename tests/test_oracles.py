@@ -7,10 +7,10 @@ module returns; both run over the same Parquet tables.
 import pytest
 
 from oracle import assert_same
-from quarry.plans import claims, credit, key_encoding, listings, market, questions, word_marks
+from quarry.plans import buildings, claims, credit, key_encoding, listings, market, questions, word_marks
 from quarry.streaming import market as market_stream
 
-MODULES = [listings, credit, questions, claims, market, market_stream, key_encoding, word_marks]
+MODULES = [listings, credit, questions, claims, market, market_stream, key_encoding, word_marks, buildings]
 PAIRS = [
     (m.__name__.removeprefix("quarry."), name[: -len("_SQL")].lower())
     for m in MODULES for name in dir(m)
