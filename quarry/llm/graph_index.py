@@ -9,6 +9,7 @@ a search enters at the top and carries its best hits down.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 DEGREE = 16
 BATCH = 512
@@ -21,7 +22,7 @@ class GraphIndex:
         self.x = vectors
         n = len(vectors)
         draw = np.random.default_rng(seed).random(n)
-        level = np.minimum((-np.log(np.maximum(draw, 1e-12)) / np.log(DEGREE)).astype(int), 4)
+        self.level = level = np.minimum((-np.log(np.maximum(draw, 1e-12)) / np.log(DEGREE)).astype(int), 4)
         order = np.argsort(-level, kind="stable")
         self.links = [np.full((n, DEGREE), -1, np.int32) for _ in range(int(level.max(initial=0)) + 1)]
         self.entry = order[:1]
@@ -35,6 +36,29 @@ class GraphIndex:
                     self._insert(members, depth, empty=done == 0)
             done += len(batch)
 
+    def neighbours(self) -> pa.ListArray:
+        """The links of every vector as one list: ``DEGREE`` places for each of its levels, from 0 up."""
+        starts = np.concatenate([[0], np.cumsum((self.level + 1) * DEGREE)])
+        flat = np.empty(starts[-1], np.int32)
+        for depth, links in enumerate(self.links):
+            rows = np.flatnonzero(self.level >= depth)
+            flat[starts[rows][:, None] + depth * DEGREE + np.arange(DEGREE)] = links[rows]
+        return pa.ListArray.from_arrays(starts.astype(np.int32), flat)
+
+    @classmethod
+    def restored(cls, vectors: np.ndarray, neighbours: pa.ListArray) -> GraphIndex:
+        """The index of ``vectors`` that gave ``neighbours``."""
+        index = cls.__new__(cls)
+        starts, flat = neighbours.offsets.to_numpy(), neighbours.values.to_numpy()
+        index.x, index.level, index.links = vectors, np.diff(starts) // DEGREE - 1, []
+        for depth in range(int(index.level.max()) + 1):
+            rows = np.flatnonzero(index.level >= depth)
+            links = np.full((len(vectors), DEGREE), -1, np.int32)
+            links[rows] = flat[starts[rows][:, None] + depth * DEGREE + np.arange(DEGREE)]
+            index.links.append(links)
+        index.entry = np.flatnonzero(index.level == index.level.max())[:1]
+        return index
+
     def _insert(self, batch: np.ndarray, depth: int, empty: bool) -> None:
         q = self.x[batch]
         near = q @ q.T

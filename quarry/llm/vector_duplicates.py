@@ -1,14 +1,16 @@
 """Near-duplicate embeddings with one navigable graph per shard.
 
-Vectors are dealt to shards by a hash of their id. Each task indexes one shard
-as a hierarchical navigable small-world graph and searches it for one block
-of all vectors, so every vector meets every shard, and both sides of a task
-are bounded. Some vectors of a block are compared with the whole shard, until
-enough of them have links to others; the search beam for the rest is widened
-until it would have found those links too. Hits lead to clusters of the shard whose members are then compared
-exactly in double precision, so links are counted in full even where a vector
-has more near copies than the beam is wide. Counts and one link per touched
-group leave the task, never all pairs.
+Vectors are dealt to shards by a hash. One task per shard indexes it as a
+hierarchical navigable small-world graph, and the graph is stored beside the
+vectors. The same task audits the search: it plants queries at the link cosine
+from members of the shard, compares them with the whole shard, and widens the
+beam until it finds nearly all their links. An audit so costs the same however
+rare links are among the data.
+
+Then every block of vectors is searched in every shard. Hits lead to clusters
+of the shard whose members are compared exactly in double precision, so links
+are counted in full even where a vector has more near copies than the beam is
+wide. Counts and one link per touched group leave the task, never all pairs.
 """
 
 from __future__ import annotations
@@ -32,9 +34,8 @@ BLOCK_ROWS = 100_000
 LEAST_SHARDS = 6
 
 FIRST_BEAM = 8
-# Vectors with links to others that an audit looks for, and vectors that it draws at a time.
+# Queries that the audit of a shard plants, and the share of their links that a search must find.
 AUDITED = 256
-DRAWN = 512
 AUDIT_RECALL = 0.99
 
 # Members of a shard that graph edges of this cosine connect are verified together.
@@ -42,6 +43,11 @@ AUDIT_RECALL = 0.99
 CLUSTER_COSINE = 0.62
 CELLS = 4_000_000
 
+# An indexed vector: its place in the shard, graph links, cluster, the smallest vec_id of the group that
+# links inside the shard connect it with, and the beam that the shard's audit asks for.
+INDEXED = ("width int, shard long, place int, vec_id long, twin long, embedding array<double>, "
+           "near array<int>, cluster int, low long, beam int")
+
 
 def group_labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Smallest reachable index for each of ``size`` nodes with edges a-b."""
@@ -62,73 +68,84 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks()
     values = flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     x = values.reshape(len(flat), -1)
+    # Squares of very small or large components would leave the range of doubles.
+    x = x / np.abs(x).max(axis=1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _hits(index: GraphIndex, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query row, index row) of everything in the beams above the link cosine, with a small margin."""
+    """(query row, index row) of everything in the beams above the link cosine, with a small margin.
+
+    A beam as wide as the index is a comparison with all of it.
+    """
     rows, cols = [], []
     step = 512
+    everything = np.arange(len(index.x))[None, :]
     for begin in range(0, len(queries), step):
-        ids, sims = index.search(queries[begin:begin + step], beam)
+        part = queries[begin:begin + step]
+        if beam < len(index.x):
+            ids, sims = index.search(part, beam)
+        else:
+            ids, sims = np.repeat(everything, len(part), axis=0), part @ index.x.T
         r, c = np.nonzero(sims >= LINK_COSINE - 1e-4)
         rows.append(r + begin)
         cols.append(ids[r, c])
     return np.concatenate(rows), np.concatenate(cols)
 
 
-def _linked_clusters(index: GraphIndex, cluster: np.ndarray, x_id: np.ndarray,
-                     queries: np.ndarray, q_id: np.ndarray) -> np.ndarray:
-    """The clusters that hold links of each query, as sorted values cluster * len(queries) + query row.
+def planted_queries(x: np.ndarray, cosine: float, rng: np.random.Generator) -> np.ndarray:
+    """One unit vector per row of ``x`` (unit length), at the given cosine in a random direction."""
+    away = rng.normal(size=x.shape)
+    away -= np.einsum("nd,nd->n", away, x)[:, None] * x
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-9)
+    out = cosine * x + math.sqrt(1 - cosine ** 2) * away
+    return (out / np.linalg.norm(out, axis=1, keepdims=True)).astype(np.float32)
 
-    Queries are drawn and compared with all of ``index`` until ``AUDITED`` of
-    them have links to other vectors. The others are searched with a beam that
-    leads to nearly all links of the drawn ones.
-    """
+
+def needed_beam(index: GraphIndex, cluster: np.ndarray) -> int:
+    """The beam that leads to the clusters of nearly all links of queries planted near members."""
+    rng = np.random.default_rng(1)
+    queries = planted_queries(index.x[rng.permutation(len(index.x))[:AUDITED]], LINK_COSINE + 1e-3, rng)
     n = np.int64(len(queries))
-    order = np.random.default_rng(1).permutation(len(queries))
-    links = np.zeros(len(queries), np.int64)
-    known, counts = [], []
-    drawn = 0
-    while drawn < n and np.count_nonzero(links) < AUDITED:
-        rows = order[drawn:drawn + DRAWN]
-        drawn += len(rows)
-        for begin in range(0, len(index.x), 16_384):
-            r, c = np.nonzero(queries[rows] @ index.x[begin:begin + 16_384].T >= LINK_COSINE - 1e-4)
-            other = q_id[rows[r]] != x_id[c + begin]
-            r, c = rows[r[other]], c[other] + begin
-            links += np.bincount(r, minlength=len(queries))
-            keys, count = np.unique(cluster[c] * n + r, return_counts=True)
-            known.append(keys)
-            counts.append(count)
-    known, counts = np.concatenate(known), np.concatenate(counts)
-    rest = order[drawn:]
-    if not len(rest):
-        return np.unique(known)
-
-    def search(rows: np.ndarray, beam: int) -> np.ndarray:
-        row, col = _hits(index, queries[rows], beam)
-        return np.unique(cluster[col] * n + rows[row])
-
-    linked = np.flatnonzero(links)
+    known, links = [], []
+    for begin in range(0, len(index.x), 16_384):
+        r, c = np.nonzero(queries @ index.x[begin:begin + 16_384].T >= LINK_COSINE)
+        keys, count = np.unique(cluster[c + begin] * n + r, return_counts=True)
+        known.append(keys)
+        links.append(count)
+    known, links = np.concatenate(known), np.concatenate(links)
+    total = np.bincount(known % n, links, minlength=n)
     beam = FIRST_BEAM
-    while len(linked) and beam < len(index.x):
-        found = np.isin(known, search(linked, beam))
-        reached = np.bincount(known[found] % n, counts[found], minlength=len(queries))
-        if (reached[linked] / links[linked]).mean() >= AUDIT_RECALL:
+    while beam < len(index.x):
+        row, col = _hits(index, queries, beam)
+        found = np.isin(known, cluster[col] * n + row)
+        if (np.bincount(known[found] % n, links[found], minlength=n) / np.maximum(total, 1)).mean() >= AUDIT_RECALL:
             break
         beam *= 2
-    return np.unique(np.concatenate([known, search(rest, beam)]))
+    return min(beam, len(index.x))
 
 
-def _link_block(shard: pa.Table, block: pa.Table) -> pa.Table:
-    """Links of a block of vectors to a shard: (vec_id, links, touched group)."""
-    empty = pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()),
-                      "other": pa.array([], pa.int64())})
-    if not len(shard) or not len(block):
-        return empty
-    x, q = _matrix(shard["embedding"]), _matrix(block["embedding"])
-    x_id, q_id = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy()
+def _inner_groups(x: np.ndarray, ids: np.ndarray, cluster: np.ndarray) -> np.ndarray:
+    """Smallest id among the members that links inside a cluster connect each vector with."""
+    low = ids.copy()
+    members = np.argsort(cluster, kind="stable")
+    _, start, count = np.unique(cluster[members], return_index=True, return_counts=True)
+    for begin, size in zip(start[count > 1], count[count > 1]):
+        own = members[begin:begin + size]
+        group = np.arange(size)
+        step = max(1, CELLS // size)
+        for s in range(0, size, step):
+            r, k = np.nonzero(x[own[s:s + step]] @ x[own].T >= LINK_COSINE)
+            group = group[group_labels(size, np.concatenate([group, group[r + s]]), np.concatenate([np.arange(size), group[k]]))]
+        least = np.full(size, np.iinfo(np.int64).max)
+        np.minimum.at(least, group, ids[own])
+        low[own] = least[group]
+    return low
+
+
+def _index_shard(rows: pa.Table) -> pa.Table:
+    """The vectors of one shard as rows of ``INDEXED``."""
+    x, ids = _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
     index = GraphIndex(x.astype(np.float32))
     near = index.links[0]
     a, b = np.repeat(np.arange(len(x)), near.shape[1]), near.ravel()
@@ -136,71 +153,83 @@ def _link_block(shard: pa.Table, block: pa.Table) -> pa.Table:
     close = np.concatenate([np.einsum("nd,nd->n", index.x[a[i:i + 100_000]], index.x[b[i:i + 100_000]])
                             for i in range(0, len(a), 100_000)] or [np.zeros(0)]) >= CLUSTER_COSINE
     cluster = group_labels(len(x), a[close], b[close])
+    return pa.table({
+        "width": rows["width"], "shard": rows["shard"], "place": np.arange(len(x), dtype=np.int32), "vec_id": ids,
+        "twin": rows["twin"], "embedding": rows["embedding"], "near": index.neighbours(), "cluster": cluster.astype(np.int32),
+        "low": _inner_groups(x, ids, cluster), "beam": np.full(len(x), needed_beam(index, cluster), np.int32)})
 
-    meets = _linked_clusters(index, cluster, x_id, q.astype(np.float32), q_id)
+
+def _link_block(shard: pa.Table, block: pa.Table) -> pa.Table:
+    """Links of a block of vectors to an indexed shard: (vec_id, twin, links, touched group)."""
+    names = ["vec_id", "twin", "links", "other"]
+    empty = pa.table({c: pa.array([], pa.int64()) for c in names})
+    if not len(shard) or not len(block):
+        return empty
+    shard = shard.take(np.argsort(shard["place"].to_numpy()))
+    x, q = _matrix(shard["embedding"]), _matrix(block["embedding"])
+    x_id, q_id, q_twin = shard["vec_id"].to_numpy(), block["vec_id"].to_numpy(), block["twin"].to_numpy()
+    cluster, low = shard["cluster"].to_numpy().astype(np.int64), shard["low"].to_numpy()
+    index = GraphIndex.restored(x.astype(np.float32), shard["near"].combine_chunks())
+
+    row, col = _hits(index, q.astype(np.float32), shard["beam"][0].as_py())
+    # A vector that only meets itself has nothing to compare.
+    useful = (q_id[row] != x_id[col]) | (np.bincount(cluster, minlength=len(x))[cluster[col]] > 1)
+    meets = np.unique(cluster[col[useful]] * np.int64(len(q)) + row[useful])
     meets_cluster, meets_row = meets // len(q), meets % len(q)
     members = np.argsort(cluster, kind="stable")
-    bounds = np.searchsorted(cluster[members], [meets_cluster, meets_cluster + 1])
+    met, first = np.unique(meets_cluster, return_index=True)
+    begins, ends = np.searchsorted(cluster[members], [met, met + 1])
     out = []
-    for c in np.unique(meets_cluster):
-        i = np.searchsorted(meets_cluster, c)
-        own = members[bounds[0][i]:bounds[1][i]]
-        searching = meets_row[meets_cluster == c]
+    for begin, end, at, after in zip(begins, ends, first, [*first[1:], len(meets)]):
+        own, searching = members[begin:end], meets_row[at:after]
         step = max(1, CELLS // len(own))
-        # Groups of members that links inside the shard already connect.
-        inside = [np.nonzero(x[own[s:s + step]] @ x[own].T >= LINK_COSINE) for s in range(0, len(own), step)]
-        group = np.arange(len(own))
-        for s, (r, k) in zip(range(0, len(own), step), inside):
-            group = group[group_labels(len(own), np.concatenate([group, r + s]), np.concatenate([np.arange(len(own)), k]))]
-        low = np.full(len(own), np.iinfo(np.int64).max)
-        np.minimum.at(low, group, x_id[own])
         for s in range(0, len(searching), step):
             rows = searching[s:s + step]
             r, k = np.nonzero(q[rows] @ x[own].T >= LINK_COSINE)
             other = q_id[rows[r]] != x_id[own[k]]
             r, k = r[other], k[other]
-            pair = np.unique(np.stack([r, low[group[k]]]), axis=1)
-            first = np.r_[True, pair[0][1:] != pair[0][:-1]] if pair.shape[1] else np.zeros(0, bool)
-            links = np.where(first, np.bincount(r, minlength=len(rows))[pair[0]], 0)
-            out.append(np.stack([q_id[rows[pair[0]]], links, pair[1]]))
-    if not out:
-        return empty
-    ids, links, other = np.concatenate(out, axis=1).astype(np.int64)
-    return pa.table({"vec_id": ids, "links": links, "other": other})
+            pair = np.unique(np.stack([r, low[own[k]]]), axis=1)
+            new = np.r_[True, pair[0][1:] != pair[0][:-1]] if pair.shape[1] else np.zeros(0, bool)
+            links = np.where(new, np.bincount(r, minlength=len(rows))[pair[0]], 0)
+            out.append(np.stack([q_id[rows[pair[0]]], q_twin[rows[pair[0]]], links, pair[1]]))
+    return pa.table(dict(zip(names, np.concatenate(out, axis=1).astype(np.int64)))) if out else empty
 
 
 def vector_duplicates(vectors: DataFrame) -> DataFrame:
     """Link vectors (vec_id long, embedding array) with a cosine of at least 0.9.
 
-    Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked
-    directly), ``component_id`` (smallest vec_id reachable) and ``kept`` (it is
-    its own component_id). Null, empty and zero vectors and those with null or
-    non-finite components link with nothing; vectors only link with others of
-    their length. A null vec_id has no component and is kept. Further columns
-    are ignored.
+    Returns one row per input row: ``vec_id``, ``n_links`` (vectors with another
+    vec_id that it links to; a repeated row counts once), ``component_id``
+    (smallest vec_id reachable) and ``kept`` (it is its own component_id). Null,
+    empty and zero vectors and those with null or non-finite components link
+    with nothing; vectors only link with others of their length. Different
+    vectors may share a vec_id; each has its own links, and they are in one
+    component. A null vec_id has no component and is kept. Further columns are
+    ignored.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
-                          F.col("embedding").cast("array<double>").alias("embedding"))
+                          F.col("embedding").cast("array<double>").alias("embedding")).withColumn("twin", F.xxhash64("embedding"))
     usable = rows.filter(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("embedding", lambda v: v != 0))
     count = usable.count()
     shards, blocks = max(LEAST_SHARDS, math.ceil(count / SHARD_ROWS)), max(1, math.ceil(count / BLOCK_ROWS))
-    width = F.size("embedding").alias("width")
-    sharded = usable.select(
-        "*", width, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"),
-        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    blocked = usable.select(
-        "*", width, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
+    single = usable.groupBy("vec_id", "twin").agg(F.first("embedding").alias("embedding"))
+    sharded = single.select("*", F.size("embedding").alias("width"), F.pmod(F.xxhash64("vec_id", "twin"), F.lit(shards)).alias("shard"))
+    index = checkpoint(sharded.groupBy("width", "shard").applyInArrow(_index_shard, INDEXED))
+    searched = index.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    searching = index.select(
+        "width", "vec_id", "twin", "embedding",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
+        F.pmod(F.xxhash64("vec_id", "twin", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
     keys = ["width", "shard", "block"]
-    links = checkpoint(sharded.groupBy(*keys).cogroup(blocked.groupBy(*keys)).applyInArrow(
-        _link_block, "vec_id long, links long, other long"))
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
+    links = checkpoint(searched.groupBy(*keys).cogroup(searching.groupBy(*keys)).applyInArrow(
+        _link_block, "vec_id long, twin long, links long, other long"))
+    counts = links.groupBy("vec_id", "twin").agg(F.sum("links").alias("n_links"))
     groups = connected_components(links.select("vec_id", "other")).withColumnRenamed("node", "vec_id")
     component = F.coalesce("component", "vec_id")
-    return (rows.select("vec_id").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
+    return (rows.select("vec_id", "twin").join(counts, ["vec_id", "twin"], "left").join(groups, "vec_id", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
                     F.coalesce(F.col("vec_id") == component, F.lit(True)).alias("kept")))
 

@@ -2,7 +2,6 @@
 
 import brute
 import numpy as np
-import pyarrow as pa
 
 from quarry.llm import vector_duplicates as module
 from quarry.llm.components import connected_components
@@ -22,27 +21,49 @@ def test_links_equal_the_full_matrix(spark):
     assert vector_duplicates(frame.filter("false")).count() == 0
 
 
+def test_repeated_ids_and_tiny_vectors(spark):
+    one, other = [3.0, 1.0, 0.0], [3.0, 1.1, 0.0]
+    rows = [(1, one), (1, one), (2, other), (3, [0.0, 0.0, 1e-200]), (4, [0.0, 0.0, 1e200]), (5, one), (5, [0.0, -1.0, 0.0])]
+    got = vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [
+        (1, 2, 1), (1, 2, 1), (2, 2, 1), (3, 1, 3), (4, 1, 3), (5, 0, 1), (5, 2, 1)]
+
+
+def test_many_shards_and_blocks_with_rare_links(spark, monkeypatch):
+    monkeypatch.setattr(module, "SHARD_ROWS", 150)
+    monkeypatch.setattr(module, "BLOCK_ROWS", 700)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(2000, 24))
+    x[1980:] = x[:20] + 0.1 * rng.normal(size=(20, 24))
+    rows = {i: v.tolist() for i, v in enumerate(x)}
+    frame = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates(frame).collect()}
+    assert got == brute.vector_links(rows)
+
+
+def test_stored_graph_is_the_same():
+    x = np.random.default_rng(5).normal(size=(400, 8)).astype(np.float32)
+    index = GraphIndex(x / np.linalg.norm(x, axis=1, keepdims=True))
+    again = GraphIndex.restored(index.x, index.neighbours())
+    assert all((a == b).all() for a, b in zip(index.search(index.x[:50], 16), again.search(index.x[:50], 16)))
+
+
 class NarrowIndex(GraphIndex):
-    """Finds only the nearest vector, and no neighbours of it, until the beam is wide."""
+    """Finds nothing until the beam is wide."""
 
     def __init__(self, vectors):
         self.x = vectors
-        self.links = [np.full((len(vectors), 1), -1)]
 
     def search(self, queries, beam, depth=0):
         sims = queries @ self.x.T
-        ids = np.argsort(-sims, axis=1)[:, :beam if beam >= 32 else 1]
-        return ids, np.take_along_axis(sims, ids, 1)
-
-
-def test_beam_widens_until_links_to_other_vectors_are_found(monkeypatch):
-    rng = np.random.default_rng(4)
-    one = rng.normal(size=(700, 32))
-    x = np.concatenate([one, one + 0.05 * rng.normal(size=one.shape)])
-    table = pa.table({"vec_id": np.arange(len(x)), "embedding": pa.array(x.tolist())})
-    monkeypatch.setattr(module, "GraphIndex", NarrowIndex)
-    got = module._link_block(table, table).to_pandas().groupby("vec_id").links.sum()
-    assert got.to_dict() == {i: 1 for i in range(len(x))}
+        ids = np.argsort(-sims, axis=1)[:, :beam]
+        return ids, np.take_along_axis(sims, ids, 1) if beam >= 32 else np.full(ids.shape, -2.0)
+
+
+def test_beam_widens_until_planted_links_are_found():
+    x = np.random.default_rng(4).normal(size=(700, 32)).astype(np.float32)
+    index = NarrowIndex(x / np.linalg.norm(x, axis=1, keepdims=True))
+    assert module.needed_beam(index, np.arange(len(x))) == 32
 
 
 def test_components_of_paths_stars_and_loops(spark):
