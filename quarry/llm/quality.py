@@ -101,11 +101,13 @@ def fit_quality(documents: DataFrame, ratings: DataFrame, rating: str = "quality
     """Fit on at most ``ROWS_PER_GRADE`` rated documents per grade, drawn by a hash of doc_id.
 
     Ratings are whole numbers, and each value that occurs is a grade. Null
-    ratings are ignored.
+    ratings are ignored. More than ``MOST_GRADES`` different ratings are an error.
     """
     rated = ratings.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(rating).cast("int").alias("grade")
                            ).filter("doc_id IS NOT NULL AND grade IS NOT NULL")
-    sizes = {r["grade"]: r["count"] for r in rated.groupBy("grade").count().orderBy("grade").limit(MOST_GRADES).collect()}
+    sizes = {r["grade"]: r["count"] for r in rated.groupBy("grade").count().orderBy("grade").limit(MOST_GRADES + 1).collect()}
+    if len(sizes) > MOST_GRADES:
+        raise ValueError(f"ratings have more than {MOST_GRADES} different values; merge them into fewer grades")
     grades = sorted(sizes)
     model = OrdinalModel(grades)
     drawn = [r for g in grades for r in rated.filter(F.col("grade") == g).orderBy(

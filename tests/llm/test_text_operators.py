@@ -241,6 +241,12 @@ def test_quality_orders_four_grades(spark):
     assert means == sorted(means) and means[3] - means[0] > 1.5 and 900 in got
 
 
+def test_too_many_grades_are_an_error(spark):
+    ratings = spark.createDataFrame([(i, i) for i in range(quality.MOST_GRADES + 1)], "doc_id long, quality int")
+    with pytest.raises(ValueError, match="merge them"):
+        quality.fit_quality(docs_frame(spark, [(1, "one")]), ratings)
+
+
 def test_operators_accept_empty_tables(spark):
     none = docs_frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
