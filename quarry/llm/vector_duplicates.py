@@ -1,13 +1,16 @@
 """Near-duplicate embeddings with one navigable graph per shard.
 
-Vectors are dealt to shards by a hash. One task per shard indexes it as a
-hierarchical navigable small-world graph, and the graph is stored beside the
+Vectors are dealt to shards by the nearest of some centres, which are learnt
+from a bounded sample. One task per shard indexes it as a hierarchical navigable small-world graph, and the graph is stored beside the
 vectors. The same task audits the search: it plants queries at the link cosine
 from members of the shard, compares them with the whole shard, and widens the
 beam until it finds nearly all their links. An audit so costs the same however
 rare links are among the data.
 
-Then every block of vectors is searched in every shard. Hits lead to clusters
+Then every vector is searched in the shards that may hold links of it: those
+whose centre is nearly as close as its own. How much farther a centre may be
+is measured with planted queries too. So the searches for a vector do not grow
+with the number of shards, or only slowly. Hits lead to clusters
 of the shard whose members are compared exactly in double precision, so links
 are counted in full even where a vector has more near copies than the beam is
 wide. Counts and one link per touched group leave the task, never all pairs.
@@ -16,6 +19,7 @@ wide. Counts and one link per touched group leave the task, never all pairs.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +37,18 @@ SHARD_ROWS = 50_000
 BLOCK_ROWS = 100_000
 LEAST_SHARDS = 6
 
+# Vectors for each centre, and the vectors that centres are learnt from: some for each centre, up to a bound.
+CENTRE_ROWS = 2_500
+CENTRE_SAMPLE = 40
+MOST_SAMPLED = 20_000
+PLANTED_FOR_CENTRES = 4_000
+
 FIRST_BEAM = 8
 # Queries that the audit of a shard plants, and the share of their links that a search must find.
 AUDITED = 256
 AUDIT_RECALL = 0.99
+# A beam over more than one in so many members costs more than a comparison with all of them.
+WIDEST_BEAM = 16
 
 # Members of a shard that graph edges of this cosine connect are verified together.
 # Two vectors linked to a third one have a cosine of at least 0.62.
@@ -116,13 +128,13 @@ def needed_beam(index: GraphIndex, cluster: np.ndarray) -> int:
     known, links = np.concatenate(known), np.concatenate(links)
     total = np.bincount(known % n, links, minlength=n)
     beam = FIRST_BEAM
-    while beam < len(index.x):
+    while beam * WIDEST_BEAM <= len(index.x):
         row, col = _hits(index, queries, beam)
         found = np.isin(known, cluster[col] * n + row)
         if (np.bincount(known[found] % n, links[found], minlength=n) / np.maximum(total, 1)).mean() >= AUDIT_RECALL:
-            break
+            return beam
         beam *= 2
-    return min(beam, len(index.x))
+    return len(index.x)
 
 
 def _inner_groups(x: np.ndarray, ids: np.ndarray, cluster: np.ndarray) -> np.ndarray:
@@ -143,6 +155,66 @@ def _inner_groups(x: np.ndarray, ids: np.ndarray, cluster: np.ndarray) -> np.nda
     return low
 
 
+class Centres:
+    """Centres of vectors of one length, and how much farther than the nearest one a link may lead."""
+
+    def __init__(self, sample: np.ndarray, count: int):
+        """Learn up to ``count`` centres from a sample (unit length, float32)."""
+        rng = np.random.default_rng(3)
+        self.x = sample[rng.permutation(len(sample))[:count]]
+        for _ in range(5):
+            home, sums = (sample @ self.x.T).argmax(axis=1), np.zeros_like(self.x)
+            np.add.at(sums, home, sample)
+            length = np.linalg.norm(sums, axis=1, keepdims=True)
+            self.x = np.where(length > 0, sums / np.maximum(length, 1e-9), self.x)
+        source = sample[rng.integers(len(sample), size=PLANTED_FOR_CENTRES)]
+        scores = planted_queries(source, LINK_COSINE + 1e-3, rng) @ self.x.T
+        own = scores[np.arange(len(source)), (source @ self.x.T).argmax(axis=1)]
+        self.margin = float(np.quantile(scores.max(axis=1) - own, AUDIT_RECALL)) + 1e-5
+
+    def visits(self, x: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:
+        """The nearest centre of each vector, and all centres to search near."""
+        home, counts, flat = [], [], []
+        for begin in range(0, len(x), 1_000):
+            scores = x[begin:begin + 1_000] @ self.x.T
+            near = scores >= scores.max(axis=1, keepdims=True) - self.margin
+            home.append(scores.argmax(axis=1))
+            counts.append(near.sum(axis=1))
+            flat.append(np.nonzero(near)[1])
+        starts = np.concatenate([[0], np.cumsum(np.concatenate(counts))]).astype(np.int32)
+        return np.concatenate(home), pa.ListArray.from_arrays(starts, np.concatenate(flat))
+
+
+def _learnt_centres(vectors: DataFrame, count: int) -> dict[int, Centres]:
+    """Centres for each length of vector in a sample of ``count`` rows of ``vectors``."""
+    wanted = math.ceil(count / CENTRE_ROWS)
+    if wanted < 2:
+        return {}
+    keep = max(1, count // min(MOST_SAMPLED, wanted * CENTRE_SAMPLE))
+    sample = vectors.filter(F.pmod(F.xxhash64("vec_id", "twin", F.lit(2)), F.lit(keep)) == 0).select("width", "embedding").toArrow()
+    widths = sample["width"].to_numpy()
+    return {int(w): Centres(_matrix(sample["embedding"].take(np.flatnonzero(widths == w))).astype(np.float32),
+                            math.ceil(wanted * (widths == w).mean())) for w in np.unique(widths)}
+
+
+def _with_centres(vectors: DataFrame, count: int) -> DataFrame:
+    """``vectors`` with their nearest centre (``home``) and the centres to search near (``visits``)."""
+    shared = vectors.sparkSession.sparkContext.broadcast(_learnt_centres(vectors, count))
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = batch["width"].to_numpy()
+            for w in np.unique(widths):
+                rows = pa.Table.from_batches([batch]).take(np.flatnonzero(widths == w))
+                if w in shared.value:
+                    home, visits = shared.value[w].visits(_matrix(rows["embedding"]).astype(np.float32))
+                else:
+                    home, visits = np.zeros(len(rows), np.int64), pa.array([[0]] * len(rows), pa.list_(pa.int64()))
+                yield from rows.append_column("home", pa.array(home)).append_column("visits", visits).to_batches()
+
+    return vectors.mapInArrow(route, "vec_id long, twin long, embedding array<double>, width int, home long, visits array<long>")
+
+
 def _index_shard(rows: pa.Table) -> pa.Table:
     """The vectors of one shard as rows of ``INDEXED``."""
     x, ids = _matrix(rows["embedding"]), rows["vec_id"].to_numpy()
@@ -213,16 +285,27 @@ def vector_duplicates(vectors: DataFrame) -> DataFrame:
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0)
         & F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("embedding", lambda v: v != 0))
-    count = usable.count()
-    shards, blocks = max(LEAST_SHARDS, math.ceil(count / SHARD_ROWS)), max(1, math.ceil(count / BLOCK_ROWS))
-    single = usable.groupBy("vec_id", "twin").agg(F.first("embedding").alias("embedding"))
-    sharded = single.select("*", F.size("embedding").alias("width"), F.pmod(F.xxhash64("vec_id", "twin"), F.lit(shards)).alias("shard"))
-    index = checkpoint(sharded.groupBy("width", "shard").applyInArrow(_index_shard, INDEXED))
-    searched = index.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    searching = index.select(
-        "width", "vec_id", "twin", "embedding",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"),
-        F.pmod(F.xxhash64("vec_id", "twin", F.lit(1)), F.lit(blocks)).cast("int").alias("block"))
+    single = checkpoint(usable.groupBy("vec_id", "twin").agg(F.first("embedding").alias("embedding"))
+                        .withColumn("width", F.size("embedding")))
+    routed = checkpoint(_with_centres(single, single.count()))
+    # The vectors around one centre are cut into shards, and those that visit it into blocks.
+    members = routed.groupBy("width", F.col("home").alias("centre")).agg(F.count(F.lit(1)).alias("members"))
+    visitors = routed.select("width", F.explode("visits").alias("centre")).groupBy("width", "centre").agg(F.count(F.lit(1)).alias("visitors"))
+    sizes = checkpoint(members.join(visitors, ["width", "centre"]))
+    least = math.ceil(LEAST_SHARDS / max(1, sizes.count()))
+    sizes = F.broadcast(sizes.select(
+        "width", "centre", F.greatest(F.lit(least), F.ceil(F.col("members") / SHARD_ROWS)).cast("long").alias("shards"),
+        F.ceil(F.col("visitors") / BLOCK_ROWS).cast("long").alias("blocks")))
+    shard = F.shiftleft("centre", 24)
+    index = checkpoint(routed.withColumnRenamed("home", "centre").join(sizes, ["width", "centre"]).select(
+        "vec_id", "twin", "embedding", "width", (shard + F.pmod(F.xxhash64("vec_id", "twin"), "shards")).alias("shard"))
+        .groupBy("width", "shard").applyInArrow(_index_shard, INDEXED))
+    searched = index.withColumn("centre", F.shiftright("shard", 24)).join(sizes, ["width", "centre"]).select(
+        *index.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    searching = routed.select("width", "vec_id", "twin", "embedding", F.explode("visits").alias("centre")).join(
+        sizes, ["width", "centre"]).select(
+        "width", "vec_id", "twin", "embedding", F.explode(F.sequence(shard, shard + F.col("shards") - 1)).alias("shard"),
+        F.pmod(F.xxhash64("vec_id", "twin", F.lit(1)), "blocks").alias("block"))
     keys = ["width", "shard", "block"]
     links = checkpoint(searched.groupBy(*keys).cogroup(searching.groupBy(*keys)).applyInArrow(
         _link_block, "vec_id long, twin long, links long, other long"))

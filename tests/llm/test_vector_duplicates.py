@@ -41,6 +41,22 @@ def test_many_shards_and_blocks_with_rare_links(spark, monkeypatch):
     assert got == brute.vector_links(rows)
 
 
+def test_searches_for_a_vector_do_not_grow_with_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(module, "CENTRE_ROWS", 50)
+    rng = np.random.default_rng(9)
+    groups = rng.normal(size=(100, 24))
+    x = np.repeat(groups, 40, axis=0) + 0.7 * rng.normal(size=(4000, 24))
+    x[3900:] = x[:100] + 0.1 * rng.normal(size=(100, 24))
+    rows = {i: v.tolist() for i, v in enumerate(x)}
+    frame = spark.createDataFrame(list(rows.items()), "vec_id long, embedding array<double>")
+    routed = module._with_centres(frame.selectExpr("vec_id", "vec_id AS twin", "embedding", "size(embedding) AS width"), len(x))
+    visits, centres = routed.selectExpr("avg(size(visits))", "count(DISTINCT home)").first()
+    assert centres > 60 and visits < centres / 4
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.9).sum() - len(x)
+    assert 0.95 * links <= sum(r.n_links for r in vector_duplicates(frame).collect()) <= links
+
+
 def test_stored_graph_is_the_same():
     x = np.random.default_rng(5).normal(size=(400, 8)).astype(np.float32)
     index = GraphIndex(x / np.linalg.norm(x, axis=1, keepdims=True))
