@@ -64,3 +64,27 @@ def test_questions_come_back_from_csv_exactly(spark, tmp_path):
     write_csv(spark.createDataFrame([(t, f"b{i}") for i, t in enumerate(texts)], "question_text string, qid string"), str(tmp_path / "test"))
     got = read_questions(spark, str(tmp_path / "train"), str(tmp_path / "test")).collect()
     assert {tuple(r) for r in got} == {(*r, "test" if r[2] is None else "train") for r in train} | {(f"b{i}", t, None, "test") for i, t in enumerate(texts)}
+
+
+def test_column_json_in_blocks_smaller_than_a_column(spark, tmp_path):
+    # Made-up texts full of marks that mean something outside strings; one is longer than a block.
+    texts = ['a, "b": {', "]}, \\", '\\"', "é😀,\n", "", "x," * 3000, '","note":{"1":"', "[[,"]
+    rows = {str(i): texts[i % 8] for i in range(900)}
+    doc = {"id": {r: int(r) for r in rows}, "no,te": rows, "other": 5, "tags": {r: [t, "{"] for r, t in reversed(rows.items())}}
+    (tmp_path / "a.json").write_text(json.dumps(doc, indent=1))
+    (tmp_path / "b.json").write_text(json.dumps(doc | {"no,te": {}}, ensure_ascii=False))
+    # One document in three files.
+    for name, part in {"c0": '{"id":{"7":1,\n', "c1": '"8":2},"tags":{\n', "c2": '"8":["z"]}}\n'}.items():
+        (tmp_path / f"{name}.json").write_text(part)
+    schema = T.StructType.fromDDL("id long, `no,te` string, tags array<string>")
+    sizes = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for k in sizes:
+            spark.conf.set(k, "5000")
+        read = read_column_json(spark, str(tmp_path), schema, "id", "row")
+        got = {(r["row_file"][-7:-5].strip("/"), r["row"]): (r["id"], r["no,te"], r["tags"]) for r in read.collect()}
+    finally:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+    want = {(f, r): (int(r), t if f == "a" else None, [t, "{"]) for f in "ab" for r, t in rows.items()}
+    assert got == want | {("c0", "7"): (1, None, None), ("c0", "8"): (2, None, ["z"])}
