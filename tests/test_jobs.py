@@ -134,3 +134,17 @@ def test_question_classifier_scores_every_test_question(spark, small):
     rows = question_models.question_classifier_job(spark, small)
     assert sorted(r.qid for r in rows.collect()) == ids(small, "SELECT DISTINCT qid FROM '{base}/questions.parquet' WHERE target IS NULL")
     assert rows.filter(~F.col("p").between(0, 1)).count() == 0
+
+
+@pytest.mark.parametrize("job", [questions.corpus_cleaning_job])
+def test_each_question_is_cleaned_once(spark, small, monkeypatch, job):
+    cleaned = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def clean(text):
+        cleaned.add(1)
+        return text
+
+    monkeypatch.setattr(questions, "clean_text_column", lambda text, rules: clean(text))
+    job(spark, small).collect()
+    assert cleaned.value == questions.questions_ingest(spark, small).count()
