@@ -136,7 +136,7 @@ def test_question_classifier_scores_every_test_question(spark, small):
     assert rows.filter(~F.col("p").between(0, 1)).count() == 0
 
 
-@pytest.mark.parametrize("job", [questions.corpus_cleaning_job])
+@pytest.mark.parametrize("job", [questions.coverage_report, questions.corpus_cleaning_job])
 def test_each_question_is_cleaned_once(spark, small, monkeypatch, job):
     cleaned = spark.sparkContext.accumulator(0)
 
