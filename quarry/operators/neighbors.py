@@ -10,6 +10,11 @@ bound are retried with a wider grid; only they take part in the next
 round, and each meets only the cells whose nearest point lies within its
 k-th candidate distance from the round before. Each round's resolved rows
 are checkpointed.
+
+Points meet inside tasks that hold many cells each, as arrays. Only the k
+nearest points of a query in each cell leave a task, so what is shuffled grows
+with the points and not with the pairs. Cells with very many points are
+split over several tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from __future__ import annotations
 import itertools
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +36,62 @@ def _cell(cols: list[str], width: float | F.Column) -> list[F.Column]:
 
 # Most reference points one grid cell may hold in the first round.
 CELL_CAPACITY = 2000
+# Most queries or reference points of one cell that meet in one task, and about how many rows of all its cells a task holds.
+CELL_SHARE = 20_000
+GROUP_ROWS = 200_000
+
+
+def _nearest_in_cells(k: int, features: list[str]):
+    """Per query and cell, the reference points within the k-th smallest distance there."""
+    def by_cell(table: pa.Table) -> tuple[pa.Table, dict]:
+        table = table.sort_by("_cell")
+        cells, first = np.unique(table["_cell"].to_numpy(), return_index=True)
+        return table, dict(zip(cells.tolist(), zip(first.tolist(), [*first[1:].tolist(), table.num_rows])))
+
+    def nearest(queries: pa.Table, reference: pa.Table) -> pa.Table:
+        (queries, q_cells), (reference, r_cells) = by_cell(queries), by_cell(reference)
+        q_points, r_points = [[t[f"{side}_{f}"].to_numpy() for f in features] for side, t in (("q", queries), ("r", reference))]
+        q_rows, r_rows, distances = [np.empty(0, int)], [np.empty(0, int)], [np.empty(0)]
+        for cell in q_cells.keys() & r_cells.keys():
+            (q_from, q_to), (a, b) = q_cells[cell], r_cells[cell]
+            step = max(1, 2_000_000 // (b - a))
+            for start in range(q_from, q_to, step):
+                end = min(start + step, q_to)
+                total = np.zeros((end - start, b - a))
+                for q, r in zip(q_points, r_points):
+                    total += (q[start:end, None] - r[None, a:b]) ** 2
+                dist = np.nan_to_num(np.sqrt(total), nan=np.inf, posinf=np.inf)
+                last = np.partition(dist, k - 1, axis=1)[:, k - 1:k] if b - a > k else np.inf
+                i, j = np.nonzero(dist <= last)
+                q_rows.append(i + start), r_rows.append(j + a), distances.append(dist[i, j])
+        q_rows, r_rows = np.concatenate(q_rows), np.concatenate(r_rows)
+        return pa.table({"_qid": queries["_qid"].take(q_rows), "_rid": reference["_rid"].take(r_rows),
+                         "_level": queries["_level"].take(q_rows), "dist": np.concatenate(distances)})
+    return nearest
+
+
+def _candidates(q_cells: DataFrame, ref_cells: DataFrame, cell: list[str], features: list[str], k: int, rows: int) -> DataFrame:
+    """(_qid, _rid, _level, dist) with at least the k nearest reference points of each query in each of its cells."""
+    def shares(points: DataFrame, name: str) -> DataFrame:
+        # At most one such cell for every CELL_SHARE rows.
+        return F.broadcast(points.groupBy(*cell).count().filter(F.col("count") > CELL_SHARE)
+                           .select(*cell, F.ceil(F.col("count") / CELL_SHARE).alias(name)))
+
+    def dealt(points: DataFrame, key: str, own: str, other: str, kept: list[str]) -> DataFrame:
+        """Each point in one share of its own side and in all shares of the other side."""
+        split = points.join(q_shares, cell, "left").join(r_shares, cell, "left") \
+            .withColumn(own, F.pmod(F.xxhash64(key), F.coalesce(own, F.lit(1)))) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1)))
+        return split.withColumn("_cell", F.xxhash64(*cell, "_q_share", "_r_share")) \
+            .select(F.pmod("_cell", F.lit(groups)).alias("_group"), "_cell", key, *kept)
+
+    groups = max(4 * int(q_cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // GROUP_ROWS)
+    q_shares, r_shares = shares(q_cells, "_q_share"), shares(ref_cells, "_r_share")
+    queries = dealt(q_cells, "_qid", "_q_share", "_r_share", ["_level", *[f"q_{f}" for f in features]])
+    reference = dealt(ref_cells, "_rid", "_r_share", "_q_share", [f"r_{f}" for f in features])
+    types = {name: t for side in (queries, reference) for name, t in side.dtypes}
+    return queries.groupBy("_group").cogroup(reference.groupBy("_group")).applyInArrow(
+        _nearest_in_cells(k, features), f"_qid {types['_qid']}, _rid {types['_rid']}, _level {types['_level']}, dist double")
 
 
 def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, features: list[str], k: int,
@@ -86,10 +149,9 @@ def exact_knn(queries: DataFrame, reference: DataFrame, qid: str, rid: str, feat
             (F.col("_n._lb2") <= F.col("_bound") * F.col("_bound") * F.lit(1 + 1e-9) + F.lit(1e-12))
         q_cells = pending.select("*", neighbours.alias("_n")).where(reachable) \
             .select("*", *[F.col(f"_n._c{i}").alias(f"_c{i}") for i in range(g)]).drop("_n")
-        pairs = q_cells.join(ref_cells, ["_level", *[f"_c{i}" for i in range(g)]])
-        dist = F.sqrt(sum((F.col(f"q_{f}") - F.col(f"r_{f}")) ** 2 for f in features))
+        rows = pending.count() * len(offsets) + n_ref * max(len(levels), 1)
         w = Window.partitionBy("_qid").orderBy(F.col("dist"), F.col("_rid"))
-        best = pairs.select("_qid", "_rid", "_level", dist.alias("dist")) \
+        best = _candidates(q_cells, ref_cells, ["_level", *[f"_c{i}" for i in range(g)]], features, k, rows) \
             .withColumn("nn_rank", F.row_number().over(w)).filter(F.col("nn_rank") <= k)
         best = checkpoint(best)
         kth = best.groupBy("_qid").agg(F.count(F.lit(1)).alias("_m"), F.max("dist").alias("_d"), F.first("_level").alias("_level"))

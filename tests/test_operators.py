@@ -296,3 +296,11 @@ def test_knn_matches_brute_force_over_many_widening_rounds(spark):
                                               p[0]))[:5]
         mine = got[got.q == q].sort_values("nn_rank").r.tolist()
         assert mine == [p[0] for p in expected]
+
+
+def test_few_candidates_leave_a_crowded_cell(spark):
+    from quarry.operators.neighbors import _candidates
+    rng = np.random.default_rng(5)
+    q = spark.createDataFrame([(i, 0, 0, *map(float, rng.random(2))) for i in range(40)], "_qid long, _level int, _c0 long, q_x double, q_y double")
+    r = spark.createDataFrame([(i, 0, 0, *map(float, rng.random(2))) for i in range(3000)], "_rid long, _level int, _c0 long, r_x double, r_y double")
+    assert _candidates(q, r, ["_level", "_c0"], ["x", "y"], 4, 3040).count() == 40 * 4
