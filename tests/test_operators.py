@@ -304,3 +304,15 @@ def test_few_candidates_leave_a_crowded_cell(spark):
     q = spark.createDataFrame([(i, 0, 0, *map(float, rng.random(2))) for i in range(40)], "_qid long, _level int, _c0 long, q_x double, q_y double")
     r = spark.createDataFrame([(i, 0, 0, *map(float, rng.random(2))) for i in range(3000)], "_rid long, _level int, _c0 long, r_x double, r_y double")
     assert _candidates(q, r, ["_level", "_c0"], ["x", "y"], 4, 3040).count() == 40 * 4
+
+
+def test_nearest_neighbours_in_cells_split_over_tasks(spark, monkeypatch):
+    from quarry.operators import neighbors
+    monkeypatch.setattr(neighbors, "CELL_SHARE", 30)
+    rng = np.random.default_rng(6)
+    points = rng.integers(0, 9, (400, 2)) / 4.0
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, x double, y double")
+    got = neighbors.exact_knn(df.withColumnRenamed("id", "q"), df.withColumnRenamed("id", "r"), "q", "r", ["x", "y"], 3, grid=["x", "y"], width=1.0)
+    dist = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    want = {(q, int(r), n + 1) for q in range(400) for n, r in enumerate(np.lexsort((np.arange(400), dist[q]))[:3])}
+    assert {(row.q, row.r, row.nn_rank) for row in got.collect()} == want
