@@ -316,3 +316,18 @@ def test_nearest_neighbours_in_cells_split_over_tasks(spark, monkeypatch):
     dist = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
     want = {(q, int(r), n + 1) for q in range(400) for n, r in enumerate(np.lexsort((np.arange(400), dist[q]))[:3])}
     assert {(row.q, row.r, row.nn_rank) for row in got.collect()} == want
+
+
+def test_each_query_meets_few_boxes_in_two_steps(spark, monkeypatch):
+    from quarry.operators import neighbors
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.gamma(2.0, 0.05, (1500, 4)), rng.random((20, 4)) * 50])  # a dense region and distant points
+    names = ["a", "b", "c", "d"]
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, a double, b double, c double, d double")
+    met, candidates = [], neighbors._candidates
+    monkeypatch.setattr(neighbors, "_candidates", lambda q, *rest: met.append(q.count()) or candidates(q, *rest))
+    got = neighbors.exact_knn(df.withColumnRenamed("id", "q"), df.withColumnRenamed("id", "r"), "q", "r", names, 3, cell_capacity=100).collect()
+    dist = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    assert {(row.q, row.r, row.nn_rank) for row in got} == \
+        {(q, int(r), n + 1) for q in range(len(points)) for n, r in enumerate(np.lexsort((np.arange(len(points)), dist[q]))[:3])}
+    assert len(met) == 2 and sum(met) < 8 * len(points)
