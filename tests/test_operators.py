@@ -331,3 +331,19 @@ def test_each_query_meets_few_boxes_in_two_steps(spark, monkeypatch):
     assert {(row.q, row.r, row.nn_rank) for row in got} == \
         {(q, int(r), n + 1) for q in range(len(points)) for n, r in enumerate(np.lexsort((np.arange(len(points)), dist[q]))[:3])}
     assert len(met) == 2 and sum(met) < 8 * len(points)
+
+
+def test_band_filter_works_out_the_token_lists_once(spark):
+    from quarry.operators.vocab import band_filter
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def pieces(text):
+        seen.add(1)
+        return text.split()
+
+    texts = spark.createDataFrame([(i, "a b" if i % 2 else "a c a") for i in range(20)], "id long, text string")
+    rows, kept = band_filter(texts.select("id", pieces("text").alias("tokens")), "id", "tokens", 9, 20)
+    assert {(r.id, tuple(r.tokens)) for r in rows.collect()} == {(i, ("b",) if i % 2 else ("c",)) for i in range(20)}
+    assert {(r.token, r.n) for r in kept.collect()} == {("b", 10), ("c", 10)}
+    assert seen.value == 20
