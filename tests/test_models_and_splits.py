@@ -156,3 +156,25 @@ def test_data_version_follows_the_files(spark, tmp_path):
     assert data_version(spark, [str(tmp_path)]) == first
     spark.range(9).write.mode("overwrite").parquet(str(tmp_path / "a.parquet"))
     assert data_version(spark, [str(tmp_path)]) != first
+
+
+def test_class_models_read_evenly_spread_rows(spark, monkeypatch):
+    from quarry.operators.models import assembler
+    from quarry.plans import listing_models
+    monkeypatch.setattr(listing_models, "FIT_ROWS", 100)
+    sizes = []
+
+    class Sizes:
+        """Notes how many rows each task would read."""
+        def getFeaturesCol(self):
+            return "vec"
+
+        def getLabelCol(self):
+            return "is_low"
+
+        def fit(self, rows):
+            sizes.append([len(part) for part in rows.rdd.glom().collect()])
+
+    rows = spark.range(1000).selectExpr("double(id) x", "double(id % 2) is_low").coalesce(1)
+    listing_models.fit_classes([assembler(["x"], "vec")], [Sizes(), Sizes()], rows)
+    assert [sum(s) for s in sizes] == [1000, 1000] and max(map(max, sizes)) <= 110
