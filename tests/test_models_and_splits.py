@@ -178,3 +178,18 @@ def test_class_models_read_evenly_spread_rows(spark, monkeypatch):
     rows = spark.range(1000).selectExpr("double(id) x", "double(id % 2) is_low").coalesce(1)
     listing_models.fit_classes([assembler(["x"], "vec")], [Sizes(), Sizes()], rows)
     assert [sum(s) for s in sizes] == [1000, 1000] and max(map(max, sizes)) <= 110
+
+
+def test_encoding_features_are_spread_by_listing_not_by_code(spark, sf001):
+    from quarry.plans.listing_models import encoding_features
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        frame, _ = encoding_features(spark, sf001)
+        sizes = [r["count"] for r in frame.select("listing_id").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert max(sizes) < 1.25 * sum(sizes) / 8
