comparable_rents: ask few other tiles and shuffle medians, not neighbour lists

Symptom: comparing 301,500 listings (0.06 GB) shuffled 89 MB, more than the table holds.
Evidence: half of it was lists of eleven neighbours per place, all sent around to be merged with answers of other tiles and joined to the listings. Places asked other tiles far more often than needed (3.4 MB of questions), since one box around a winding tile covers much of its neighbours; only 2 to 4 % of a sample in the divided groups had closer points there. The listings were also deduplicated twice.
Fix: a tile is known by several boxes in the squares it fills, only places that asked have lists merged, medians are worked out before the join, and the deduplicated listings are stored once.
Effect: at 1 GB of input CPU 994 -> 947 s, shuffle 0.96 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 185 -> 84 MB; at 6 GB of input CPU 2928 -> 2546 s, shuffle 4.30 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.16 GB, longest task 84 -> 14 s, peak JVM execution memory of a task 453 -> 336 MB; with hot keys, at 1 GB of input CPU 1036 -> 873 s, shuffle 0.96 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.03 GB, longest task 26 -> 10 s, peak JVM execution memory of a task 185 -> 84 MB.

@@ -2,10 +2,11 @@
 
 Places are sorted along a space-filling curve and cut into partitions of equal
 size, so a crowded area is spread over many small tiles. Each place first
-searches its own tile; the distance reached there tells which other tiles,
-known by their bounding boxes, could still hold a closer point, and only those
-are asked. Points at one place count as one place with its few smallest ids,
-so a place with very many points costs no more than any other.
+searches its own tile; the distance reached there tells which other tiles
+could still hold a closer point, and only those are asked. A tile is known by
+boxes in the squares that it fills, since one box around a winding tile covers
+much of its neighbours. Points at one place count as one place with its few
+smallest ids, so a place with very many points costs no more than any other.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ TILE_PLACES = 50_000
 BLOCK = 64
 # Distances held at once.
 MATRIX_CELLS = 2_000_000
+# Places for each box in the outline of a tile; more of them when the outlines would have too many boxes.
+BOX_PLACES = 500
+OUTLINE_BOXES = 100_000
 MAX_BOXES = 1_000_000
 CURVE_BITS = 24
 
@@ -100,6 +104,19 @@ def _blocks_of(places: pd.DataFrame) -> Iterator[pd.DataFrame]:
 NO_LIMIT = np.iinfo(np.int64).max
 
 
+def _outline(box_places: int):
+    """Boxes around the places of each group of a tile, one per square of the curve, about one for ``box_places`` places."""
+    def boxes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places = pd.concat(list(batches) or [pd.DataFrame({"group": []})])
+        for group, inside in places.groupby("group"):
+            square = inside["curve"].to_numpy()
+            while len(np.unique(square)) > 1 + len(inside) // box_places:
+                square = square // 4
+            yield inside.groupby(square).agg(tile=("tile", "first"), low_x=("x", "min"), high_x=("x", "max"),
+                                             low_y=("y", "min"), high_y=("y", "max")).assign(group=group)
+    return boxes
+
+
 def _own_tile(k: int, boxes):
     """Search the tile a place lies in, and name the other tiles that may hold closer points."""
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -110,11 +127,13 @@ def _own_tile(k: int, boxes):
                 x, y = block["x"].to_numpy(), block["y"].to_numpy()
                 found = points.nearest(x, y, k, np.full(len(x), NO_LIMIT))
                 limit = np.array([f[-1][0] if len(f) == k else NO_LIMIT for f in found])
-                away = (_gap(tiles["low_x"], tiles["high_x"], x[:, None], x[:, None]) ** 2
-                        + _gap(tiles["low_y"], tiles["high_y"], y[:, None], y[:, None]) ** 2)
-                others = (away <= limit[:, None]) & (tiles["tile"] != block["tile"].to_numpy()[:, None])
+                gaps = (_gap(tiles["low_x"], tiles["high_x"], x.min(), x.max()) ** 2
+                        + _gap(tiles["low_y"], tiles["high_y"], y.min(), y.max()) ** 2)
+                near = {c: b[(gaps <= limit.max()) & (tiles["tile"] != block["tile"].iloc[0])] for c, b in tiles.items()}
+                away = (_gap(near["low_x"], near["high_x"], x[:, None], x[:, None]) ** 2
+                        + _gap(near["low_y"], near["high_y"], y[:, None], y[:, None]) ** 2)
                 yield pd.DataFrame({"group": group, "x": x, "y": y, "curve": block["curve"], "found": found, "limit": limit,
-                                    "ask": [tiles["tile"][o].tolist() for o in others]})
+                                    "ask": [np.unique(near["tile"][a]).tolist() for a in away <= limit[:, None]]})
     return search
 
 
@@ -145,19 +164,22 @@ def nearest_points(points: DataFrame, k: int, tile_places: int = TILE_PLACES) ->
         F.array_sort(F.collect_list(F.struct("id", F.col("value").cast("double").alias("value")))).alias("points"))
     places = checkpoint(places.select("group", "x", "y", F.col("points.id").alias("ids"), F.col("points.value").alias("values"),
                                       curve_position("x", "y").alias("curve")))
-    tiles = max(1, -(-places.count() // tile_places))
+    n_places = places.count()
+    tiles = max(1, -(-n_places // tile_places))
     tiled = checkpoint(places.repartitionByRange(tiles, "group", "curve").withColumn("tile", F.spark_partition_id()))
-    extent = tiled.groupBy("group", "tile").agg(F.min("x").alias("low_x"), F.max("x").alias("high_x"),
-                                                F.min("y").alias("low_y"), F.max("y").alias("high_y"))
-    boxes = pd.DataFrame([r.asDict() for r in collect_bounded(extent, MAX_BOXES)],
-                         columns=["group", "tile", "low_x", "high_x", "low_y", "high_y"])
-    by_group = {group: {c: b[c].to_numpy() for c in b.columns} for group, b in boxes.groupby("group")}
     where = [T.StructField(c, tiled.schema[c].dataType) for c in ("group", "x", "y")]
+    outline = T.StructType([where[0], tiled.schema["tile"], *[T.StructField(c, T.LongType()) for c in ("low_x", "high_x", "low_y", "high_y")]])
+    extent = tiled.select("group", "x", "y", "curve", "tile").mapInPandas(_outline(max(BOX_PLACES, n_places // OUTLINE_BOXES)), outline)
+    boxes = pd.DataFrame([r.asDict() for r in collect_bounded(extent, MAX_BOXES)], columns=outline.names)
+    by_group = {group: {c: b[c].to_numpy() for c in b.columns} for group, b in boxes.groupby("group")}
     searched = T.StructType([*where, tiled.schema["curve"], FOUND, T.StructField("limit", T.LongType()),
                              T.StructField("ask", T.ArrayType(T.IntegerType()))])
     home = checkpoint(tiled.mapInPandas(_own_tile(k, spark.sparkContext.broadcast(by_group)), searched))
     asking = home.select("group", "x", "y", "curve", "limit", F.explode("ask").alias("tile"))
     more = tiled.groupBy("group", "tile").cogroup(asking.groupBy("group", "tile")).applyInPandas(
         _other_tile(k), T.StructType([*where, FOUND]))
-    return home.select("group", "x", "y", "found").unionByName(more).groupBy("group", "x", "y").agg(
+    # Only places that asked other tiles have lists to merge.
+    found, asked = home.select("group", "x", "y", "found"), F.size(home["ask"]) > 0
+    merged = found.filter(asked).unionByName(more).groupBy("group", "x", "y").agg(
         F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
+    return found.filter(~asked).unionByName(merged)

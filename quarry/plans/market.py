@@ -30,6 +30,22 @@ def _middle(values: Column) -> Column:
     return (F.get(ordered, F.floor((F.size(values) - 1) / 2).cast("int")) + F.get(ordered, F.floor(F.size(values) / 2).cast("int"))) / 2
 
 
+def place_medians(found: DataFrame) -> DataFrame:
+    """Number and median rent of the nearest others, for the listings of each place, from its ``COMPARED + 1`` nearest ones.
+
+    ``medians`` has an entry for each listing of the place that is among the
+    nearest, as it does not count itself; the last entry, without an id, holds
+    for all further listings of a crowded place.
+    """
+    def median(others: Column, listing_id: Column) -> Column:
+        nearest = F.slice(others, 1, COMPARED)
+        return F.struct(listing_id.alias("id"), F.size(nearest).alias("n"), _middle(nearest["value"]).alias("price"))
+
+    own = F.transform(F.filter("found", lambda p: p["distance"] == 0),
+                      lambda p: median(F.filter("found", lambda q: q["id"] != p["id"]), p["id"]))
+    return found.select("group", "x", "y", F.array_append(own, median(F.col("found"), F.lit(None).cast("long"))).alias("medians"))
+
+
 def comparable_rents(spark: SparkSession, base: str) -> DataFrame:
     """Each listing's rent against the median rent of the ten nearest others with as many bedrooms.
 
@@ -38,12 +54,12 @@ def comparable_rents(spark: SparkSession, base: str) -> DataFrame:
     listings = ingest.listings(spark, base).filter(F.col("latitude") >= 1).select(
         F.col("bedrooms").alias("group"), (F.round(F.col("latitude") * UNITS).cast("long") * NORTH).alias("x"),
         (F.round(F.col("longitude") * UNITS).cast("long") * EAST).alias("y"), F.col("listing_id").alias("id"), F.col("price").alias("value"))
-    found = nearest_points(listings, COMPARED + 1)
-    others = F.slice(F.filter("found", lambda p: p["id"] != F.col("id")), 1, COMPARED)
-    median = _middle(F.col("others.value"))
-    return listings.join(found, ["group", "x", "y"]).withColumn("others", others).select(
-        F.col("id").alias("listing_id"), F.size("others").alias("n_neighbours"), median.alias("median_price"),
-        F.when(median != 0, F.col("value") / median).alias("ratio"))
+    listings = checkpoint(listings)
+    medians = place_medians(nearest_points(listings, COMPARED + 1))
+    median = F.get(F.filter("medians", lambda m: m["id"].isNull() | (m["id"] == F.col("id"))), F.lit(0))
+    return listings.join(medians, ["group", "x", "y"]).withColumn("median", median).select(
+        F.col("id").alias("listing_id"), F.col("median.n").alias("n_neighbours"), F.col("median.price").alias("median_price"),
+        F.when(F.col("median.price") != 0, F.col("value") / F.col("median.price")).alias("ratio"))
 
 
 COMPARABLE_RENTS_SQL = f"""WITH {_DISTINCT},
