credit_feature_table: count child levels in one row per applicant

Symptom: building the table for 55,000 applicants shuffled 45 MB, many times what its 1 MB of tables holds.
Evidence: child rows were shuffled three times in long form, as counts, as shares and as maps with a name for every value.
Fix: the levels are fitted first, so each applicant's counts form one row that is shuffled once and joined without maps. Joins are on the applicant alone, so wide rows are not shuffled again.
Effect: at 1 GB of input CPU 524 -> 396 s, shuffle 0.69 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 141 -> 250 MB; at 6 GB of input CPU 1406 -> 1062 s, shuffle 1.76 -> 0.84 GB, spill 0.34 -> 0.00 GB, read 0.49 -> 0.45 GB, longest task 41 -> 61 s, peak JVM execution memory of a task 2181 -> 654 MB; with hot keys, at 1 GB of input CPU 558 -> 393 s, shuffle 0.63 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 141 -> 250 MB.

@@ -54,13 +54,23 @@ def to_long(df: DataFrame, ids: list[str], named: list[tuple[str, Column]],
     return df.select(*ids, F.stack(*args).alias(name, value))
 
 
-def category_shares(child: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def category_shares(child: DataFrame, key: str, columns: list[str], levels: list[tuple[str, str]] | None = None) -> DataFrame:
     """Per parent key and level of each categorical column: rows with that level and their share.
 
     The denominator is all of the key's child rows, NULL levels included.
     One partial-aggregated pass over the melted child rows, then a window
     over the (much smaller) per-level counts.
+
+    With the fitted ``levels`` given, the result has one row per key instead,
+    and for each level columns that end in ``_mean`` and ``_sum``. Then only
+    one row of counts per key leaves a task.
     """
+    if levels is not None:
+        names = [feature_name(*level) for level in levels]
+        counts = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"), *[
+            F.count_if(F.col(c) == F.lit(level)).alias(f"{n}_sum") for n, (c, level) in zip(names, levels)])
+        shares = [(F.col(f"`{n}_sum`") / F.col("_rows")).alias(f"{n}_mean") for n in names]
+        return counts.select("*", *shares).drop("_rows")
     long = melt(child, [key], columns)
     counts = long.groupBy(key, "column_name", "level").agg(F.count(F.lit(1)).alias("n"))
     from pyspark.sql import Window

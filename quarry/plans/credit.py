@@ -428,30 +428,27 @@ def applicant_features(spark: SparkSession, base: str) -> tuple[DataFrame, list[
 
     Parent numeric columns, score statistics, one-hot flags, and the level
     shares and counts of both child tables; anything missing is 0. Child
-    rows are reduced to one map per applicant before the join, so each side
-    of every join holds one row per applicant.
+    rows are reduced to one row per applicant before the join, and all joins
+    are on the applicant, so no wide row is shuffled twice. Applicants without
+    a target are left out, and of an applicant that comes n times with one
+    target each row comes n times.
     """
     apps = applications(spark, base)
     levels = encode.fit_levels(apps, CATEGORICAL)
     named: list[tuple[str, F.Column]] = [(c, F.coalesce(F.col(c).cast("double"), F.lit(0.0))) for c in NUMERIC]
     named += [(n, F.coalesce(e, F.lit(0.0))) for n, e in zip(STAT_NAMES, _score_values())]
     named += [(n, e.cast("double")) for n, e in encode.one_hot_flags(levels)]
-    frame = apps.select("sk_id_curr", "target")
     known = apps.select("sk_id_curr")
+    targets = apps.groupBy("sk_id_curr").agg(F.collect_list("target").alias("_targets"))
+    frame = apps.join(targets, "sk_id_curr").withColumn("_same", F.explode(F.filter("_targets", lambda t: t == F.col("target"))))
     for prefix, table, cols in CHILD_TABLES:
-        child = read_table(spark, base, table).join(known, "sk_id_curr", "left_semi")
-        shares = encode.category_shares(child, "sk_id_curr", cols)
-        feats = sorted(r["feature"] for r in collect_bounded(shares.select("feature").distinct(), encode.MAX_LEVELS))
-        entries = F.map_from_entries(F.flatten(F.collect_list(F.array(
-            F.struct(F.concat(F.lit(f"{prefix}."), "feature", F.lit("_mean")), F.col("share").cast("double")),
-            F.struct(F.concat(F.lit(f"{prefix}."), "feature", F.lit("_sum")), F.col("n").cast("double"))))))
-        maps = shares.groupBy("sk_id_curr").agg(entries.alias(f"_{prefix}_map"))
-        frame = frame.join(maps, "sk_id_curr", "left")
-        for f in feats:
-            for suffix in ("_mean", "_sum"):
-                name = f"{prefix}.{f}{suffix}"
-                named.append((name, F.coalesce(F.element_at(F.col(f"_{prefix}_map"), F.lit(name)), F.lit(0.0))))
-    frame = frame.join(apps, ["sk_id_curr", "target"])
+        child = read_table(spark, base, table)
+        levels = encode.fit_levels(child.join(known, "sk_id_curr", "left_semi"), cols)
+        shares = encode.category_shares(child, "sk_id_curr", cols, levels)
+        frame = frame.join(shares.select("sk_id_curr", *[F.col(f"`{c}`").alias(f"{prefix}.{c}") for c in shares.columns[1:]]), "sk_id_curr", "left")
+        for f in sorted(encode.feature_name(*level) for level in levels):
+            for name in (f"{prefix}.{f}_mean", f"{prefix}.{f}_sum"):
+                named.append((name, F.coalesce(F.col(f"`{name}`").cast("double"), F.lit(0.0))))
     wide = frame.select(
         "sk_id_curr", "target", F.when(F.col("target") == -1, "test").otherwise("train").alias("split"),
         *[e.alias(n) for n, e in named])
